@@ -102,7 +102,7 @@ def quarter_label(d) -> Column:
 def dates_in_name(c) -> Column:
     """All dd-mm-yyyy / dd.mm.yyyy dates in a text, as an array of DATE (invalid ones NULL)."""
     found = F.regexp_extract_all(_col(c), F.lit(NAME_DATE_PATTERN), 0)
-    return F.transform(found, lambda s: F.try_to_date(F.translate(s, ".", "-"), F.lit("dd-MM-yyyy")))
+    return F.transform(found, lambda s: F.try_to_date(F.translate(s, ".", "-"), "dd-MM-yyyy"))
 
 
 def first_name_date(c) -> Column:
