@@ -34,7 +34,12 @@ def national_car_slice() -> Column:
 
 def fuel_monthly(cells: DataFrame, labels: DataFrame) -> DataFrame:
     """Monthly national car stock and new registrations per fuel group (measure, period, fuel_group, value)."""
-    cur = cube.current_cells(cells, labels, national_car_slice())
+    return fuel_monthly_from_current(cube.current_cells(cells, labels, national_car_slice()), labels)
+
+
+def fuel_monthly_from_current(current: DataFrame, labels: DataFrame) -> DataFrame:
+    """As :func:`fuel_monthly`, from an already reduced current cube table."""
+    cur = current.filter(national_car_slice())
     cur = cur.withColumn("measure", F.when(F.col("cube") == "BST10", F.lit(STOCK)).otherwise(F.lit(NEW)))
     return cube.fuel_group_totals(cur, labels, by=["measure"]).select("measure", "period", "fuel_group", "value")
 

@@ -132,7 +132,7 @@ def truck_counts(rows: DataFrame, kind: str) -> DataFrame:
     long = _wide_to_long(with_header(data, header_rows(trucks, row_no=10)), 3).filter(F.col("col_name").isNotNull())
     fn = file_name(F.col("path"))
     return long.select(
-        path_segment(F.col("path"), 3).alias("area"),
+        "path", path_segment(F.col("path"), 3).alias("area"),
         first_name_date(fn).alias("date_from"), second_name_date(fn).alias("date_to"),
         weight_class(fn, "alle").alias("weight_class"),
         header_name("col_name").alias("body_type"),
@@ -140,6 +140,13 @@ def truck_counts(rows: DataFrame, kind: str) -> DataFrame:
         F.coalesce(parse_int_text("cell_text", strip_dots=False), F.lit(0)).alias("count"))
 
 
+def truck_stock_per_file(rows: DataFrame) -> DataFrame:
+    """Truck stock counts per workbook path, before summing across workbooks."""
+    counts = truck_counts(rows, "Bestand")
+    return counts.groupBy("path", "area", F.col("date_from").alias("snapshot"), "weight_class", "body_type",
+                          "fuel_group").agg(F.sum("count").alias("count"))
+
+
 def truck_stock(rows: DataFrame) -> DataFrame:
     counts = truck_counts(rows, "Bestand")
     return counts.groupBy("area", F.col("date_from").alias("snapshot"), "weight_class", "body_type",
