@@ -38,3 +38,28 @@ def stage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Makes a Python package importable on executors by shipping it as a zip once per session.
+
+    Python code that runs inside tasks (Arrow-batched UDFs) imports its
+    helpers by module name, so the package must be on the executors' path.
+    """
+    import os
+    import shutil
+
+    if package_dir is None:
+        package_dir = os.path.dirname(os.path.abspath(__file__))
+    package_dir = os.path.abspath(package_dir)
+    key = (id(spark.sparkContext), package_dir)
+    if key in _SHIPPED:
+        return
+    staging = tempfile.mkdtemp(prefix="stockflow-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, os.path.basename(package_dir)), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)
