@@ -39,24 +39,21 @@ def year_plus_latest(
     """
     newest = df.select(F.max(period)).scalar()
     y = F.year(period)
-    yearly = df.groupBy(*by, y.alias("year"), category).agg(F.sum(value).alias(out))
-    if min_year is not None:
-        yearly = yearly.filter(F.col("year") >= min_year)
-    star = F.when(
-        F.lit(marker) & (F.col("year") == F.year(newest)) & ~year_end(newest), F.lit("*")
-    ).otherwise(F.lit(""))
-    yearly = yearly.select(
-        *by, F.lit("year").alias("kind"), "year", F.concat(F.col("year").cast("string"), star).alias("label"),
-        category, out,
-    )
-    latest = (
-        df.filter(F.col(period) == newest)
-        .groupBy(*by, category)
-        .agg(F.sum(value).alias(out))
-        .select(*by, F.lit("latest").alias("kind"), F.year(newest).alias("year"), latest_label(newest).alias("label"),
-                category, out)
+    # One pass: each row feeds its year block and, at N, the latest block as well.
+    blocks = F.array(
+        F.struct(F.lit("year").alias("kind"), y.alias("year")),
+        F.when(F.col(period) == newest, F.struct(F.lit("latest").alias("kind"), F.year(newest).alias("year"))),
     )
-    both = yearly.unionByName(latest)
+    tagged = df.select(*by, category, value, F.explode(blocks).alias("__b")).filter(F.col("__b").isNotNull())
+    summed = tagged.groupBy(*by, F.col("__b.kind").alias("kind"), F.col("__b.year").alias("year"), category).agg(
+        F.sum(value).alias(out))
+    if min_year is not None:
+        summed = summed.filter((F.col("kind") == "latest") | (F.col("year") >= min_year))
+    star = F.when(F.lit(marker) & (F.col("year") == F.year(newest)) & ~year_end(newest), F.lit("*")).otherwise(
+        F.lit(""))
+    label = F.when(F.col("kind") == "latest", latest_label(newest)).otherwise(
+        F.concat(F.col("year").cast("string"), star))
+    both = summed.select(*by, "kind", "year", label.alias("label"), category, out)
     if drop_zero:
         both = both.filter(F.col(out) != 0)
     return with_share(both, out, [*by, "kind", "year"], "share", digits)
