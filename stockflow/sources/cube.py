@@ -11,7 +11,6 @@ never gathers its raw rows in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,36 +55,21 @@ def rejected_rows(cells: DataFrame, labels: DataFrame) -> DataFrame:
     return bad_tid.unionByName(bad_area).select(*cells.columns, "reason")
 
 
-# Restatement order packed into one DECIMAL(38,0): loaded_at in microseconds (shifted to be
-# non-negative) times 10^20, plus extract_id shifted by 2^63.  A single fixed-width ordering
-# key keeps the per-cell pick in a hash aggregate with map-side partial aggregation.
-_MICROS_SHIFT = Decimal(10 ** 17)
-_ID_SHIFT = Decimal(2 ** 63)
-_ID_SPAN = Decimal(10 ** 20)
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
-def restatement_order(loaded_at: str = "loaded_at", extract_id: str = "extract_id") -> Column:
-    """Orders restatements by loaded_at, then extract_id, as one comparable number."""
-    micros = F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, CAST({loaded_at} AS TIMESTAMP_NTZ))")
-    return ((micros.cast("decimal(38,0)") + F.lit(_MICROS_SHIFT)) * F.lit(_ID_SPAN)
-            + F.col(extract_id).cast("decimal(38,0)") + F.lit(_ID_SHIFT)).cast("decimal(38,0)")
-
-
 def newest_per_cell(rows: DataFrame) -> DataFrame:
-    """One row per cell: the newest restatement among ``rows`` (already valid)."""
-    key = restatement_order()
-    picked = rows.groupBy(*CELL_KEY).agg(F.max_by("value", key).alias("value"), F.max(key).alias("__key"))
-    id_part = F.col("__key") % F.lit(_ID_SPAN)
-    micros = ((F.col("__key") - id_part) / F.lit(_ID_SPAN)).cast("decimal(38,0)") - F.lit(_MICROS_SHIFT)
-    loaded = F.expr(f"timestampadd(MICROSECOND, CAST(__micros AS BIGINT), {_EPOCH})")
-    return picked.withColumn("__micros", micros).select(
-        *CELL_KEY,
-        month_code_to_date("tid").alias("period"),
-        "value",
-        (id_part - F.lit(_ID_SHIFT)).cast("bigint").alias("extract_id"),
-        loaded.alias("loaded_at"),
-    )
+    """One row per cell: the newest restatement among ``rows`` (already valid).
+
+    Rows are shuffled once, by cell.  Within a cell the pick runs as two hash
+    aggregates on fixed-width keys that need no further exchange: first the
+    highest extract_id per (cell, loaded_at), then the latest loaded_at per
+    cell.  Exact copies collapse in the first step; restatements in the second.
+    A cell holds one row per download, so no task gathers an unbounded group.
+    """
+    by_stamp = rows.repartition(*CELL_KEY).groupBy(*CELL_KEY, "loaded_at").agg(
+        F.max_by("value", "extract_id").alias("value"), F.max("extract_id").alias("extract_id"))
+    picked = by_stamp.groupBy(*CELL_KEY).agg(
+        F.max_by("value", "loaded_at").alias("value"), F.max_by("extract_id", "loaded_at").alias("extract_id"),
+        F.max("loaded_at").alias("loaded_at"))
+    return picked.select(*CELL_KEY, month_code_to_date("tid").alias("period"), "value", "extract_id", "loaded_at")
 
 
 def current_cells(cells: DataFrame, labels: DataFrame, where: Column | None = None) -> DataFrame:

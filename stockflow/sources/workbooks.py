@@ -20,7 +20,7 @@ from stockflow.functions.dates import (
 )
 from stockflow.functions.numbers import parse_int_text
 from stockflow.functions.text import file_name, first_match_or_keep, header_name, path_segment
-from stockflow.operators.combine import broadcast_if_small
+from stockflow.operators.combine import broadcast_if_small, spread
 from stockflow.rules import FUEL_MATCH, bus_fuel_group, charger_class, truck_fuel_group, used_import_fuel_group
 
 TRUCKS = "Bilstatistik/Lastbil/"
@@ -40,7 +40,29 @@ def cell(i: int) -> Column:
 
 
 def under(rows: DataFrame, prefix: str) -> DataFrame:
-    return rows.filter(F.col("path").startswith(prefix))
+    """Rows of the workbooks under a path prefix, spread over the cores when the scan is narrow."""
+    return spread(rows.filter(F.col("path").startswith(prefix)), ["path", "sheet", "row_no"])
+
+
+def file_attributes(rows: DataFrame, default_class: str | None = None) -> DataFrame:
+    """Per distinct path: file name, area, weight class and file-name dates.
+
+    Parsed once per file rather than once per sheet row, then joined back.
+    """
+    p = F.col("path")
+    fn = file_name(p)
+    d1, d2 = first_name_date(fn), second_name_date(fn)
+    return rows.select("path").distinct().select(
+        "path", fn.alias("file_name"), path_segment(p, 3).alias("area"), weight_class(fn, default_class)
+        .alias("weight_class"), d1.alias("date_from"), d2.alias("date_to"))
+
+
+def with_file_attributes(rows: DataFrame, default_class: str | None = None, name_prefix: str | None = None
+                         ) -> DataFrame:
+    files = file_attributes(rows, default_class)
+    if name_prefix is not None:
+        files = files.filter(F.col("file_name").startswith(name_prefix))
+    return rows.join(broadcast_if_small(files), "path")
 
 
 def workbook_kind(path: Column) -> Column:
@@ -127,15 +149,13 @@ def truck_counts(rows: DataFrame, kind: str) -> DataFrame:
     ``kind`` is 'Bestand' (stock at a month end) or 'Nyregistreringer' (a month
     of new registrations).  Body types overlap, so 'TOTAL' is its own type.
     """
-    trucks = under(rows, TRUCKS).filter(file_name(F.col("path")).startswith(kind))
+    trucks = with_file_attributes(under(rows, TRUCKS), "alle", kind)
     data = trucks.filter((F.col("row_no") > 10) & cell(2).isNotNull() & (cell(2) != TOTAL_ROW))
-    long = _wide_to_long(with_header(data, header_rows(trucks, row_no=10)), 3).filter(F.col("col_name").isNotNull())
-    fn = file_name(F.col("path"))
+    headers = header_rows(trucks, row_no=10).withColumn("header", F.transform("header", header_name))
+    long = _wide_to_long(with_header(data, headers), 3).filter(F.col("col_name").isNotNull())
     return long.select(
-        "path", path_segment(F.col("path"), 3).alias("area"),
-        first_name_date(fn).alias("date_from"), second_name_date(fn).alias("date_to"),
-        weight_class(fn, "alle").alias("weight_class"),
-        header_name("col_name").alias("body_type"),
+        "path", "area", "date_from", "date_to", "weight_class",
+        F.col("col_name").alias("body_type"),
         truck_fuel_group(cell(2)).alias("fuel_group"),
         F.coalesce(parse_int_text("cell_text", strip_dots=False), F.lit(0)).alias("count"))
 
@@ -166,14 +186,13 @@ def bus_stock(rows: DataFrame) -> DataFrame:
     row number comes from a per-sheet aggregate joined back, not a window,
     so a long sheet never sorts in one task.
     """
-    p, fn = F.col("path"), file_name(F.col("path"))
-    buses = under(rows, BUSES).filter(fn.startswith("Bestand "))
+    buses = with_file_attributes(under(rows, BUSES), None, "Bestand ")
     last = broadcast_if_small(buses.groupBy(F.col("path").alias("__lp"), F.col("sheet").alias("__ls")).agg(
         F.max("row_no").alias("__last")))
     data = buses.filter((F.col("row_no") > 10) & cell(2).isNotNull())
     data = data.join(last, (data["path"] == last["__lp"]) & (data["sheet"] == last["__ls"])).filter(
         F.col("row_no") != F.col("__last"))
-    tidy = data.select(path_segment(p, 3).alias("area"), first_name_date(fn).alias("snapshot"),
+    tidy = data.select("area", F.col("date_from").alias("snapshot"),
                        cell(2).alias("usage"), bus_fuel_group(cell(1)).alias("fuel_group"),
                        F.coalesce(parse_int_text(cell(3), strip_dots=False), F.lit(0)).alias("stock"))
     return tidy.groupBy("area", "snapshot", "usage", "fuel_group").agg(F.sum("stock").alias("stock"))
@@ -205,16 +224,14 @@ def latest_rows_by_area(latest: DataFrame) -> DataFrame:
 def used_import_rows(rows: DataFrame) -> DataFrame:
     """Used-import rows after each file's detected header, one per file and row."""
     imports = under(rows, USED_IMPORTS)
-    data = with_header(imports, header_rows(imports, first_filled_cell=2))
-    fn = file_name(F.col("path"))
+    data = with_file_attributes(with_header(imports, header_rows(imports, first_filled_cell=2)))
     share_text = F.regexp_replace(F.regexp_replace(cell(4), r"[%\s]", ""), ",", ".")
     return data.select(
-        "path", path_segment(F.col("path"), 3).alias("area"),
-        first_name_date(fn).alias("date_start"), second_name_date(fn).alias("date_end"),
+        "path", "area", F.col("date_from").alias("date_start"), F.col("date_to").alias("date_end"),
         cell(2).alias("fuel_raw"), used_import_fuel_group(cell(2)).alias("fuel_group"),
         parse_int_text(cell(3)).alias("count"),
         F.when(share_text.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), share_text.cast("double")).alias("share_pct"),
-        F.length(fn).alias("__name_len"))
+        F.length("file_name").alias("__name_len"))
 
 
 def used_imports(rows: DataFrame) -> DataFrame:
