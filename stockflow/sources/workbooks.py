@@ -106,13 +106,20 @@ def latest_files_per_year(man: DataFrame) -> DataFrame:
 
 
 def header_rows(rows: DataFrame, row_no: int | None = None, first_filled_cell: int | None = None) -> DataFrame:
-    """(path, sheet, header_row, header) for a fixed header row or the first row with a filled cell."""
+    """(path, sheet, header_row, header) for a fixed header row or the first row with a filled cell.
+
+    The first filled row is found with a hash aggregate on the row number and
+    its cells are then fetched by a join, so no sheet's rows are sorted.
+    """
     if row_no is not None:
         return rows.filter(F.col("row_no") == row_no).select(
             "path", "sheet", F.col("row_no").alias("header_row"), F.col("cells").alias("header"))
-    pick = F.min(F.when(cell(first_filled_cell).isNotNull(), F.struct("row_no", "cells")))
-    return rows.groupBy("path", "sheet").agg(pick.alias("h")).filter(F.col("h").isNotNull()).select(
-        "path", "sheet", F.col("h.row_no").alias("header_row"), F.col("h.cells").alias("header"))
+    first = rows.filter(cell(first_filled_cell).isNotNull()).groupBy(
+        F.col("path").alias("__fp"), F.col("sheet").alias("__fs")).agg(F.min("row_no").alias("header_row"))
+    first = broadcast_if_small(first)
+    joined = rows.join(first, (rows["path"] == first["__fp"]) & (rows["sheet"] == first["__fs"])
+                       & (rows["row_no"] == first["header_row"]))
+    return joined.select("path", "sheet", "header_row", F.col("cells").alias("header"))
 
 
 def with_header(data: DataFrame, headers: DataFrame) -> DataFrame:
