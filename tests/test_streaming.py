@@ -65,3 +65,19 @@ def test_truck_stream_counts_each_workbook_once(spark, data_root):
     got = truck_stream.ingest_truck_stock(spark, landing, state, "*.parquet", max_files_per_trigger=1)
     want = trucks.workbooks.truck_stock(src)
     assert rows_of(got.select(*want.columns).collect()) == rows_of(want.collect())
+
+
+def test_cube_stream_compaction_keeps_state(spark, data_root):
+    src, parts = landing_in_parts(spark, data_root, "cube_cells", 5)
+    labels = spark.read.parquet(f"{data_root}/sf0.001/cube_labels.parquet")
+    landing = tempfile.mkdtemp(prefix="stockflow-land-")
+    state = tempfile.mkdtemp(prefix="stockflow-state-")
+    move_in(parts, landing)
+    table = cube_stream.CurrentCubeTable(spark, state, labels, compact_every=2)
+    schema = spark.read.parquet(landing).schema
+    for batch_id, name in enumerate(sorted(os.listdir(landing))):
+        table.apply(spark.read.schema(schema).parquet(os.path.join(landing, name)), batch_id)
+    assert os.path.isdir(f"{state}/compacted/upto=2") and os.path.isdir(f"{state}/compacted/upto=4")
+    got = table.current(table.last_batch()).select(*cube.CURRENT_COLUMNS)
+    want = cube.current_cells(src, labels).select(*cube.CURRENT_COLUMNS)
+    assert rows_of(got.collect()) == rows_of(want.collect())
