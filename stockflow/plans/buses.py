@@ -10,6 +10,7 @@ from stockflow.operators import metrics
 from stockflow.rules import BUS_NEW_EXCLUDED_USAGES, BUS_SHOWN_USAGES, BUS_SPECIAL_USAGE, bus_fuel_group
 from stockflow.sources import workbooks
 from stockflow.sources.tables import Landing
+from stockflow.workspace import stage
 
 
 def _not_special(df: DataFrame) -> DataFrame:
@@ -52,8 +53,9 @@ def _stock(spark: SparkSession, base_dir: str) -> DataFrame:
     return workbooks.bus_stock(Landing(spark, base_dir).sheet_rows)
 
 
-def _new(spark: SparkSession, base_dir: str) -> DataFrame:
-    return workbooks.bus_new(Landing(spark, base_dir).sheet_rows)
+def _new(spark: SparkSession, base_dir: str, staged: bool = True) -> DataFrame:
+    new = workbooks.bus_new(Landing(spark, base_dir).sheet_rows)
+    return stage(new) if staged else new
 
 
 def bus_stock_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,7 +75,7 @@ def bus_stock_by_usage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bus_new_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each area's newest bus registration workbook as counts per complete quarter, usage and fuel."""
-    return _new(spark, base_dir)
+    return _new(spark, base_dir, staged=False)
 
 
 def bus_sales_year_plus_latest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,4 +85,4 @@ def bus_sales_year_plus_latest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bus_new_by_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """New buses per quarter by usage and fuel group, without special, rescue and private use."""
-    return new_by_usage(_new(spark, base_dir))
+    return new_by_usage(_new(spark, base_dir, staged=False))

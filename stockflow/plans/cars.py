@@ -13,6 +13,7 @@ from stockflow.operators.combine import broadcast_if_small
 from stockflow.rules import ALL_FUELS, CAR_FUEL_ORDER, OTHER_FUELS, fuel_class
 from stockflow.sources import cube
 from stockflow.sources.tables import Landing
+from stockflow.workspace import stage
 
 STOCK, NEW = "stock", "new"
 
@@ -224,14 +225,16 @@ def headline_facts(sales: DataFrame, monthly: DataFrame, ytd: DataFrame, growth:
 
 # ---- queries over a data folder -------------------------------------------------------------
 
-def _monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+def _monthly(spark: SparkSession, base_dir: str, staged: bool = True) -> DataFrame:
+    """The national monthly table; staged when several parts of a dataset read it."""
     land = Landing(spark, base_dir)
-    return fuel_monthly(land.cube_cells, land.cube_labels)
+    monthly = fuel_monthly(land.cube_cells, land.cube_labels)
+    return stage(monthly) if staged else monthly
 
 
 def car_fuel_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly national car stock and new registrations by harmonised fuel group."""
-    return _monthly(spark, base_dir)
+    return _monthly(spark, base_dir, staged=False)
 
 
 def car_sales_year_plus_latest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -297,7 +300,6 @@ def cube_slice_labeled(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def car_headline_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The car report's headline numbers with Danish number text and trend words."""
-    from stockflow.workspace import stage
-    monthly = stage(_monthly(spark, base_dir))
+    monthly = _monthly(spark, base_dir)
     return headline_facts(sales_year_plus_latest(monthly), monthly, ytd_by_class(monthly), growth_between(monthly),
                           curve_tracking(ev_net_additions(monthly)))

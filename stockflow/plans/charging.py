@@ -11,6 +11,7 @@ from stockflow.operators.combine import broadcast_if_small
 from stockflow.rules import CHARGER_CLASS_COLUMNS
 from stockflow.sources import cube, workbooks
 from stockflow.sources.tables import Landing
+from stockflow.workspace import stage
 
 
 def outlets_monthly(rows: DataFrame) -> DataFrame:
@@ -90,13 +91,14 @@ def cars_per_outlet(cars: DataFrame, monthly: DataFrame) -> DataFrame:
 
 # ---- queries over a data folder -------------------------------------------------------------
 
-def _monthly(spark: SparkSession, base_dir: str) -> DataFrame:
-    return outlets_monthly(Landing(spark, base_dir).sheet_rows)
+def _monthly(spark: SparkSession, base_dir: str, staged: bool = True) -> DataFrame:
+    monthly = outlets_monthly(Landing(spark, base_dir).sheet_rows)
+    return stage(monthly) if staged else monthly
 
 
 def charger_outlets_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spliced charge-point extracts as outlets per month and charging class from 2020."""
-    return _monthly(spark, base_dir)
+    return _monthly(spark, base_dir, staged=False)
 
 
 def charger_bad_values(spark: SparkSession, base_dir: str) -> DataFrame:

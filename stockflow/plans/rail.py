@@ -11,6 +11,7 @@ from stockflow.operators.combine import broadcast_if_small
 from stockflow.operators.timeseries import latest_rows
 from stockflow.sources import rail
 from stockflow.sources.tables import Landing
+from stockflow.workspace import stage
 
 PUNCTUALITY_SHEETS = ["Kundepunktlighed", "Kunderettidighed"]
 RELIABILITY_SHEET = "MDBF"
@@ -139,14 +140,16 @@ def compare_recent(rel: DataFrame) -> DataFrame:
 
 # ---- queries over a data folder -------------------------------------------------------------
 
-def _punct(spark: SparkSession, base_dir: str) -> DataFrame:
+def _punct(spark: SparkSession, base_dir: str, staged: bool = True) -> DataFrame:
     land = Landing(spark, base_dir)
-    return punctuality_series(land.sheet_rows, land.page_text)
+    series = punctuality_series(land.sheet_rows, land.page_text)
+    return stage(series) if staged else series
 
 
-def _rel(spark: SparkSession, base_dir: str) -> DataFrame:
+def _rel(spark: SparkSession, base_dir: str, staged: bool = True) -> DataFrame:
     land = Landing(spark, base_dir)
-    return reliability_series(land.sheet_rows, land.page_text)
+    series = reliability_series(land.sheet_rows, land.page_text)
+    return stage(series) if staged else series
 
 
 def rail_sheet_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -171,12 +174,12 @@ def pdf_link_extract(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rail_punctuality_etl(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tidy punctuality series per operator: year-end workbooks plus the newest report months."""
-    return _punct(spark, base_dir)
+    return _punct(spark, base_dir, staged=False)
 
 
 def rail_reliability_etl(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tidy kilometres between incidents per rolling-stock type: workbooks plus newest report months."""
-    return _rel(spark, base_dir)
+    return _rel(spark, base_dir, staged=False)
 
 
 def rail_target_breaches(spark: SparkSession, base_dir: str) -> DataFrame:

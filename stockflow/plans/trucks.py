@@ -10,6 +10,7 @@ from stockflow.functions.text import display_label
 from stockflow.operators import metrics
 from stockflow.sources import workbooks
 from stockflow.sources.tables import Landing
+from stockflow.workspace import stage
 
 # From this date the stock comes from separate light and heavy workbooks.
 CLASS_SPLIT_STOCK = "2024-10-31"
@@ -90,27 +91,29 @@ def light_new_monthly(new: DataFrame) -> DataFrame:
 
 # ---- queries over a data folder -------------------------------------------------------------
 
-def _stock(spark: SparkSession, base_dir: str) -> DataFrame:
-    return workbooks.truck_stock(Landing(spark, base_dir).sheet_rows)
+def _stock(spark: SparkSession, base_dir: str, staged: bool = True) -> DataFrame:
+    stock = workbooks.truck_stock(Landing(spark, base_dir).sheet_rows)
+    return stage(stock) if staged else stock
 
 
-def _new(spark: SparkSession, base_dir: str) -> DataFrame:
-    return workbooks.truck_new(Landing(spark, base_dir).sheet_rows)
+def _new(spark: SparkSession, base_dir: str, staged: bool = True) -> DataFrame:
+    new = workbooks.truck_new(Landing(spark, base_dir).sheet_rows)
+    return stage(new) if staged else new
 
 
 def truck_stock_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """All truck stock workbooks as counts per area, snapshot, weight class, body type and fuel group."""
-    return _stock(spark, base_dir)
+    return _stock(spark, base_dir, staged=False)
 
 
 def truck_new_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """All truck registration workbooks as counts per area, month, weight class, body type and fuel group."""
-    return _new(spark, base_dir)
+    return _new(spark, base_dir, staged=False)
 
 
 def truck_stock_spliced(spark: SparkSession, base_dir: str) -> DataFrame:
     """National truck stock as one series across the light/heavy split of 31 October 2024."""
-    return spliced_stock(_stock(spark, base_dir))
+    return spliced_stock(_stock(spark, base_dir, staged=False))
 
 
 def truck_stock_yearly(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -140,4 +143,4 @@ def truck_sales_year_plus_latest(spark: SparkSession, base_dir: str) -> DataFram
 
 def light_truck_new_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly new light trucks (4,250 kg or less) per fuel group."""
-    return light_new_monthly(_new(spark, base_dir))
+    return light_new_monthly(_new(spark, base_dir, staged=False))

@@ -12,6 +12,7 @@ from stockflow.operators.combine import broadcast_if_small
 from stockflow.rules import ALL_FUELS, OTHER_FUELS, fuel_class
 from stockflow.sources import cube
 from stockflow.sources.tables import Landing
+from stockflow.workspace import stage
 
 
 def with_usage_name(cur: DataFrame, labels: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def el_share_peak(flows: DataFrame) -> DataFrame:
 def van_sales_by_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Yearly and newest-month new vans per fuel group for all, household and business use."""
     land = Landing(spark, base_dir)
-    return sales_by_usage(van_flows(land.cube_cells, land.cube_labels))
+    return sales_by_usage(stage(van_flows(land.cube_cells, land.cube_labels)))
 
 
 def van_stock_by_usage(spark: SparkSession, base_dir: str) -> DataFrame:
