@@ -24,19 +24,24 @@ def _abbr(month: Column) -> Column:
     return F.element_at(F.array(*[F.lit(m) for m in DANISH_MONTH_ABBR]), month)
 
 
-def newest_workbooks(blocks: DataFrame) -> DataFrame:
-    """Per operator and year, the workbook whose file name carries the latest month."""
-    files = rail.workbook_files(blocks.select("path").distinct())
+def newest_workbooks(rows: DataFrame) -> DataFrame:
+    """Per operator and year, the rail workbook whose file name carries the latest month.
+
+    Chosen from the distinct paths alone, before any cell is parsed.
+    """
+    files = rail.workbook_files(rows.filter(F.col("path").startswith("Togkontoret/")).select("path").distinct())
     return latest_rows(files, "file_month", ["operator", "aar"])
 
 
-def _from_newest_workbooks(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    files = newest_workbooks(blocks)
+def _newest_workbook_rows(rows: DataFrame, sheets: list[str]) -> tuple[DataFrame, DataFrame]:
+    files = newest_workbooks(rows)
     chosen = broadcast_if_small(files.select(F.col("path").alias("__p"), "operator", "aar", "file_month"))
-    rows = blocks.join(chosen, blocks["path"] == chosen["__p"]).drop("__p")
+    picked = rows.join(chosen.select("__p"), rows["path"] == chosen["__p"], "left_semi")
+    blocks = rail.sheet_blocks(picked, sheets)
+    blocks = blocks.join(chosen, blocks["path"] == chosen["__p"]).drop("__p")
     newest = files.groupBy(F.col("operator").alias("__op")).agg(
         F.max(F.col("aar") * 12 + F.col("file_month")).alias("__newest"))
-    return rows, newest
+    return blocks, newest
 
 
 def _maaned(col: Column) -> Column:
@@ -50,8 +55,7 @@ def _later_reports(lines: DataFrame, newest: DataFrame) -> DataFrame:
 
 
 def punctuality_series(rows: DataFrame, pages: DataFrame) -> DataFrame:
-    blocks = rail.sheet_blocks(rows).filter(F.col("sheet").isin(PUNCTUALITY_SHEETS))
-    picked, newest = _from_newest_workbooks(blocks)
+    picked, newest = _newest_workbook_rows(rows, PUNCTUALITY_SHEETS)
     label = F.col("row_label")
     series = (F.when(label.startswith("Kundepunktlighed") | label.startswith("Kunderettidighed"), F.lit("actual"))
               .when(label.startswith("Kontraktkrav"), F.lit("target")))
@@ -66,8 +70,7 @@ def punctuality_series(rows: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def reliability_series(rows: DataFrame, pages: DataFrame) -> DataFrame:
-    blocks = rail.sheet_blocks(rows).filter(F.col("sheet") == RELIABILITY_SHEET)
-    picked, newest = _from_newest_workbooks(blocks)
+    picked, newest = _newest_workbook_rows(rows, [RELIABILITY_SHEET])
     label = F.col("row_label")
     series = F.when(label == "MDBF", F.lit("actual")).when(label.startswith("Kontraktkrav"), F.lit("target"))
     km = F.bround(parse_decimal_text("value"), 0).cast("bigint")

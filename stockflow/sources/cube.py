@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.dates import is_month_code, month_code_to_date
@@ -58,13 +58,15 @@ def rejected_rows(cells: DataFrame, labels: DataFrame) -> DataFrame:
 def newest_per_cell(rows: DataFrame) -> DataFrame:
     """One row per cell: the newest restatement among ``rows`` (already valid).
 
-    Rows are shuffled once, by cell.  Within a cell the pick runs as two hash
-    aggregates on fixed-width keys that need no further exchange: first the
-    highest extract_id per (cell, loaded_at), then the latest loaded_at per
+    Rows are shuffled once, by series (a cell without its month), which also
+    serves per-series windows downstream.  Within a cell the pick runs as two
+    hash aggregates on fixed-width keys that need no further exchange: first
+    the highest extract_id per (cell, loaded_at), then the latest loaded_at per
     cell.  Exact copies collapse in the first step; restatements in the second.
-    A cell holds one row per download, so no task gathers an unbounded group.
+    A series holds one row per month and download, so no task gathers an
+    unbounded group.
     """
-    by_stamp = rows.repartition(*CELL_KEY).groupBy(*CELL_KEY, "loaded_at").agg(
+    by_stamp = rows.repartition(*SERIES_KEY).groupBy(*CELL_KEY, "loaded_at").agg(
         F.max_by("value", "extract_id").alias("value"), F.max("extract_id").alias("extract_id"))
     picked = by_stamp.groupBy(*CELL_KEY).agg(
         F.max_by("value", "loaded_at").alias("value"), F.max_by("extract_id", "loaded_at").alias("extract_id"),
@@ -113,24 +115,21 @@ def fuel_group_totals(current: DataFrame, labels: DataFrame, by: Sequence[str] =
 def month_gaps(current: DataFrame) -> DataFrame:
     """Months missing strictly inside each series' first and last period.
 
-    Per-series bounds and row counts come from one hash aggregate; only series
-    whose count falls short of their span are expanded to a month spine, and
-    the present months are removed with a null-safe anti-join.
+    One window per series (the current table is already distributed by
+    series) pairs each month with the next one present; only pairs more than a
+    month apart are expanded to the months between them.
     """
-    bounds = current.groupBy(*SERIES_KEY).agg(
-        F.min("period").alias("first_period"), F.max("period").alias("last_period"),
-        F.count(F.lit(1)).alias("n"))
-    span = F.months_between("last_period", "first_period").cast("int") + 1
-    gappy = bounds.filter(span > F.col("n"))
-    spine = gappy.select(
-        *SERIES_KEY, "first_period", "last_period",
-        F.explode(F.sequence("first_period", "last_period", F.expr("interval 1 month"))).alias("missing_period"))
-    present = current.select(*SERIES_KEY, F.col("period").alias("missing_period"))
-    cond = None
-    for k in [*SERIES_KEY, "missing_period"]:
-        e = spine[k].eqNullSafe(present[k])
-        cond = e if cond is None else cond & e
-    return spine.join(present, cond, "left_anti").select(*SERIES_KEY, "missing_period", "first_period", "last_period")
+    ordered = Window.partitionBy(*SERIES_KEY).orderBy("period")
+    whole = Window.partitionBy(*SERIES_KEY)
+    paired = current.select(
+        *SERIES_KEY, "period", F.lead("period").over(ordered).alias("__next"),
+        F.min("period").over(whole).alias("first_period"), F.max("period").over(whole).alias("last_period"))
+    gaps = paired.filter(F.col("__next") > F.add_months("period", 1))
+    return gaps.select(
+        *SERIES_KEY,
+        F.explode(F.sequence(F.add_months("period", 1), F.add_months("__next", -1), F.expr("interval 1 month")))
+        .alias("missing_period"),
+        "first_period", "last_period")
 
 
 def unlabeled_codes(cells: DataFrame, labels: DataFrame) -> DataFrame:

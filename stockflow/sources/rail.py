@@ -20,7 +20,7 @@ REPORT_PATH = r"^rapporter/([^/]+)/trafikrapport_([a-zæøå]+)_([0-9]{4})\.pdf$
 WORKBOOK_PATH = r"^Togkontoret/([^/]+)/[^/]+/[^/]*_([a-zæøå]+)_([0-9]{4})\.xlsx$"
 
 
-def sheet_blocks(rows: DataFrame) -> DataFrame:
+def sheet_blocks(rows: DataFrame, sheets: list[str] | None = None) -> DataFrame:
     """Splits every rail sheet into long rows of table, title, row label, column and value.
 
     A sheet is cut at its footer sentinel; blank and remark rows are dropped; a
@@ -29,6 +29,8 @@ def sheet_blocks(rows: DataFrame) -> DataFrame:
     window per sheet; the footer cut is a per-sheet aggregate joined back.
     """
     rail = rows.filter(F.col("path").startswith(RAIL))
+    if sheets is not None:
+        rail = rail.filter(F.col("sheet").isin(list(sheets)))
     footer = broadcast_if_small(rail.filter(cell(1) == FOOTER).groupBy(
         F.col("path").alias("__fp"), F.col("sheet").alias("__fs")).agg(F.min("row_no").alias("__cut")))
     kept = rail.join(footer, (rail["path"] == footer["__fp"]) & (rail["sheet"] == footer["__fs"]), "left")
