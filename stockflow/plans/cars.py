@@ -10,6 +10,7 @@ from stockflow.functions.numbers import format_da, ratio_half_even
 from stockflow.functions.text import number_word, trend_word
 from stockflow.operators import metrics, timeseries
 from stockflow.operators.combine import broadcast_if_small
+from stockflow.operators.reshape import level_rank
 from stockflow.rules import ALL_FUELS, CAR_FUEL_ORDER, OTHER_FUELS, fuel_class
 from stockflow.sources import cube
 from stockflow.sources.tables import Landing
@@ -67,8 +68,7 @@ def stock_ordered(period_end: DataFrame) -> DataFrame:
     The input is one row per year and fuel group, so the single ordered
     window runs over a few hundred rows at most.
     """
-    levels = F.array(*[F.lit(v) for v in CAR_FUEL_ORDER])
-    rank = F.nullif(F.array_position(levels, F.col("fuel_group")), F.lit(0))
+    rank = level_rank("fuel_group", CAR_FUEL_ORDER)
     w = Window.orderBy(F.col("year").asc(), rank.asc_nulls_last(), F.col("fuel_group").asc_nulls_last())
     return period_end.select(F.row_number().over(w).alias("position"),
                              "year", "label", "fuel_group", "stock", "share")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.dates import period_end_label
 from stockflow.functions.text import display_label
 from stockflow.operators import metrics
+from stockflow.operators.reshape import splice_at_cutover
 from stockflow.sources import workbooks
 from stockflow.sources.tables import Landing
 from stockflow.workspace import stage
@@ -20,10 +21,9 @@ CLASS_SPLIT_FLOW = "2024-10-01"
 
 def spliced_stock(stock: DataFrame) -> DataFrame:
     """One national series: unclassed workbooks before the cut-over, light plus heavy from it."""
-    cut = F.lit(CLASS_SPLIT_STOCK).cast("date")
-    keep = (((F.col("weight_class") == "alle") & (F.col("snapshot") < cut))
-            | (F.col("weight_class").isin("lette", "tunge") & (F.col("snapshot") >= cut)))
-    return stock.filter(keep).groupBy("snapshot", "body_type", "fuel_group").agg(F.sum("count").alias("count"))
+    unclassed = stock.filter(F.col("weight_class") == "alle")
+    classed = stock.filter(F.col("weight_class").isin("lette", "tunge"))
+    return splice_at_cutover(unclassed, classed, "snapshot", CLASS_SPLIT_STOCK, ["body_type", "fuel_group"], "count")
 
 
 def _totals(spliced: DataFrame) -> DataFrame:
@@ -70,12 +70,11 @@ def body_stock_latest(spliced: DataFrame) -> DataFrame:
 
 
 def spliced_flows(new: DataFrame) -> DataFrame:
-    cut = F.lit(CLASS_SPLIT_FLOW).cast("date")
-    month = F.trunc("date_from", "month")
-    keep = (((F.col("weight_class") == "alle") & (month < cut))
-            | (F.col("weight_class").isin("lette", "tunge") & (month >= cut)))
-    rows = new.filter((F.col("body_type") == "TOTAL") & F.col("fuel_group").isNotNull() & keep)
-    return rows.groupBy(month.alias("period"), "fuel_group").agg(F.sum("count").alias("count"))
+    rows = new.filter((F.col("body_type") == "TOTAL") & F.col("fuel_group").isNotNull()).withColumn(
+        "period", F.trunc("date_from", "month"))
+    unclassed = rows.filter(F.col("weight_class") == "alle")
+    classed = rows.filter(F.col("weight_class").isin("lette", "tunge"))
+    return splice_at_cutover(unclassed, classed, "period", CLASS_SPLIT_FLOW, ["fuel_group"], "count")
 
 
 def sales_year_plus_latest(new: DataFrame) -> DataFrame:

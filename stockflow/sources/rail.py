@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.dates import month_number_from_name
 from stockflow.functions.numbers import parse_int_text
 from stockflow.operators.combine import broadcast_if_small
+from stockflow.operators.reshape import fill_down
 from stockflow.rules import RAIL_STOCK_TYPES, RAIL_TRAIN_TYPES, recode
 from stockflow.sources.workbooks import RAIL, cell
 
@@ -39,9 +40,9 @@ def sheet_blocks(rows: DataFrame, sheets: list[str] | None = None) -> DataFrame:
     kept = kept.filter(~blank & F.coalesce(cell(1) != REMARKS, F.lit(True)))
     marker = F.regexp_extract(F.coalesce(cell(1), F.lit("")), BLOCK_MARKER, 1)
     kept = kept.withColumn("__tab", F.when(marker != "", marker.cast("int")))
-    running = Window.partitionBy("path", "sheet").orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
-    kept = kept.withColumn("__start", F.last(F.when(F.col("__tab").isNotNull(), F.col("row_no")), True).over(running))
-    kept = kept.withColumn("table_no", F.last("__tab", True).over(running)).filter(F.col("__start").isNotNull())
+    kept = kept.withColumn("__start", F.when(F.col("__tab").isNotNull(), F.col("row_no")))
+    kept = fill_down(fill_down(kept, "__start", ["path", "sheet"], "row_no"), "__tab", ["path", "sheet"], "row_no",
+                     "table_no").filter(F.col("__start").isNotNull())
     in_block = Window.partitionBy("path", "sheet", "__start").orderBy("row_no")
     kept = kept.withColumn("__i", F.row_number().over(in_block))
     whole_block = Window.partitionBy("path", "sheet", "__start")
