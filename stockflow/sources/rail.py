@@ -49,12 +49,13 @@ def sheet_blocks(rows: DataFrame, sheets: list[str] | None = None) -> DataFrame:
     kept = kept.withColumn("title", F.max(F.when(F.col("__i") == 2, cell(1))).over(whole_block)).withColumn(
         "__header", F.max(F.when(F.col("__i") == 3, F.col("cells"))).over(whole_block))
     data = kept.filter(F.col("__i") >= 4)
-    pairs = F.arrays_zip(F.slice("__header", 2, LAST_DATA_COLUMN - 1).alias("col"),
-                         F.slice("cells", 2, LAST_DATA_COLUMN - 1).alias("value"))
-    return data.select("path", "sheet", "table_no", "title", cell(1).alias("row_label"),
-                       F.explode(pairs).alias("p")).select(
+    positions = F.sequence(F.lit(2), F.lit(LAST_DATA_COLUMN))
+    exploded = data.select("path", "sheet", "table_no", "title", cell(1).alias("row_label"), "cells", "__header",
+                           F.explode(positions).alias("__pos"))
+    return exploded.select(
         "path", "sheet", F.col("table_no").cast("int").alias("table_no"), "title", "row_label",
-        F.col("p.col").alias("col"), F.col("p.value").alias("value"))
+        F.try_element_at("__header", F.col("__pos")).alias("col"),
+        F.try_element_at("cells", F.col("__pos")).alias("value"))
 
 
 def report_lines(pages: DataFrame, page: int, join_hyphens: bool) -> DataFrame:
