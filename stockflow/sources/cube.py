@@ -34,9 +34,13 @@ def codes_of(labels: DataFrame, dimension: str) -> DataFrame:
 
 
 def labels_of(labels: DataFrame, dimension: str, code: str = "code", label: str = "label") -> DataFrame:
-    """(code, label) of one dimension, one row per code."""
-    return (labels.filter(F.col("dimension") == dimension)
-            .groupBy(F.col("code").alias(code)).agg(F.min("label").alias(label)))
+    """(code, label) of one dimension, one row per code.
+
+    The code lists hold one label per dimension and code (repeated rows are
+    copies), so a distinct on the pair is enough and stays a hash aggregate.
+    """
+    return labels.filter(F.col("dimension") == dimension).select(
+        F.col("code").alias(code), F.col("label").alias(label)).distinct()
 
 
 def valid_rows(cells: DataFrame, labels: DataFrame) -> DataFrame:
