@@ -10,17 +10,14 @@ adaptive execution splits any oversized workbook.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions.dates import (
-    first_name_date, last_complete_quarter, month_number_from_name, parse_quarter_header, second_name_date,
-)
+from stockflow.functions.dates import first_name_date, last_complete_quarter, parse_quarter_header, second_name_date
 from stockflow.functions.numbers import parse_int_text
 from stockflow.functions.text import file_name, first_match_or_keep, header_name, path_segment
 from stockflow.operators.combine import broadcast_if_small, spread
+from stockflow.operators.timeseries import latest_rows
 from stockflow.rules import FUEL_MATCH, bus_fuel_group, charger_class, truck_fuel_group, used_import_fuel_group
 
 TRUCKS = "Bilstatistik/Lastbil/"
@@ -99,7 +96,6 @@ def manifest(rows: DataFrame) -> DataFrame:
 
 def latest_files_per_year(man: DataFrame) -> DataFrame:
     """Bus workbooks with the newest file date per area, kind and year; ties all kept."""
-    from stockflow.operators.timeseries import latest_rows
     rows = man.filter(F.col("kind").isin("bus_stock", "bus_new") & F.col("date_to").isNotNull()).select(
         "path", "kind", "area", F.year("date_to").alias("year"), "date_to")
     return latest_rows(rows, "date_to", ["area", "kind", "year"])
@@ -209,7 +205,7 @@ def bus_new(rows: DataFrame) -> DataFrame:
     """New buses per area, complete quarter, usage and fuel from each area's newest workbook."""
     buses = under(rows, BUSES)
     latest = latest_files_per_year(manifest(buses)).filter(F.col("kind") == "bus_new")
-    newest = latest_rows_by_area(latest)
+    newest = latest_rows(latest, "date_to", ["area"])
     files = broadcast_if_small(newest.select(F.col("path").alias("__fp"), F.col("area").alias("__area"),
                                              F.col("date_to").alias("__date_to")))
     picked = buses.join(files, buses["path"] == files["__fp"])
@@ -223,11 +219,6 @@ def bus_new(rows: DataFrame) -> DataFrame:
     return tidy.groupBy("area", "quarter", "usage", "fuel_raw").agg(F.sum("count").alias("count"))
 
 
-def latest_rows_by_area(latest: DataFrame) -> DataFrame:
-    from stockflow.operators.timeseries import latest_rows
-    return latest_rows(latest, "date_to", ["area"])
-
-
 def used_import_rows(rows: DataFrame) -> DataFrame:
     """Used-import rows after each file's detected header, one per file and row."""
     imports = under(rows, USED_IMPORTS)
@@ -302,17 +293,3 @@ def charger_bad_values(rows: DataFrame) -> DataFrame:
 
 def charger_newest_month(rows: DataFrame) -> DataFrame:
     return charger_rows(rows).agg(F.max("period").alias("period"))
-
-
-def rail_files(rows: DataFrame) -> DataFrame:
-    """Rail workbooks with operator, year and month number from the path."""
-    p = F.col("path")
-    m = r"^Togkontoret/([^/]+)/[0-9]{4}/[^/]*_([a-zæøå]+)_([0-9]{4})\.xlsx$"
-    return rows.select(
-        "path", F.regexp_extract(p, m, 1).alias("operator"),
-        F.regexp_extract(p, m, 3).cast("int").alias("aar"),
-        month_number_from_name(F.regexp_extract(p, m, 2)).alias("file_month"))
-
-
-def keep_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.select(*names)
