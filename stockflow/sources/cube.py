@@ -11,12 +11,13 @@ never gathers its raw rows in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.dates import is_month_code, month_code_to_date
-from stockflow.operators.combine import broadcast_if_small
+from stockflow.operators.combine import broadcast_if_small, spread
 from stockflow.rules import cube_fuel_group
 
 CELL_KEY = ["cube", "area", "vehicle_type", "usage", "owner", "fuel", "tid"]
@@ -59,23 +60,46 @@ def rejected_rows(cells: DataFrame, labels: DataFrame) -> DataFrame:
     return bad_tid.unionByName(bad_area).select(*cells.columns, "reason")
 
 
+# Restatement order packed into one DECIMAL(38,0): loaded_at in microseconds since 1970
+# (shifted to be non-negative) times 10^20, plus extract_id shifted by 2^63.  The
+# microseconds are built from the timestamp's fields, so the order never depends on the
+# session time zone.
+_MICROS_SHIFT = 10 ** 17
+_ID_SHIFT = Decimal(2 ** 63)
+_ID_SPAN = Decimal(10 ** 20)
+
+
+def restatement_order(loaded_at: str = "loaded_at", extract_id: str = "extract_id") -> Column:
+    """Orders restatements by loaded_at, then extract_id, as one fixed-width number."""
+    ts = F.col(loaded_at)
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    fraction = (F.expr(f"extract(SECOND FROM {loaded_at})") * 1000000).cast("long")
+    micros = (days * 86400000000 + F.hour(ts).cast("long") * 3600000000 + F.minute(ts).cast("long") * 60000000
+              + fraction + F.lit(_MICROS_SHIFT))
+    return (micros.cast("decimal(38,0)") * F.lit(_ID_SPAN) + F.col(extract_id).cast("decimal(38,0)")
+            + F.lit(_ID_SHIFT)).cast("decimal(38,0)")
+
+
 def newest_per_cell(rows: DataFrame) -> DataFrame:
     """One row per cell: the newest restatement among ``rows`` (already valid).
 
-    Rows are shuffled once, by series (a cell without its month), which also
-    serves per-series windows downstream.  Within a cell the pick runs as two
-    hash aggregates on fixed-width keys that need no further exchange: first
-    the highest extract_id per (cell, loaded_at), then the latest loaded_at per
-    cell.  Exact copies collapse in the first step; restatements in the second.
-    A series holds one row per month and download, so no task gathers an
-    unbounded group.
+    A single hash aggregate by cell on one fixed-width ordering key: each map
+    task first reduces its own rows to one per cell (partial aggregation), so
+    copies and restatements collapse before the one shuffle by cell, and a cell
+    restated in every download never gathers its raw rows in one task.  The
+    winner has the greatest loaded_at, so ``max(loaded_at)`` is its stamp; its
+    extract_id is the low part of the greatest key.
     """
-    by_stamp = rows.repartition(*SERIES_KEY).groupBy(*CELL_KEY, "loaded_at").agg(
-        F.max_by("value", "extract_id").alias("value"), F.max("extract_id").alias("extract_id"))
-    picked = by_stamp.groupBy(*CELL_KEY).agg(
-        F.max_by("value", "loaded_at").alias("value"), F.max_by("extract_id", "loaded_at").alias("extract_id"),
-        F.max("loaded_at").alias("loaded_at"))
-    return picked.select(*CELL_KEY, month_code_to_date("tid").alias("period"), "value", "extract_id", "loaded_at")
+    key = restatement_order()
+    picked = spread(rows, CELL_KEY).groupBy(*CELL_KEY).agg(
+        F.max_by("value", key).alias("value"), F.max(key).alias("__key"), F.max("loaded_at").alias("loaded_at"))
+    return picked.select(
+        *CELL_KEY,
+        month_code_to_date("tid").alias("period"),
+        "value",
+        ((F.col("__key") % F.lit(_ID_SPAN)) - F.lit(_ID_SHIFT)).cast("bigint").alias("extract_id"),
+        "loaded_at",
+    )
 
 
 def current_cells(cells: DataFrame, labels: DataFrame, where: Column | None = None) -> DataFrame:

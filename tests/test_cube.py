@@ -87,3 +87,22 @@ def test_month_gaps(spark):
 def test_unlabeled_codes_count_rows(spark):
     got = {(r.dimension, r.code): r.rows for r in cube.unlabeled_codes(cells(spark), labels(spark)).collect()}
     assert got == {("area", "1"): 1, ("fuel", "20999"): 1, ("owner", "1000"): 2}
+
+
+def test_restatement_order_ignores_session_time_zone(spark):
+    # Made-up restatements on either side of a daylight-saving switch; 02:30 does not exist in Copenhagen.
+    rows = spark.createDataFrame([
+        (1, "BST10", "000", "4110", "1000", None, "20150", "2024M01", 1, T(2024, 3, 31, 3, 30)),
+        (2, "BST10", "000", "4110", "1000", None, "20150", "2024M01", 2, T(2024, 3, 31, 2, 30)),
+        (3, "BST10", "000", "4110", "1000", None, "20150", "2024M02", 3, T(2024, 10, 27, 2, 30, 0, 5)),
+        (4, "BST10", "000", "4110", "1000", None, "20150", "2024M02", 4, T(2024, 10, 27, 2, 30)),
+    ], CELLS)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Copenhagen")
+        local = sorted(tuple(r) for r in cube.current_cells(rows, labels(spark)).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    utc = sorted(tuple(r) for r in cube.current_cells(rows, labels(spark)).collect())
+    assert local == utc
+    assert [(r[7], r[8], r[9]) for r in utc] == [(dt.date(2024, 1, 1), 1, 1), (dt.date(2024, 2, 1), 3, 3)]
