@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from stockflow.functions.dates import month_number_from_name
 from stockflow.functions.numbers import parse_int_text
 from stockflow.operators.combine import broadcast_if_small
-from stockflow.operators.reshape import fill_down
 from stockflow.rules import RAIL_STOCK_TYPES, RAIL_TRAIN_TYPES, recode
 from stockflow.sources.workbooks import RAIL, cell
 
@@ -25,30 +24,47 @@ def sheet_blocks(rows: DataFrame, sheets: list[str] | None = None) -> DataFrame:
     """Splits every rail sheet into long rows of table, title, row label, column and value.
 
     A sheet is cut at its footer sentinel; blank and remark rows are dropped; a
-    'Tabel n' row opens block n, whose next rows are the title and the header,
-    and the rest its data rows.  Block numbers are carried down with a running
-    window per sheet; the footer cut is a per-sheet aggregate joined back.
+    'Tabel n' row opens block n, whose next remaining rows are the title and
+    the header, and the rest its data rows.  No step orders a whole sheet:
+    each block's row range is expanded from its marker and joined to the rows
+    by (path, sheet, row_no); the title and header rows are found with per-block
+    minimum aggregates.  Only the marker rows (one per table) are ordered, to
+    find where each block ends.
     """
     rail = rows.filter(F.col("path").startswith(RAIL))
     if sheets is not None:
         rail = rail.filter(F.col("sheet").isin(list(sheets)))
-    footer = broadcast_if_small(rail.filter(cell(1) == FOOTER).groupBy(
-        F.col("path").alias("__fp"), F.col("sheet").alias("__fs")).agg(F.min("row_no").alias("__cut")))
-    kept = rail.join(footer, (rail["path"] == footer["__fp"]) & (rail["sheet"] == footer["__fs"]), "left")
-    kept = kept.filter(F.col("__cut").isNull() | (F.col("row_no") < F.col("__cut")))
+    sheet_key = ["path", "sheet"]
+    bounds = rail.groupBy(*sheet_key).agg(
+        F.min(F.when(cell(1) == FOOTER, F.col("row_no"))).alias("__cut"), F.max("row_no").alias("__last"))
+    bounds = broadcast_if_small(bounds)
+    kept = rail.join(bounds, sheet_key).filter(F.col("__cut").isNull() | (F.col("row_no") < F.col("__cut")))
     blank = F.forall("cells", lambda c: c.isNull())
-    kept = kept.filter(~blank & F.coalesce(cell(1) != REMARKS, F.lit(True)))
+    kept = kept.filter(~blank & F.coalesce(cell(1) != REMARKS, F.lit(True))).drop("__cut")
+
     marker = F.regexp_extract(F.coalesce(cell(1), F.lit("")), BLOCK_MARKER, 1)
-    kept = kept.withColumn("__tab", F.when(marker != "", marker.cast("int")))
-    kept = kept.withColumn("__start", F.when(F.col("__tab").isNotNull(), F.col("row_no")))
-    kept = fill_down(fill_down(kept, "__start", ["path", "sheet"], "row_no"), "__tab", ["path", "sheet"], "row_no",
-                     "table_no").filter(F.col("__start").isNotNull())
-    in_block = Window.partitionBy("path", "sheet", "__start").orderBy("row_no")
-    kept = kept.withColumn("__i", F.row_number().over(in_block))
-    whole_block = Window.partitionBy("path", "sheet", "__start")
-    kept = kept.withColumn("title", F.max(F.when(F.col("__i") == 2, cell(1))).over(whole_block)).withColumn(
-        "__header", F.max(F.when(F.col("__i") == 3, F.col("cells"))).over(whole_block))
-    data = kept.filter(F.col("__i") >= 4)
+    markers = kept.filter(marker != "").select(*sheet_key, F.col("row_no").alias("__start"),
+                                               marker.cast("int").alias("table_no"), "__last")
+    following = Window.partitionBy(*sheet_key).orderBy("__start")
+    markers = markers.withColumn("__end", F.coalesce(F.lead("__start").over(following) - 1, F.col("__last")))
+    block_rows = markers.select(*sheet_key, "__start", "table_no",
+                                F.explode(F.sequence("__start", "__end")).alias("row_no"))
+    in_blocks = kept.drop("__last").join(block_rows, [*sheet_key, "row_no"])
+
+    block_key = [*sheet_key, "__start"]
+    titles = in_blocks.groupBy(*block_key).agg(
+        F.min(F.when(F.col("row_no") > F.col("__start"), F.col("row_no"))).alias("__title_row"))
+    with_title = in_blocks.join(broadcast_if_small(titles), block_key)
+    headers = with_title.groupBy(*block_key).agg(
+        F.min(F.when(F.col("row_no") > F.col("__title_row"), F.col("row_no"))).alias("__header_row"))
+    framed = with_title.join(broadcast_if_small(headers), block_key)
+    title_cells = framed.filter(F.col("row_no") == F.col("__title_row")).select(
+        *block_key, cell(1).alias("title"))
+    header_cells = framed.filter(F.col("row_no") == F.col("__header_row")).select(
+        *block_key, F.col("cells").alias("__header"))
+    data = (framed.filter(F.col("row_no") > F.col("__header_row"))
+            .join(broadcast_if_small(title_cells), block_key)
+            .join(broadcast_if_small(header_cells), block_key))
     positions = F.sequence(F.lit(2), F.lit(LAST_DATA_COLUMN))
     exploded = data.select("path", "sheet", "table_no", "title", cell(1).alias("row_label"), "cells", "__header",
                            F.explode(positions).alias("__pos"))
