@@ -58,6 +58,9 @@ def vans_datasets(land: Landing) -> dict[str, DataFrame]:
         "van_el_share_peak": vans.el_share_peak(flows),
         "light_truck_new_monthly": trucks.light_new_monthly(workbooks.truck_new(land.sheet_rows)),
         "van_forecast": climate.stock_sales_by_fuel(family).filter(F.col("type") == "Varebiler"),
+        "van_stock_vs_forecast": climate.stock_vs_projection(
+            vans.national_stock(land.cube_cells, land.cube_labels).withColumn("measure", F.lit("stock")),
+            climate.stock_sales_by_fuel(family), "Varebiler"),
     }
 
 
@@ -76,6 +79,9 @@ def trucks_datasets(land: Landing) -> dict[str, DataFrame]:
         "truck_change_since_previous": trucks.change_since_previous(spliced),
         "truck_body_stock_latest": trucks.body_stock_latest(spliced),
         "truck_forecast": climate.stock_sales_by_fuel(family).filter(F.col("type") == "Lastbiler"),
+        "truck_stock_vs_forecast": climate.stock_vs_projection(
+            trucks.monthly_totals(spliced).withColumn("measure", F.lit("stock")), climate.stock_sales_by_fuel(family),
+            "Lastbiler", climate.TRUCK_PROJECTION_OTHER),
     }
 
 

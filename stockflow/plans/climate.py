@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.operators.combine import null_safe_join
-from stockflow.plans import cars
+from stockflow.plans import cars, trucks, vans
 from stockflow.rules import OTHER_FUELS
-from stockflow.sources import forecast
+from stockflow.sources import forecast, workbooks
 from stockflow.sources.tables import Landing
 
 UNDEFINED_MODE = r"defineret|definieret"
@@ -59,7 +59,20 @@ def vintage_revision(family: DataFrame) -> DataFrame:
                        F.when(F.col("old_value") != 0, revision * 100.0 / F.col("old_value")).alias("revision_pct"))
 
 
-def stock_vs_projection(monthly: DataFrame, by_fuel: DataFrame) -> DataFrame:
+# Projection fuels folded into the actual series' "other fuels" group, per vehicle type.
+CAR_PROJECTION_OTHER = ["Gas", "Oevrige"]
+TRUCK_PROJECTION_OTHER = ["Benzin", "Plug-in-hybrid", "Oevrige"]
+
+
+def stock_vs_projection(monthly: DataFrame, by_fuel: DataFrame, vehicle_type: str = "Personbiler",
+                        other_fuels: list[str] | None = None) -> DataFrame:
+    """Actual stock at last December and the newest month beside this and next year's projection.
+
+    ``monthly`` holds (measure, period, fuel_group, value) rows; only 'stock'
+    rows are used.  Projection fuels listed in ``other_fuels`` are summed into
+    the other-fuels group; each side may lack groups the other has.
+    """
+    other_fuels = CAR_PROJECTION_OTHER if other_fuels is None else other_fuels
     stock = cars.stock_rows(monthly)
     newest = stock.select(F.max("period")).scalar()
     y = F.year(newest)
@@ -67,8 +80,8 @@ def stock_vs_projection(monthly: DataFrame, by_fuel: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("period") == F.make_date(y - 1, F.lit(12), F.lit(1)), F.col("value"))).alias(
             "december_level"),
         F.sum(F.when(F.col("period") == newest, F.col("value"))).alias("latest_level"))
-    proj = by_fuel.filter((F.col("dataset") == "bestand") & (F.col("type") == "Personbiler")).withColumn(
-        "fuel_group", F.when(F.col("drivmiddel").isin("Gas", "Oevrige"), F.lit(OTHER_FUELS)).otherwise(
+    proj = by_fuel.filter((F.col("dataset") == "bestand") & (F.col("type") == vehicle_type)).withColumn(
+        "fuel_group", F.when(F.col("drivmiddel").isin(other_fuels), F.lit(OTHER_FUELS)).otherwise(
             F.col("drivmiddel")))
     proj = proj.groupBy("fuel_group").agg(
         F.sum(F.when(F.col("aar") == y, F.col("vaerdi"))).alias("forecast_this"),
@@ -115,6 +128,25 @@ def forecast_vintage_revision(spark: SparkSession, base_dir: str) -> DataFrame:
     return vintage_revision(_family(spark, base_dir))
 
 
+def van_stock_vs_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """National van stock per fuel group at last December and now, beside this and next year's projection."""
+    land = Landing(spark, base_dir)
+    stock = vans.national_stock(land.cube_cells, land.cube_labels).withColumn("measure", F.lit("stock"))
+    return stock_vs_projection(stock, stock_sales_by_fuel(_family(spark, base_dir)), "Varebiler")
+
+
+def truck_stock_vs_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """National truck stock per fuel group at last December and now, beside this and next year's projection.
+
+    The actual series is the spliced truck stock at month grain (the latest
+    snapshot of each month), with all fuels summed as 'Drivmidler i alt'.
+    """
+    spliced = trucks.spliced_stock(workbooks.truck_stock(Landing(spark, base_dir).sheet_rows))
+    stock = trucks.monthly_totals(spliced).withColumn("measure", F.lit("stock"))
+    return stock_vs_projection(stock, stock_sales_by_fuel(_family(spark, base_dir)), "Lastbiler",
+                               TRUCK_PROJECTION_OTHER)
+
+
 def stock_vs_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """National car stock per fuel group at last December and now, beside this and next year's projection."""
     return stock_vs_projection(cars.car_fuel_monthly(spark, base_dir), stock_sales_by_fuel(_family(spark, base_dir)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.dates import period_end_label
 from stockflow.functions.text import display_label
+from stockflow.rules import ALL_FUELS
 from stockflow.operators import metrics
 from stockflow.operators.reshape import splice_at_cutover
 from stockflow.sources import workbooks
@@ -62,6 +63,15 @@ def change_since_previous(spliced: DataFrame) -> DataFrame:
         (F.col("latest_count") - F.col("previous_count")).cast("bigint").alias("change"))
 
 
+def monthly_totals(spliced: DataFrame) -> DataFrame:
+    """National truck stock per month (latest snapshot of the month) and fuel group, plus all fuels together."""
+    rows = _totals(spliced).withColumn("period", F.trunc("snapshot", "month"))
+    per_group = rows.groupBy("period", "fuel_group").agg(F.max_by("count", "snapshot").alias("value"))
+    whole = rows.groupBy("period", "snapshot").agg(F.sum("count").alias("count")).groupBy("period").agg(
+        F.max_by("count", "snapshot").alias("value")).withColumn("fuel_group", F.lit(ALL_FUELS))
+    return per_group.unionByName(whole)
+
+
 def body_stock_latest(spliced: DataFrame) -> DataFrame:
     newest = spliced.select(F.max("snapshot")).scalar()
     rows = spliced.filter((F.col("snapshot") == newest) & (F.col("body_type") != "TOTAL"))

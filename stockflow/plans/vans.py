@@ -35,6 +35,12 @@ def van_stock(cells: DataFrame, labels: DataFrame) -> DataFrame:
         F.col("fuel_group") != ALL_FUELS)
 
 
+def national_stock(cells: DataFrame, labels: DataFrame) -> DataFrame:
+    """National van stock over all usages per month and fuel group, the total member included."""
+    cur = cube.current_cells(cells, labels, cube.slice_where("BST10", "000", "4120", "1000"))
+    return cube.fuel_group_totals(cur, labels).select("period", "fuel_group", "value")
+
+
 def sales_by_usage(flows: DataFrame) -> DataFrame:
     return metrics.year_plus_latest(flows, "period", "fuel_group", "value", by=["usage"], marker=False,
                                     min_year=2020).select(
