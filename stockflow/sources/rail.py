@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.dates import month_number_from_name
 from stockflow.functions.numbers import parse_int_text
-from stockflow.operators.combine import broadcast_if_small
 from stockflow.rules import RAIL_STOCK_TYPES, RAIL_TRAIN_TYPES, recode
 from stockflow.sources.workbooks import RAIL, cell
 
@@ -29,7 +28,9 @@ def sheet_blocks(rows: DataFrame, sheets: list[str] | None = None) -> DataFrame:
     each block's row range is expanded from its marker and joined to the rows
     by (path, sheet, row_no); the title and header rows are found with per-block
     minimum aggregates.  Only the marker rows (one per table) are ordered, to
-    find where each block ends.
+    find where each block ends.  The per-sheet and per-block tables are joined
+    plainly: adaptive execution broadcasts them at run time when their measured
+    size is small and keeps a shuffle join otherwise.
     """
     rail = rows.filter(F.col("path").startswith(RAIL))
     if sheets is not None:
@@ -37,7 +38,6 @@ def sheet_blocks(rows: DataFrame, sheets: list[str] | None = None) -> DataFrame:
     sheet_key = ["path", "sheet"]
     bounds = rail.groupBy(*sheet_key).agg(
         F.min(F.when(cell(1) == FOOTER, F.col("row_no"))).alias("__cut"), F.max("row_no").alias("__last"))
-    bounds = broadcast_if_small(bounds)
     kept = rail.join(bounds, sheet_key).filter(F.col("__cut").isNull() | (F.col("row_no") < F.col("__cut")))
     blank = F.forall("cells", lambda c: c.isNull())
     kept = kept.filter(~blank & F.coalesce(cell(1) != REMARKS, F.lit(True))).drop("__cut")
@@ -54,17 +54,17 @@ def sheet_blocks(rows: DataFrame, sheets: list[str] | None = None) -> DataFrame:
     block_key = [*sheet_key, "__start"]
     titles = in_blocks.groupBy(*block_key).agg(
         F.min(F.when(F.col("row_no") > F.col("__start"), F.col("row_no"))).alias("__title_row"))
-    with_title = in_blocks.join(broadcast_if_small(titles), block_key)
+    with_title = in_blocks.join(titles, block_key)
     headers = with_title.groupBy(*block_key).agg(
         F.min(F.when(F.col("row_no") > F.col("__title_row"), F.col("row_no"))).alias("__header_row"))
-    framed = with_title.join(broadcast_if_small(headers), block_key)
+    framed = with_title.join(headers, block_key)
     title_cells = framed.filter(F.col("row_no") == F.col("__title_row")).select(
         *block_key, cell(1).alias("title"))
     header_cells = framed.filter(F.col("row_no") == F.col("__header_row")).select(
         *block_key, F.col("cells").alias("__header"))
     data = (framed.filter(F.col("row_no") > F.col("__header_row"))
-            .join(broadcast_if_small(title_cells), block_key)
-            .join(broadcast_if_small(header_cells), block_key))
+            .join(title_cells, block_key)
+            .join(header_cells, block_key))
     positions = F.sequence(F.lit(2), F.lit(LAST_DATA_COLUMN))
     exploded = data.select("path", "sheet", "table_no", "title", cell(1).alias("row_label"), "cells", "__header",
                            F.explode(positions).alias("__pos"))

@@ -112,7 +112,6 @@ def header_rows(rows: DataFrame, row_no: int | None = None, first_filled_cell: i
             "path", "sheet", F.col("row_no").alias("header_row"), F.col("cells").alias("header"))
     first = rows.filter(cell(first_filled_cell).isNotNull()).groupBy(
         F.col("path").alias("__fp"), F.col("sheet").alias("__fs")).agg(F.min("row_no").alias("header_row"))
-    first = broadcast_if_small(first)
     joined = rows.join(first, (rows["path"] == first["__fp"]) & (rows["sheet"] == first["__fs"])
                        & (rows["row_no"] == first["header_row"]))
     return joined.select("path", "sheet", "header_row", F.col("cells").alias("header"))
@@ -190,8 +189,8 @@ def bus_stock(rows: DataFrame) -> DataFrame:
     so a long sheet never sorts in one task.
     """
     buses = with_file_attributes(under(rows, BUSES), None, "Bestand ")
-    last = broadcast_if_small(buses.groupBy(F.col("path").alias("__lp"), F.col("sheet").alias("__ls")).agg(
-        F.max("row_no").alias("__last")))
+    last = buses.groupBy(F.col("path").alias("__lp"), F.col("sheet").alias("__ls")).agg(
+        F.max("row_no").alias("__last"))
     data = buses.filter((F.col("row_no") > 10) & cell(2).isNotNull())
     data = data.join(last, (data["path"] == last["__lp"]) & (data["sheet"] == last["__ls"])).filter(
         F.col("row_no") != F.col("__last"))
