@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.dates import is_month_code, month_code_to_date
@@ -143,20 +143,16 @@ def fuel_group_totals(current: DataFrame, labels: DataFrame, by: Sequence[str] =
 def month_gaps(current: DataFrame) -> DataFrame:
     """Months missing strictly inside each series' first and last period.
 
-    One window per series (the current table is already distributed by
-    series) pairs each month with the next one present; only pairs more than a
-    month apart are expanded to the months between them.
+    One aggregate per series gathers its months (at most one per calendar
+    month of its span, however many downloads restated it) with map-side
+    partial aggregation; the months of the span not gathered are the gaps.
     """
-    ordered = Window.partitionBy(*SERIES_KEY).orderBy("period")
-    whole = Window.partitionBy(*SERIES_KEY)
-    paired = current.select(
-        *SERIES_KEY, "period", F.lead("period").over(ordered).alias("__next"),
-        F.min("period").over(whole).alias("first_period"), F.max("period").over(whole).alias("last_period"))
-    gaps = paired.filter(F.col("__next") > F.add_months("period", 1))
-    return gaps.select(
-        *SERIES_KEY,
-        F.explode(F.sequence(F.add_months("period", 1), F.add_months("__next", -1), F.expr("interval 1 month")))
-        .alias("missing_period"),
+    per_series = current.groupBy(*SERIES_KEY).agg(
+        F.collect_set("period").alias("__months"), F.min("period").alias("first_period"),
+        F.max("period").alias("last_period"))
+    span = F.sequence("first_period", "last_period", F.expr("interval 1 month"))
+    return per_series.select(
+        *SERIES_KEY, F.explode(F.array_except(span, F.col("__months"))).alias("missing_period"),
         "first_period", "last_period")
 
 
