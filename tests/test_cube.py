@@ -106,3 +106,21 @@ def test_restatement_order_ignores_session_time_zone(spark):
     utc = sorted(tuple(r) for r in cube.current_cells(rows, labels(spark)).collect())
     assert local == utc
     assert [(r[7], r[8], r[9]) for r in utc] == [(dt.date(2024, 1, 1), 1, 1), (dt.date(2024, 2, 1), 3, 3)]
+
+
+def test_upsert_current_cube_is_idempotent(spark):
+    import tempfile
+
+    from stockflow.plans import cube_quality
+
+    root = tempfile.mkdtemp(prefix="stockflow-cube-")
+    first_half = cells(spark).limit(5)
+    cube_quality.upsert_current_cube(spark, first_half, labels(spark), f"{root}/current", f"{root}/quarantine")
+    cube_quality.upsert_current_cube(spark, cells(spark), labels(spark), f"{root}/current", f"{root}/quarantine")
+    cube_quality.upsert_current_cube(spark, cells(spark), labels(spark), f"{root}/current", f"{root}/quarantine")
+    got = cube_quality.read_current_cube(spark, f"{root}/current").select(*cube.CURRENT_COLUMNS)
+    want = cube.current_cells(cells(spark), labels(spark)).select(*cube.CURRENT_COLUMNS)
+    assert rows_of(got.collect()) == rows_of(want.collect())
+    quarantined = spark.read.parquet(f"{root}/quarantine")
+    newest = quarantined.agg({"version": "max"}).first()[0]
+    assert quarantined.filter(quarantined.version == newest).count() == 2
