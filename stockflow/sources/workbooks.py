@@ -37,8 +37,13 @@ def cell(i: int) -> Column:
 
 
 def under(rows: DataFrame, prefix: str) -> DataFrame:
-    """Rows of the workbooks under a path prefix, spread over the cores when the scan is narrow."""
-    return spread(rows.filter(F.col("path").startswith(prefix)), ["path", "sheet", "row_no"])
+    """Rows of the workbooks under a path prefix (a filter that reaches the Parquet scan)."""
+    return rows.filter(F.col("path").startswith(prefix))
+
+
+def spread_rows(rows: DataFrame) -> DataFrame:
+    """Sheet rows spread over the cores when the scan is narrower than the cluster."""
+    return spread(rows, ["path", "sheet", "row_no"])
 
 
 def file_attributes(rows: DataFrame, default_class: str | None = None) -> DataFrame:
@@ -54,12 +59,18 @@ def file_attributes(rows: DataFrame, default_class: str | None = None) -> DataFr
         .alias("weight_class"), d1.alias("date_from"), d2.alias("date_to"))
 
 
-def with_file_attributes(rows: DataFrame, default_class: str | None = None, name_prefix: str | None = None
-                         ) -> DataFrame:
+def selected_files(rows: DataFrame, default_class: str | None = None, name_prefix: str | None = None
+                   ) -> DataFrame:
     files = file_attributes(rows, default_class)
     if name_prefix is not None:
         files = files.filter(F.col("file_name").startswith(name_prefix))
-    return rows.join(broadcast_if_small(files), "path")
+    return broadcast_if_small(files)
+
+
+def with_file_attributes(rows: DataFrame, default_class: str | None = None, name_prefix: str | None = None
+                         ) -> DataFrame:
+    """Rows of the selected files (spread when narrow) with their file attributes."""
+    return spread_rows(rows).join(selected_files(rows, default_class, name_prefix), "path")
 
 
 def workbook_kind(path: Column) -> Column:
@@ -151,9 +162,12 @@ def truck_counts(rows: DataFrame, kind: str) -> DataFrame:
     ``kind`` is 'Bestand' (stock at a month end) or 'Nyregistreringer' (a month
     of new registrations).  Body types overlap, so 'TOTAL' is its own type.
     """
-    trucks = with_file_attributes(under(rows, TRUCKS), "alle", kind)
+    base = under(rows, TRUCKS)
+    files = selected_files(base, "alle", kind)
+    trucks = spread_rows(base).join(files, "path")
     data = trucks.filter((F.col("row_no") > 10) & cell(2).isNotNull() & (cell(2) != TOTAL_ROW))
-    headers = header_rows(trucks, row_no=10).withColumn("header", F.transform("header", header_name))
+    headers = header_rows(base.join(files.select("path"), "path", "left_semi"), row_no=10).withColumn(
+        "header", F.transform("header", header_name))
     long = _wide_to_long(with_header(data, headers), 3).filter(F.col("col_name").isNotNull())
     return long.select(
         "path", "area", "date_from", "date_to", "weight_class",
@@ -208,7 +222,8 @@ def bus_new(rows: DataFrame) -> DataFrame:
     files = broadcast_if_small(newest.select(F.col("path").alias("__fp"), F.col("area").alias("__area"),
                                              F.col("date_to").alias("__date_to")))
     picked = buses.join(files, buses["path"] == files["__fp"])
-    data = picked.filter((F.col("row_no") > 11) & cell(4).isNotNull() & (F.coalesce(cell(3), F.lit("")) != "Total"))
+    data = spread_rows(picked).filter(
+        (F.col("row_no") > 11) & cell(4).isNotNull() & (F.coalesce(cell(3), F.lit("")) != "Total"))
     long = _wide_to_long(with_header(data, header_rows(picked, row_no=11)), 1)
     long = long.withColumn("quarter", parse_quarter_header("col_name")).filter(
         F.col("quarter").isNotNull() & (F.col("quarter") <= last_complete_quarter(F.col("__date_to"))))
@@ -221,7 +236,7 @@ def bus_new(rows: DataFrame) -> DataFrame:
 def used_import_rows(rows: DataFrame) -> DataFrame:
     """Used-import rows after each file's detected header, one per file and row."""
     imports = under(rows, USED_IMPORTS)
-    data = with_file_attributes(with_header(imports, header_rows(imports, first_filled_cell=2)))
+    data = with_header(with_file_attributes(imports), header_rows(imports, first_filled_cell=2))
     share_text = F.regexp_replace(F.regexp_replace(cell(4), r"[%\s]", ""), ",", ".")
     return data.select(
         "path", "area", F.col("date_from").alias("date_start"), F.col("date_to").alias("date_end"),
