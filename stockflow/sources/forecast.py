@@ -38,5 +38,7 @@ def vehicles_by_fuel(family: DataFrame, vintage=None) -> DataFrame:
     rows = family.filter(F.col("dataset").isin("bestand", "salg"))
     if vintage is not None:
         rows = rows.filter(F.col("vintage") == vintage)
-    rows = rows.filter(~((F.col("underkat") == "Total") & (F.col("drivmiddel") == "Drivmidler i alt")))
+    both_totals = F.coalesce((F.col("underkat") == "Total") & (F.col("drivmiddel") == "Drivmidler i alt"),
+                             F.lit(False))
+    rows = rows.filter(~both_totals)
     return rows.groupBy("vintage", "dataset", "type", "drivmiddel", "aar").agg(F.sum("vaerdi").alias("vaerdi"))
