@@ -79,3 +79,58 @@ def test_charger_growth(spark, folder):
             r.change_12m, None if r.growth_12m is None else round(r.growth_12m, 9))
            for r in charging.charger_growth(spark, folder).collect()}
     assert got == want
+
+
+NUMBER_WORDS = ["nul", "en", "to", "tre", "fire", "fem", "seks", "syv", "otte", "ni", "ti", "elleve", "tolv"]
+
+
+def test_months_below_prior_year(spark, folder, stock):
+    nets = calendar_nets(stock[stock.fuel_group != "Øvrige drivmidler"])
+    top = max(p.year for _, p in nets)
+    want = {}
+    for (g, p), n in nets.items():
+        if p.year != top:
+            continue
+        before = nets.get((g, p - pd.DateOffset(years=1)))
+        want[g] = want.get(g, 0) + int(n is not None and before is not None and n < before)
+    got = {r.fuel_group: (r.months_below, r.months_below_word)
+           for r in cars.car_months_below_prior_year(spark, folder).collect()}
+    assert got == {g: (k, NUMBER_WORDS[k]) for g, k in want.items()}
+
+
+def test_curve_tracking_gap(spark, folder):
+    import math
+
+    rows = cars.ev_net_additions_ma3(spark, folder).toPandas()
+    kept = []
+    for r in rows.itertuples():
+        t = float(Decimal(r.period.year + (r.period.month - 1) / 12).quantize(Decimal("0.001"), ROUND_HALF_EVEN))
+        if r.net is None or pd.isna(r.net) or t < 2023 or not 2022 <= r.period.year <= 2026:
+            continue
+        kept.append((r.period, t, int(r.net), round(2467 * math.exp(0.1713 * (t - 2022)))))
+    got = cars.ev_curve_tracking(spark, folder).orderBy("period").collect()
+    assert [(r.period, r.t, r.actual, r.curve) for r in got] == kept
+    if kept:
+        gap = (sum(k[2] for k in kept) / sum(k[3] for k in kept) - 1) * 100
+        assert all(abs(r.gap_pct - gap) < 1e-9 for r in got)
+
+
+def test_truck_change_since_previous(spark, folder):
+    from stockflow.plans import trucks
+
+    spliced = trucks.truck_stock_spliced(spark, folder).toPandas()
+    tot = spliced[spliced.body_type == "TOTAL"]
+    snaps = sorted(tot.snapshot.unique())
+    got = {r.fuel_group: (r.latest_count, r.previous_count, r.change)
+           for r in trucks.truck_change_since_previous(spark, folder).collect()}
+    if len(snaps) < 2:
+        assert got == {}
+        return
+    latest, previous = snaps[-1], snaps[-2]
+    want = {}
+    for g in set(tot[tot.snapshot.isin([latest, previous])].fuel_group.where(lambda s: s.notna(), None)):
+        sel = tot.fuel_group.isna() if g is None else tot.fuel_group == g
+        a = int(tot[sel & (tot.snapshot == latest)]["count"].sum())
+        b = int(tot[sel & (tot.snapshot == previous)]["count"].sum())
+        want[g] = (a, b, a - b)
+    assert got == want
