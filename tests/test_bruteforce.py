@@ -134,3 +134,44 @@ def test_truck_change_since_previous(spark, folder):
         b = int(tot[sel & (tot.snapshot == previous)]["count"].sum())
         want[g] = (a, b, a - b)
     assert got == want
+
+
+ABBR = ["jan", "feb", "mar", "apr", "maj", "jun", "jul", "aug", "sep", "okt", "nov", "dec"]
+
+
+def test_rail_target_breaches(spark, folder):
+    from stockflow.plans import rail
+
+    series = rail.rail_punctuality_etl(spark, folder).toPandas()
+    series = series[series.maaned.isin(ABBR)].copy()
+    series["period"] = series.aar * 12 + series.maaned.map(ABBR.index)
+    want = {}
+    for op, rows in series.groupby("operator"):
+        periods = sorted(rows.period.unique(), reverse=True)
+        windows = {"last12": set(periods[:12]), "prior12": set(periods[12:24])}
+        for (tog, name) in {(t, w) for t in rows.tog_type.unique() for w in windows}:
+            sel = rows[(rows.tog_type == tog) & rows.period.isin(windows[name])]
+            act = sel[sel.series == "actual"].groupby("period").pct.max()
+            tgt = sel[sel.series == "target"].groupby("period").pct.max()
+            both = pd.concat([act.rename("a"), tgt.rename("t")], axis=1)
+            if both.a.notna().sum() == 0:
+                continue
+            want[(op, tog, name)] = (round(both.a.mean(), 9), None if both.t.notna().sum() == 0 else round(both.t.mean(), 9),
+                                     int(((both.a < both.t) & both.a.notna() & both.t.notna()).sum()),
+                                     int((both.a.notna() & both.t.isna()).sum()))
+    got = {(r.operator, r.tog_type, r.window): (round(r.mean_actual, 9),
+                                                None if r.mean_target is None else round(r.mean_target, 9),
+                                                r.breaches, r.unknown)
+           for r in rail.rail_target_breaches(spark, folder).collect()}
+    assert got == want
+
+
+def test_charger_avg_monthly_gain(spark, folder):
+    monthly = charging.charger_outlets_monthly(spark, folder).toPandas()
+    totals = monthly.groupby("period").outlets.sum()
+    top = max(p.year for p in totals.index)
+    year = totals[[p.year == top for p in totals.index]]
+    got = charging.charger_avg_monthly_gain(spark, folder).collect()
+    assert [(r.year, r.months, r.max_outlets, r.min_outlets) for r in got] == [
+        (top, len(year), int(year.max()), int(year.min()))]
+    assert abs(got[0].avg_gain - (year.max() - year.min()) / len(year)) < 1e-9
