@@ -175,3 +175,73 @@ def test_charger_avg_monthly_gain(spark, folder):
     assert [(r.year, r.months, r.max_outlets, r.min_outlets) for r in got] == [
         (top, len(year), int(year.max()), int(year.min()))]
     assert abs(got[0].avg_gain - (year.max() - year.min()) / len(year)) < 1e-9
+
+
+def share_half_even(part: int, whole: int):
+    if whole == 0:
+        return None
+    return float((Decimal(1000 * part) / Decimal(whole)).quantize(Decimal(1), ROUND_HALF_EVEN) / 10)
+
+
+def test_car_new_plus_used(spark, folder):
+    from stockflow.plans import used_imports
+
+    new = cars.car_sales_year_plus_latest(spark, folder).toPandas()
+    used = used_imports.used_import_sales(spark, folder).toPandas()
+    top = max(new.year.max(), used.year.max())
+    rows = {}
+    for frame in (new, used):
+        for r in frame.itertuples():
+            if r.kind == "year" and r.year <= top - 6:
+                continue
+            key = (r.kind, r.label, r.fuel_group)
+            year, total = rows.get(key, (r.year, 0))
+            rows[key] = (year, total + int(r.registrations))
+    wholes = {}
+    for (kind, label, _), (_, v) in rows.items():
+        wholes[(kind, label)] = wholes.get((kind, label), 0) + v
+    want = {k: (y, v, share_half_even(v, wholes[(k[0], k[1])])) for k, (y, v) in rows.items()}
+    got = {(r.kind, r.label, r.fuel_group): (r.year, r.registrations, r.share)
+           for r in used_imports.car_new_plus_used(spark, folder).collect()}
+    assert got == want
+
+
+def test_rail_compare_recent(spark, folder):
+    from stockflow.plans import rail
+
+    rel = rail.rail_reliability_etl(spark, folder).toPandas()
+    act = rel[rel.series == "actual"]
+    want = {}
+    for op, rows in act.groupby("operator"):
+        monthly = rows[rows.maaned.isin(ABBR)]
+        n = max(monthly.aar * 12 + monthly.maaned.map(ABBR.index)) if len(monthly) else None
+        for stock_type, sel in rows.groupby("stock_type"):
+            def km(aar, maaned):
+                hit = sel[(sel.aar == aar) & (sel.maaned == maaned)].km.dropna()
+                return None if hit.empty else int(hit.max())
+            y, m = divmod(n, 12)
+            py, pm = divmod(n - 1, 12)
+            want[(op, stock_type)] = (pd.Timestamp(y, m + 1, 1).date(), km(y, ABBR[m]), km(py, ABBR[pm]),
+                                      km(y - 1, "aar_til_dato"))
+    got = {(r.operator, r.stock_type): (r.latest_period, r.latest_km, r.previous_km, r.last_year_ytd_km)
+           for r in rail.rail_compare_recent(spark, folder).collect()}
+    assert got == want
+
+
+def test_van_el_share_peak(spark, folder):
+    from stockflow.plans import vans
+    from stockflow.sources.tables import Landing
+
+    land = Landing(spark, folder)
+    flows = vans.van_flows(land.cube_cells, land.cube_labels).toPandas()
+    want = set()
+    for usage, rows in flows.groupby("usage"):
+        shares = {}
+        for period, sel in rows.groupby("period"):
+            whole = int(sel.value.sum())
+            if whole != 0:
+                shares[period] = share_half_even(int(sel[sel.fuel_group == "El"].value.sum()), whole)
+        best = max(shares.values())
+        want |= {(usage, p, s) for p, s in shares.items() if s == best}
+    got = {(r.usage, r.period, r.el_share) for r in vans.van_el_share_peak(spark, folder).collect()}
+    assert got == want
