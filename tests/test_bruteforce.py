@@ -245,3 +245,43 @@ def test_van_el_share_peak(spark, folder):
         want |= {(usage, p, s) for p, s in shares.items() if s == best}
     got = {(r.usage, r.period, r.el_share) for r in vans.van_el_share_peak(spark, folder).collect()}
     assert got == want
+
+
+BUS_OTHER = {"Benzin", "Gas", "PHEV", "Brint", "Ukendt"}
+
+
+def test_bus_sales_year_plus_latest(spark, folder):
+    from stockflow.plans import buses
+
+    new = buses.bus_new_ingest(spark, folder).toPandas()
+    new = new[new.usage != "Særlig anvendelse"]
+
+    def group(raw):
+        return "Øvrige drivmidler" if raw in BUS_OTHER else (raw if raw in ("Diesel", "El") else None)
+
+    new = new.assign(g=new.fuel_raw.map(group))
+    per = {}
+    for r in new.itertuples():
+        per[(r.quarter, r.g)] = per.get((r.quarter, r.g), 0) + int(r.count)
+    q = max(k[0] for k in per)
+    rows = {}
+    for (quarter, g), v in per.items():
+        key = ("year", quarter.year, g)
+        rows[key] = rows.get(key, 0) + v
+        if quarter == q:
+            rows[("latest", q.year, g)] = rows.get(("latest", q.year, g), 0) + v
+    rows = {k: v for k, v in rows.items() if v != 0}
+    wholes = {}
+    for (kind, year, _), v in rows.items():
+        wholes[(kind, year)] = wholes.get((kind, year), 0) + v
+    star = "" if (q.month - 1) // 3 == 3 else "*"
+
+    def label(kind, year):
+        if kind == "latest":
+            return f"{(q.month - 1) // 3 + 1}. kvt {q.year}"
+        return f"{year}{star if year == q.year else ''}"
+
+    want = {(k, y, g): (label(k, y), v, share_half_even(v, wholes[(k, y)])) for (k, y, g), v in rows.items()}
+    got = {(r.kind, r.year, r.fuel_group): (r.label, r.registrations, r.share)
+           for r in buses.bus_sales_year_plus_latest(spark, folder).collect()}
+    assert got == want
