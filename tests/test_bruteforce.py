@@ -285,3 +285,41 @@ def test_bus_sales_year_plus_latest(spark, folder):
     got = {(r.kind, r.year, r.fuel_group): (r.label, r.registrations, r.share)
            for r in buses.bus_sales_year_plus_latest(spark, folder).collect()}
     assert got == want
+
+
+def test_stock_growth_between(spark, folder, stock):
+    rows = stock[stock.fuel_group != "Drivmidler i alt"]
+    base = max(p for p in rows.period if p.year == 2019)
+    end = rows.period.max()
+    at = {(r.fuel_group, r.period): int(r.value) for r in rows.itertuples()}
+    want = {}
+    for g in rows.fuel_group.unique():
+        if (g, base) in at and (g, end) in at:
+            want[g] = (at[(g, base)], at[(g, end)])
+    want["I alt"] = (sum(v for (g, p), v in at.items() if p == base), sum(v for (g, p), v in at.items() if p == end))
+
+    def pct(b, e):
+        if b == 0:
+            return None
+        return float((Decimal(10000 * (e - b)) / Decimal(b)).quantize(Decimal(1), ROUND_HALF_EVEN) / 100)
+
+    want = {g: (b, e, e - b, pct(b, e)) for g, (b, e) in want.items()}
+    got = {r.fuel_group: (r.base_value, r.end_value, r.change, r.change_pct)
+           for r in cars.stock_growth_between(spark, folder).collect()}
+    assert got == want
+
+
+def test_area_fuel_mix_latest(spark, folder):
+    from stockflow.plans import areas
+    from stockflow.sources.tables import Landing
+
+    land = Landing(spark, folder)
+    stock = areas.area_stock(land.cube_cells, land.cube_labels).toPandas()
+    stock = stock[stock.fuel_group != "Drivmidler i alt"]
+    newest = stock.period.max()
+    at = stock[stock.period == newest]
+    wholes = at.groupby("area").value.sum()
+    want = {(r.area, r.fuel_group): (int(r.value), share_half_even(int(r.value), int(wholes[r.area])))
+            for r in at.itertuples()}
+    got = {(r.area, r.fuel_group): (r.stock, r.share) for r in areas.area_fuel_mix_latest(spark, folder).collect()}
+    assert got == want
