@@ -323,3 +323,42 @@ def test_area_fuel_mix_latest(spark, folder):
             for r in at.itertuples()}
     got = {(r.area, r.fuel_group): (r.stock, r.share) for r in areas.area_fuel_mix_latest(spark, folder).collect()}
     assert got == want
+
+
+def test_truck_ytd_change(spark, folder):
+    from stockflow.plans import trucks
+
+    spliced = trucks.truck_stock_spliced(spark, folder).toPandas()
+    tot = spliced[(spliced.body_type == "TOTAL") & spliced.fuel_group.notna()]
+    if tot.empty:
+        assert trucks.truck_ytd_change(spark, folder).count() == 0
+        return
+    m = max(tot.snapshot).month
+    level = {}
+    for r in tot.sort_values("snapshot").itertuples():
+        level[(r.fuel_group, r.snapshot.year, r.snapshot.month)] = int(r.count)
+    want = {}
+    for (g, y, month), v in level.items():
+        if month == m and (g, y - 1, 12) in level:
+            want[(g, y)] = (v, v - level[(g, y - 1, 12)])
+    got = {(r.fuel_group, r.year): (r.level, r.change) for r in trucks.truck_ytd_change(spark, folder).collect()}
+    assert got == want
+
+
+def test_charger_share_year_ago(spark, folder):
+    monthly = charging.charger_outlets_monthly(spark, folder).toPandas()
+    monthly["period"] = pd.to_datetime(monthly.period)
+    totals = monthly.groupby("period").outlets.sum()
+    share = {(r.charging_class, r.period): (None if totals[r.period] == 0 else r.outlets * 100.0 / totals[r.period])
+             for r in monthly.itertuples()}
+    want = {}
+    for (c, p), s in share.items():
+        before = share.get((c, p - pd.DateOffset(months=12)), "absent")
+        want[(p.date(), c)] = (s, None if before == "absent" else before)
+
+    def r9(v):
+        return None if v is None else round(v, 9)
+
+    got = {(r.period, r.charging_class): (r9(r.share), r9(r.share_12m_ago))
+           for r in charging.charger_share_year_ago(spark, folder).collect()}
+    assert got == {k: (r9(a), r9(b)) for k, (a, b) in want.items()}
