@@ -362,3 +362,16 @@ def test_charger_share_year_ago(spark, folder):
     got = {(r.period, r.charging_class): (r9(r.share), r9(r.share_12m_ago))
            for r in charging.charger_share_year_ago(spark, folder).collect()}
     assert got == {k: (r9(a), r9(b)) for k, (a, b) in want.items()}
+
+
+def test_area_ev_share_top(spark, folder):
+    from fractions import Fraction
+
+    from stockflow.plans import areas
+
+    shares = areas.area_ev_share(spark, folder).toPandas()
+    local = shares[(shares.area != "000") & ~shares.area.isin(["091", "092", "093", "094", "095"]) & (shares.total > 0)]
+    ranked = sorted(local.itertuples(), key=lambda r: (-Fraction(int(r.electric), int(r.total)), r.area))[:10]
+    want = [(i + 1, r.area, int(r.electric), int(r.total)) for i, r in enumerate(ranked)]
+    got = [(r.rank, r.area, r.electric, r.total) for r in areas.area_ev_share_top(spark, folder).orderBy("rank").collect()]
+    assert got == want
