@@ -375,3 +375,20 @@ def test_area_ev_share_top(spark, folder):
     want = [(i + 1, r.area, int(r.electric), int(r.total)) for i, r in enumerate(ranked)]
     got = [(r.rank, r.area, r.electric, r.total) for r in areas.area_ev_share_top(spark, folder).orderBy("rank").collect()]
     assert got == want
+
+
+def test_ev_growth_curve_fit(spark, folder):
+    import numpy as np
+
+    rows = cars.ev_net_additions_ma3(spark, folder).toPandas()
+    rows = rows[(pd.to_datetime(rows.period) >= "2022-01-01") & (rows.net > 0)]
+    got = cars.ev_growth_curve_fit(spark, folder).collect()[0]
+    assert got.months == len(rows)
+    if len(rows) < 2:
+        assert got.a is None and got.b is None and got.r2 is None
+        return
+    x = np.array([p.year + (p.month - 1) / 12 - 2022 for p in rows.period])
+    y = np.log(rows.net.astype(float).to_numpy())
+    b, ln_a = np.polyfit(x, y, 1)
+    r2 = np.corrcoef(x, y)[0, 1] ** 2
+    assert abs(got.b - b) < 1e-9 and abs(got.a - np.exp(ln_a)) < 1e-6 * np.exp(ln_a) and abs(got.r2 - r2) < 1e-9
