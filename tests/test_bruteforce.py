@@ -392,3 +392,16 @@ def test_ev_growth_curve_fit(spark, folder):
     b, ln_a = np.polyfit(x, y, 1)
     r2 = np.corrcoef(x, y)[0, 1] ** 2
     assert abs(got.b - b) < 1e-9 and abs(got.a - np.exp(ln_a)) < 1e-6 * np.exp(ln_a) and abs(got.r2 - r2) < 1e-9
+
+
+def test_charger_class_pivot(spark, folder):
+    monthly = charging.charger_outlets_monthly(spark, folder).toPandas()
+    classes = ["Normallader", "Hurtiglader", "Lynlader", "Uoplyst"]
+    want = {}
+    for period, sel in monthly.groupby("period"):
+        vals = {c: (int(sel[sel.charging_class == c].outlets.sum()) if (sel.charging_class == c).any() else None)
+                for c in classes}
+        want[period] = (*[vals[c] for c in classes], sum(v for v in vals.values() if v is not None))
+    got = {r.period: (r.normallader, r.hurtiglader, r.lynlader, r.uoplyst, r.total)
+           for r in charging.charger_class_pivot(spark, folder).collect()}
+    assert got == want
