@@ -405,3 +405,17 @@ def test_charger_class_pivot(spark, folder):
     got = {r.period: (r.normallader, r.hurtiglader, r.lynlader, r.uoplyst, r.total)
            for r in charging.charger_class_pivot(spark, folder).collect()}
     assert got == want
+
+
+def test_record_month_per_fuel(spark, folder):
+    m = cars.car_fuel_monthly(spark, folder).toPandas()
+    new = m[m.measure == "new"]
+    want = {}
+    for g, sel in new.groupby("fuel_group"):
+        hi = sel.sort_values(["value", "period"], ascending=[False, True]).iloc[0]
+        lo = sel.sort_values(["value", "period"], ascending=[True, True]).iloc[0]
+        want[(g, "max")] = (hi.period, int(hi.value))
+        want[(g, "min")] = (lo.period, int(lo.value))
+    got = {(r.fuel_group, r.extreme): (r.period, r.registrations)
+           for r in cars.record_month_per_fuel(spark, folder).collect()}
+    assert got == want
