@@ -90,7 +90,8 @@ def blocks_of(spark: SparkSession, path: str, n_shards: int) -> list[Block]:
 def reshard(spark: SparkSession, path: str, n_shards: int, root: str) -> DataFrame:
     """Places every row of the Parquet dataset at ``path`` into one of ``n_shards`` shards of equal row count.
 
-    Shards that send or receive rows are rewritten under ``root``, one folder
+    The transfers, a few per file, are already on the driver and so are sent to
+    all executors.  Shards that send or receive rows are rewritten under ``root``, one folder
     each; the others keep their old files.  Returns ``doc`` (a row's columns
     as a struct, so their names cannot clash), ``shard`` and ``slot``, the
     row's place in the shard, without gaps from 0.  Rows are placed by position
@@ -111,15 +112,17 @@ def reshard(spark: SparkSession, path: str, n_shards: int, root: str) -> DataFra
     rows = docs.select(F.struct("*").alias("doc"), F.col("_metadata.file_path").alias("file"),
                        F.col("_metadata.row_index").alias("at"))
     piece = F.filter("pieces", lambda p: (p["first"] <= F.col("at")) & (F.col("at") < p["last"]))[0]
-    placed = rows.join(ranges, "file").withColumn("to", piece).select(
+    placed = rows.join(F.broadcast(ranges), "file").withColumn("to", piece).select(
         "doc", F.col("to.shard").alias("shard"), (F.col("to.slot") + F.col("at") - F.col("to.first")).alias("slot"),
         F.col("to.affected").alias("affected"))
     (placed.filter("affected").drop("affected")
      .repartition("shard", F.floor(F.col("slot") / ROWS_PER_FILE))
      .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(root))
-    kept = placed.filter(~F.col("affected")).drop("affected")
     written = spark.read.schema(f"doc {docs.schema.simpleString()}, slot bigint, shard int").parquet(root)
-    return written.select("doc", "shard", "slot").unionByName(kept)
+    written = written.select("doc", "shard", "slot")
+    if {t.shard for t in transfers} <= affected:
+        return written
+    return written.unionByName(placed.filter(~F.col("affected")).drop("affected"))
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
