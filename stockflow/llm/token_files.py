@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stockflow.llm.encoding import WordEncoder
+from stockflow.llm.encoding import Memo, WordVocabulary, byte_characters, encode_texts, read_model
 from stockflow.llm.words import slices
 from stockflow.workspace import new_run_dir, ship_package
 
@@ -31,27 +31,16 @@ READ_BYTES = 4 << 20
 
 
 @lru_cache(maxsize=2)
-def library_encoder(model: str, separator: str) -> WordEncoder:
-    """Encodes words with the tokenizers library, many in one call, parted by a special token."""
-    tokenizer = Tokenizer.from_str(model)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    specials = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    mark = tokenizer.token_to_id(separator)
-
-    def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        plain = [w if not any(s in w for s in specials) else "" for w in words]
-        ids = np.array(tokenizer.encode(separator.join(plain) + separator, add_special_tokens=False).ids, np.uint32)
-        ends = np.flatnonzero(ids == mark)
-        parts, sizes = np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
-        if odd := [i for i, (w, p) in enumerate(zip(words, plain, strict=True)) if w != p]:
-            each = np.split(parts, np.cumsum(sizes)[:-1])
-            for i in odd:
-                each[i] = np.array(tokenizer.encode(words[i], add_special_tokens=False).ids, np.uint32)
-            parts, sizes = np.concatenate(each), np.array([len(x) for x in each])
-        return sizes, parts
-
-    return WordEncoder(encode_words)
+def library_encoder(model: str) -> Memo:
+    """Encodes words with the byte-pair model of the tokenizers library."""
+    merge = Tokenizer.from_str(model).model.tokenize
+    letters = byte_characters()
+
+    def piece_ids(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [[t.id for t in merge(p if p.isascii() and p.isprintable() else "".join(letters[b] for b in p.encode()))] for p in pieces]
+        return np.array([len(x) for x in found], np.int64), np.array([i for x in found for i in x], np.uint32)
+
+    return WordVocabulary(model).encoder(piece_ids)
 
 
 class FlatFile:
@@ -67,14 +56,14 @@ class FlatFile:
         return np.frombuffer(self.file.read_buffer((part.stop - part.start) * self.dtype.itemsize), self.dtype)
 
 
-def write_tokens(docs: DataFrame, root: str, model: str, end_id: int, separator: str = "<|endoftext|>") -> DataFrame:
+def write_tokens(docs: DataFrame, root: str, model: str, end_id: int) -> DataFrame:
     """Encodes every text, appends ``end_id``, writes the flat files under ``root`` and returns the manifest.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Null and
     empty texts hold the end id alone.  Repeated ids keep all their rows, null
     ids come first.  A part is written under a temporary name and renamed when
     complete, so a task that runs again replaces its own part.  ``model`` is a
-    tokenizer's JSON text; ``separator`` one of its special tokens.
+    tokenizer's JSON text.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -89,9 +78,9 @@ def write_tokens(docs: DataFrame, root: str, model: str, end_id: int, separator:
         names = [f"{path}/{kind}-{part:06d}" for kind in ("ids", "offsets", "docs")]
         ids_file, offsets_file, docs_file = files = [store.open_output_stream(f"{n}.{attempt}") for n in names]
         offsets_file.write(np.zeros(1, "<u8").tobytes())
-        encoder, n_docs, n_null, n_tokens = library_encoder(shared.value, separator), 0, 0, 0
+        encoder, n_docs, n_null, n_tokens = library_encoder(shared.value), 0, 0, 0
         for batch in (s for b in batches for s in slices(b)):
-            ids, sizes = encoder.encode(batch.column("text").to_pylist())
+            sizes, ids = encode_texts(encoder, batch.column("text").to_pylist())
             ids = np.insert(ids, np.cumsum(sizes), end_id)
             offsets = n_tokens + np.cumsum(sizes + 1)
             ids_file.write(ids.astype(dtype).tobytes())
@@ -152,11 +141,3 @@ def document_tokens(spark: SparkSession, sf_dir: str, tokenizer: str | None = No
     write_tokens(spark.read.parquet(f"{sf_dir}/documents.parquet"), root, model, end_id)
     return read_tokens(spark, root, id_type(model, end_id)).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
-
-
-def read_model(path: str | None = None) -> str:
-    """A tokenizer file's text; the word vocabulary in the folder ``TOKENIZER_DIR`` unless a path is given."""
-    import os
-
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        return file.read()
