@@ -42,12 +42,13 @@ def mix(h: np.ndarray) -> np.ndarray:
 @dataclass
 class Words:
     """The words of some texts: word i has hash[i] and lies at bytes start[i] to end[i] of data;
-    the words of text d are first[d] to first[d + 1]."""
+    text d begins at byte text_start[d] and has the words first[d] to first[d + 1]."""
 
     hash: np.ndarray
     start: np.ndarray
     end: np.ndarray
     first: np.ndarray
+    text_start: np.ndarray
     data: bytes
 
     def of(self, d: int) -> slice:
@@ -76,7 +77,7 @@ def split_words(column: pa.Array) -> Words:
     summed = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)) * powers(BASE, len(data)), out=summed[1:])
     hashes = mix((summed[end] - summed[start]) * powers(INVERSE, len(data) + 1)[start])
-    return Words(hashes, start, end, np.searchsorted(start, bounds), data)
+    return Words(hashes, start, end, np.searchsorted(start, bounds), bounds, data)
 
 
 def grams(hashes: np.ndarray, size: int) -> np.ndarray:
