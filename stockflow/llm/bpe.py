@@ -12,11 +12,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm.encoding import Memo, Runs, WordVocabulary, byte_characters, encode_texts, ragged, read_model
 from stockflow.llm.lexicon import Lexicon, write_lexicon
+from stockflow.llm.tables import stored
 from stockflow.llm.words import slices
 from stockflow.workspace import ship_package
 
@@ -142,9 +143,13 @@ def lexicon_encoder(model: str, lexicon_file: str) -> Memo:
 
 
 def compile_lexicon(docs: DataFrame, model: str, size: int = LEXICON_WORDS) -> str:
-    """Compiles the most frequent words of all texts and hands the file to every executor; returns its name."""
-    words = docs.select(F.explode(F.split("text", r"\s+")).alias("word")).filter("word != ''")
-    frequent = [r["word"] for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size).collect()]
+    """Compiles the most frequent words of all texts, ``size`` at most, and hands the file to every executor; returns its name."""
+    words = docs.select(F.explode(F.split(F.translate("text", "\n\t\r", "   "), " ")).alias("word")).filter("word != ''")
+    counts = stored(words.groupBy("word").agg(F.count("*").alias("n")).filter("n > 1"), "words")
+    by_count = Window.orderBy(F.desc("n"))
+    least = (counts.groupBy("n").agg(F.count("*").alias("words")).withColumn("words", F.sum("words").over(by_count))
+             .filter(F.col("words") <= size).agg(F.min("n")).first()[0])
+    frequent = [r["word"] for r in counts.filter(F.col("n") >= F.lit(least)).select("word").collect()]
     vocabulary = WordVocabulary(model)
     pieces = sorted({p.encode() for p in vocabulary.split(frequent)[1]})
     path = Path(tempfile.mkdtemp(prefix="lexicon-")) / f"lexicon-{uuid.uuid4().hex}"
@@ -153,48 +158,59 @@ def compile_lexicon(docs: DataFrame, model: str, size: int = LEXICON_WORDS) -> s
     return path.name
 
 
-def encode(docs: DataFrame, model: str) -> DataFrame:
-    """Adds ``ids`` to every row: its text's token ids as little-endian unsigned 32-bit integers.
+Batches = Iterator[pa.RecordBatch]
 
-    Needs ``text``; returns ``doc_id`` and ``ids``.  Null and empty texts have no
-    ids; repeated rows are encoded each.  ``model`` is a tokenizer's JSON text.
+
+def encode_batches(batches: Batches, model: str, lexicon: str) -> Batches:
+    encoder = lexicon_encoder(model, SparkFiles.get(lexicon))
+    for batch in (s for b in batches for s in slices(b)):
+        sizes, ids = encode_texts(encoder, batch.column("text").to_pylist())
+        bounds = np.concatenate([[0], np.cumsum(sizes * 4)]).astype(np.int32)
+        packed = pa.Array.from_buffers(pa.binary(), batch.num_rows,
+                                       [None, pa.py_buffer(bounds), pa.py_buffer(ids.astype("<u4"))])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), packed], ["doc_id", "ids"])
+
+
+def decode_batches(batches: Batches, model: str) -> Batches:
+    tokens = token_texts(model)
+    for batch in (s for b in batches for s in slices(b, "ids")):
+        texts = [b" ".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+                 for ids in batch.column("ids").to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.binary()).cast(pa.string())],
+            ["doc_id", "ids", "decoded"])
+
+
+def encode(docs: DataFrame, model: str, decoded: bool = False) -> DataFrame:
+    """``doc_id`` and ``ids``, the token ids of every row's text as little-endian unsigned 32-bit integers.
+
+    Needs ``doc_id`` and ``text``; other columns are ignored.  Null and empty
+    texts have no ids; repeated rows are encoded each.  ``model`` is a
+    tokenizer's JSON text.  ``decoded`` adds what ``decode`` makes of the ids,
+    in the same pass.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    name, shared = compile_lexicon(docs, model), spark.sparkContext.broadcast(model)
+    lexicon, shared = compile_lexicon(docs, model), spark.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = lexicon_encoder(shared.value, SparkFiles.get(name))
-        for batch in (s for b in batches for s in slices(b)):
-            sizes, ids = encode_texts(encoder, batch.column("text").to_pylist())
-            bounds = np.concatenate([[0], np.cumsum(sizes * 4)]).astype(np.int32)
-            packed = pa.Array.from_buffers(pa.binary(), batch.num_rows,
-                                           [None, pa.py_buffer(bounds), pa.py_buffer(ids.astype("<u4"))])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), packed], ["doc_id", "ids"])
+    def run(batches: Batches) -> Batches:
+        encoded = encode_batches(batches, shared.value, lexicon)
+        return decode_batches(encoded, shared.value) if decoded else encoded
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id bigint, ids binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "doc_id bigint, ids binary" + ", decoded string" * decoded)
 
 
 def decode(encoded: DataFrame, model: str) -> DataFrame:
     """Adds ``decoded`` to rows with ``doc_id`` and ``ids``: the tokens' texts, parted by spaces.
 
     The vocabulary has no decoder of its own, so word-end marks and byte
-    characters stay as they are.
+    characters stay as they are.  Null ids give an empty text.
     """
-    spark = encoded.sparkSession
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = token_texts(shared.value)
-        for batch in (s for b in batches for s in slices(b, "ids")):
-            texts = [b" ".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-                     for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.binary()).cast(pa.string())],
-                ["doc_id", "ids", "decoded"])
-
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids binary, decoded string")
+    ship_package(encoded.sparkSession)
+    shared = encoded.sparkSession.sparkContext.broadcast(model)
+    return encoded.select("doc_id", "ids").mapInArrow(
+        lambda batches: decode_batches(batches, shared.value), "doc_id bigint, ids binary, decoded string")
 
 
 @lru_cache(maxsize=2)
@@ -206,8 +222,6 @@ def token_texts(model: str) -> list[bytes]:
 
 def document_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token counts and checksums of every document's ids and decoded text."""
-    model = read_model()
-    encoded = encode(spark.read.parquet(f"{sf_dir}/documents.parquet"), model)
-    return decode(encoded, model).select(
+    return encode(spark.read.parquet(f"{sf_dir}/documents.parquet"), read_model(), decoded=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

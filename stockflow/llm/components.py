@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.workspace import new_run_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Writes a table to the job's shared folder and reads it back: lineage ends there, and lost executors cost nothing."""
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from stockflow.llm.tables import stored
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm.components import components, stored
+from stockflow.llm.components import components
+from stockflow.llm.tables import stored
 from stockflow.llm.words import grams, mix, slices, split_words
 from stockflow.workspace import ship_package
 
@@ -72,6 +73,15 @@ def shared_shingles(pairs: DataFrame, full: DataFrame) -> DataFrame:
         F.size("set_a").alias("n_a"), F.size("set_b").alias("n_b"))
 
 
+def against_pivot(pairs: DataFrame, full: DataFrame) -> DataFrame:
+    """Compares members ``b`` with their pivot ``a``; ``missed`` are the pivot's shingles that the member lacks."""
+    one, two = (full.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in ("a", "b"))
+    return (pairs.join(one, "a").join(two, "b")
+            .select(*pairs.columns, F.array_except("set_a", "set_b").alias("missed"),
+                    F.size("set_a").alias("n_a"), F.size("set_b").alias("n_b"))
+            .withColumn("shared", F.col("n_a") - F.size("missed")))
+
+
 def similar(least: int) -> Column:
     return 100 * F.col("shared") >= least * (F.col("n_a") + F.col("n_b") - F.col("shared"))
 
@@ -90,7 +100,7 @@ def similar_pairs(docs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
     All members of an inverted list are compared with one of them, the pivot.
     Two members that this leaves apart are compared only if they can be
     similar: shingles that no other set has, and shingles of the pivot that
-    just one of the two has, are differences between them.  So a large group
+    just one of the two lacks, are differences between them.  So a large group
     of copies is linked through its pivot and not pair by pair.
     """
     lists = stored(postings(sets), "postings")
@@ -104,17 +114,18 @@ def similar_pairs(docs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
     lists = stored(lists.join(member, "id"), "lists")
     pivot = lists.groupBy("value").agg(F.min(F.struct((F.col("own") - spread * F.col("n")).alias("excess"), "id")).alias("p"))
     near = lists.join(pivot, "value").select(F.col("p.id").alias("a"), F.col("id").alias("b"), "own").distinct()
-    near = stored(shared_shingles(near, full), "near")
+    near = stored(against_pivot(near, full), "near")
     links = near.filter(similar(least)).select("a", "b")
     group = components(links)
-    apart = (near.join(group.toDF("b", "component"), "b", "left")
-             .select("a", "b", "own", F.col("n_b").alias("n"), (F.col("n_a") - F.col("shared")).alias("missing"),
-                     F.coalesce("component", "b").alias("component")))
+    apart = near.join(group.toDF("b", "component"), "b", "left").select(
+        "a", F.col("b").alias("id"), F.col("n_b").alias("n"), F.coalesce("component", "b").alias("component"), "own", "missed")
     other = apart.toDF("a", *(f"other_{c}" for c in apart.columns[1:]))
-    possible = (F.col("own") + F.col("other_own") + F.abs(F.col("missing") - F.col("other_missing"))
-                <= spread * (F.col("n") + F.col("other_n")) + 1e-6)
-    rest = (apart.join(other, "a").filter("b < other_b AND component != other_component").filter(possible)
-            .select(F.col("b").alias("a"), F.col("other_b").alias("b")).distinct())
+    room = spread * (F.col("n") + F.col("other_n")) + 1e-6 - F.col("own") - F.col("other_own")
+    n, m = F.size("missed"), F.size("other_missed")
+    rest = (apart.join(other, (apart["a"] == other["a"]) & F.expr("id < other_id AND component != other_component")
+                       & (F.abs(n - m) <= room)
+                       & (n + m - 2 * F.size(F.array_intersect("missed", "other_missed")) <= room))
+            .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct())
     rest = shared_shingles(likely(stored(rest, "apart"), sets, least), full)
     return links.union(rest.filter(similar(least)).select("a", "b"))
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm.components import stored
+from stockflow.llm.tables import keyed, stored
 from stockflow.llm.words import grams, slices, split_words
 from stockflow.workspace import ship_package
 
@@ -133,8 +133,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    texts = docs.filter("text IS NOT NULL").select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id"), F.xxhash64("text").alias("print"), "text")
+    texts = keyed(docs)
     kept = stored(texts.mapInArrow(suffixes, "id bigint, print bigint, n_words int, at int, core bigint"), "suffixes")
     first = (kept.groupBy("core").agg(F.count("*").alias("n"), F.min(F.struct("n_words", "id", "print", "at")).alias("s"))
              .filter("n > 1").select("core", "s"))
