@@ -158,6 +158,16 @@ def near_duplicates(docs: DataFrame, least: int = 80) -> DataFrame:
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull())))
 
 
+def one_of_each_group(docs: DataFrame, least: int = 80) -> DataFrame:
+    """The documents without near duplicates of one with a smaller id; all columns and their names stay.
+
+    Of rows that repeat an id, one stays.  Rows with a null id all stay.
+    """
+    dropped = near_duplicates(docs, least).filter(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")).distinct()
+    left = docs.join(dropped, F.col("doc_id").cast("long") == F.col("dropped_id"), "left_anti")
+    return left.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(left.filter("doc_id IS NULL"))
+
+
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of every document, at a similarity of 85 percent."""
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"), least=85)
