@@ -123,7 +123,7 @@ def merged(merger: Merger, pieces: list[bytes]) -> Runs:
     return np.array([len(x) for x in found], np.int64), np.concatenate([np.zeros(0, np.int64), *found])
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def lexicon_encoder(model: str, lexicon_file: str) -> Memo:
     vocabulary = WordVocabulary(model)
     merger, lexicon = Merger(vocabulary), Lexicon(lexicon_file)

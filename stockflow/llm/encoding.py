@@ -48,7 +48,7 @@ def run_sums(sizes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 class Memo:
     """Ids of words, computed once per word: a function from words to (ids per word, all ids in a row).
 
-    Beyond ``limit`` words it forgets those that were asked for only once.
+    Beyond ``limit`` words it forgets all but the half that was asked for most.
     """
 
     def __init__(self, compute: Callable[[list[str]], Runs], limit: int = MEMO_WORDS):
@@ -65,9 +65,7 @@ class Memo:
         self.asked = np.concatenate([self.asked, np.zeros(len(sizes), np.int64)])
 
     def shrink(self) -> None:
-        often = self.asked > 1
-        if often.sum() > self.limit // 2:
-            often[:] = False
+        often = self.asked > max(1, np.partition(self.asked, -self.limit // 2)[-self.limit // 2])
         words, sizes = [w for w, keep in zip(self.number, often.tolist(), strict=True) if keep], self.sizes[often]
         ids = self.ids[ragged(self.starts[often], sizes)]
         self.__init__(self.compute, self.limit)
