@@ -44,17 +44,17 @@ def round_half_even(c, digits: int = 0) -> Column:
 
 
 def parse_int_text(c, strip_dots: bool = True) -> Column:
-    """Text to BIGINT: trimmed, '.' thousands removed; anything else gives NULL."""
+    """Text to BIGINT: trimmed, '.' thousands removed; anything else, or beyond BIGINT, gives NULL."""
     t = F.trim(_col(c))
     if strip_dots:
         t = F.regexp_replace(t, r"\.", "")
-    return F.when(t.rlike(r"^-?[0-9]+$"), t.cast("bigint"))
+    return F.when(t.rlike(r"^-?[0-9]+$"), t.try_cast("bigint"))
 
 
 def parse_decimal_text(c) -> Column:
     """Text with a point or comma decimal to DECIMAL(38,12); malformed text gives NULL."""
     t = F.regexp_replace(F.trim(_col(c)), ",", ".")
-    return F.when(t.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), t.cast("decimal(38,12)"))
+    return F.when(t.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), t.try_cast("decimal(38,12)"))
 
 
 def format_da(c, digits: int = 0) -> Column:

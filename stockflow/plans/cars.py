@@ -9,7 +9,6 @@ from stockflow.functions.dates import decimal_year
 from stockflow.functions.numbers import format_da, ratio_half_even
 from stockflow.functions.text import number_word, trend_word
 from stockflow.operators import metrics, timeseries
-from stockflow.operators.combine import broadcast_if_small
 from stockflow.operators.reshape import level_rank
 from stockflow.rules import ALL_FUELS, CAR_FUEL_ORDER, OTHER_FUELS, fuel_class
 from stockflow.sources import cube
@@ -185,7 +184,7 @@ def growth_between(monthly: DataFrame, base_year: int = 2019) -> DataFrame:
 
 def slice_labeled(cells: DataFrame, labels: DataFrame) -> DataFrame:
     cur = cube.current_cells(cells, labels, cube.slice_where("BST10", "000", "4110", "1000"))
-    fuels = broadcast_if_small(cube.labels_of(labels, "fuel", "__code", "fuel"))
+    fuels = cube.labels_of(labels, "fuel", "__code", "fuel")
     return cur.join(fuels, cur["fuel"] == fuels["__code"], "left").select(
         "period", cur["fuel"].alias("fuel_code"), fuels["fuel"].alias("fuel"), "value")
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.numbers import ratio_half_even
 from stockflow.operators import metrics, timeseries
-from stockflow.operators.combine import broadcast_if_small
 from stockflow.rules import CHARGER_CLASS_COLUMNS
 from stockflow.sources import cube, workbooks
 from stockflow.sources.tables import Landing
@@ -75,9 +74,8 @@ def area_latest(rows: DataFrame) -> DataFrame:
 
 def electric_cars(cells: DataFrame, labels: DataFrame) -> DataFrame:
     cur = cube.current_cells(cells, labels, cube.slice_where("BST10", "000", "4110", "1000"))
-    el = broadcast_if_small(
-        labels.filter((F.col("dimension") == "fuel") & (F.col("label") == "El")).select(F.col("code").alias("__c"))
-        .distinct())
+    el = labels.filter((F.col("dimension") == "fuel") & (F.col("label") == "El")).select(
+        F.col("code").alias("__c")).distinct()
     return cur.join(el, cur["fuel"] == el["__c"], "left_semi").groupBy("period").agg(
         F.sum(F.coalesce(F.col("value"), F.lit(0))).alias("electric_cars"))
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.dates import DANISH_MONTH_ABBR, month_number_from_abbr
 from stockflow.functions.numbers import parse_decimal_text
-from stockflow.operators.combine import broadcast_if_small
 from stockflow.operators.timeseries import latest_rows
 from stockflow.sources import rail
 from stockflow.sources.tables import Landing
@@ -35,7 +34,7 @@ def newest_workbooks(rows: DataFrame) -> DataFrame:
 
 def _newest_workbook_rows(rows: DataFrame, sheets: list[str]) -> tuple[DataFrame, DataFrame]:
     files = newest_workbooks(rows)
-    chosen = broadcast_if_small(files.select(F.col("path").alias("__p"), "operator", "aar", "file_month"))
+    chosen = files.select(F.col("path").alias("__p"), "operator", "aar", "file_month")
     picked = rows.join(chosen.select("__p"), rows["path"] == chosen["__p"], "left_semi")
     blocks = rail.sheet_blocks(picked, sheets)
     blocks = blocks.join(chosen, blocks["path"] == chosen["__p"]).drop("__p")
@@ -49,8 +48,7 @@ def _maaned(col: Column) -> Column:
 
 
 def _later_reports(lines: DataFrame, newest: DataFrame) -> DataFrame:
-    n = broadcast_if_small(newest)
-    later = lines.join(n, lines["operator"] == n["__op"], "left")
+    later = lines.join(newest, lines["operator"] == newest["__op"], "left")
     return later.filter(F.col("__newest").isNull() | (F.col("aar") * 12 + F.col("month") > F.col("__newest")))
 
 
@@ -110,7 +108,7 @@ def target_breaches(punct: DataFrame) -> DataFrame:
 def year_overlay(punct: DataFrame) -> DataFrame:
     rows = _monthly(punct).filter(F.col("series") == "actual")
     top = rows.groupBy(F.col("operator").alias("__op")).agg(F.max("aar").alias("__y"))
-    joined = rows.join(broadcast_if_small(top), rows["operator"] == top["__op"])
+    joined = rows.join(top, rows["operator"] == top["__op"])
     return joined.filter(F.col("aar") >= F.col("__y") - 3).select(
         "operator", "tog_type", "aar", F.col("month").cast("int").alias("month"), "pct")
 
@@ -118,7 +116,7 @@ def year_overlay(punct: DataFrame) -> DataFrame:
 def same_month_history(punct: DataFrame) -> DataFrame:
     rows = _monthly(punct)
     top = rows.groupBy(F.col("operator").alias("__op")).agg(F.max("period").alias("__n"))
-    joined = rows.join(broadcast_if_small(top), rows["operator"] == top["__op"])
+    joined = rows.join(top, rows["operator"] == top["__op"])
     keep = ((F.col("aar") >= F.year("__n") - 10) & (F.col("aar") <= F.year("__n"))
             & (F.col("month") == F.month("__n")))
     return joined.filter(keep).select("operator", "tog_type", "series", "aar", "pct")
@@ -128,8 +126,7 @@ def compare_recent(rel: DataFrame) -> DataFrame:
     actual = rel.filter(F.col("series") == "actual")
     monthly = _monthly(actual)
     top = monthly.groupBy(F.col("operator").alias("__op")).agg(F.max("period").alias("__n"))
-    n = broadcast_if_small(top)
-    joined = actual.join(n, actual["operator"] == n["__op"], "left")
+    joined = actual.join(top, actual["operator"] == top["__op"], "left")
     m = month_number_from_abbr("maaned")
     period = F.make_date("aar", m, F.lit(1))
     out = joined.groupBy("operator", "stock_type").agg(

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from stockflow.functions.dates import month_label
 from stockflow.functions.numbers import share_pct
 from stockflow.operators import metrics
-from stockflow.operators.combine import broadcast_if_small
 from stockflow.rules import ALL_FUELS, OTHER_FUELS, fuel_class
 from stockflow.sources import cube
 from stockflow.sources.tables import Landing
@@ -17,7 +16,7 @@ from stockflow.workspace import stage
 
 def with_usage_name(cur: DataFrame, labels: DataFrame) -> DataFrame:
     """Replaces the usage code by the first five characters of its label ('I alt', 'I hus', 'I erh')."""
-    names = broadcast_if_small(cube.labels_of(labels, "usage", "__usage_code", "__usage_label"))
+    names = cube.labels_of(labels, "usage", "__usage_code", "__usage_label")
     return (cur.join(names, cur["usage"] == names["__usage_code"], "left")
             .withColumn("usage", F.substring("__usage_label", 1, 5))
             .drop("__usage_code", "__usage_label"))

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.dates import is_month_code, month_code_to_date
-from stockflow.operators.combine import broadcast_if_small, spread
 from stockflow.rules import cube_fuel_group
 
 CELL_KEY = ["cube", "area", "vehicle_type", "usage", "owner", "fuel", "tid"]
@@ -46,13 +45,13 @@ def labels_of(labels: DataFrame, dimension: str, code: str = "code", label: str
 
 def valid_rows(cells: DataFrame, labels: DataFrame) -> DataFrame:
     """Rows with a well-formed month code and an area code present in the code lists."""
-    areas = broadcast_if_small(codes_of(labels, "area"))
+    areas = codes_of(labels, "area")
     return cells.filter(is_month_code("tid")).join(areas, cells["area"] == areas["code"], "left_semi")
 
 
 def rejected_rows(cells: DataFrame, labels: DataFrame) -> DataFrame:
     """Every invalid row, repeats kept, with its reason ('bad_tid' is checked first)."""
-    areas = broadcast_if_small(codes_of(labels, "area"))
+    areas = codes_of(labels, "area")
     bad_tid = cells.filter(~is_month_code("tid")).withColumn("reason", F.lit(BAD_TID))
     bad_area = (cells.filter(is_month_code("tid"))
                 .join(areas, cells["area"] == areas["code"], "left_anti")
@@ -91,7 +90,7 @@ def newest_per_cell(rows: DataFrame) -> DataFrame:
     extract_id is the low part of the greatest key.
     """
     key = restatement_order()
-    picked = spread(rows, CELL_KEY).groupBy(*CELL_KEY).agg(
+    picked = rows.groupBy(*CELL_KEY).agg(
         F.max_by("value", key).alias("value"), F.max(key).alias("__key"), F.max("loaded_at").alias("loaded_at"))
     return picked.select(
         *CELL_KEY,
@@ -127,7 +126,7 @@ def slice_where(cube: str | Sequence[str] | None = None, area: str | None = None
 
 def with_fuel_group(current: DataFrame, labels: DataFrame) -> DataFrame:
     """Adds ``fuel_label`` and the harmonised ``fuel_group`` of each cell's fuel code."""
-    fuels = broadcast_if_small(labels_of(labels, "fuel", "__fuel_code", "fuel_label"))
+    fuels = labels_of(labels, "fuel", "__fuel_code", "fuel_label")
     return (current.join(fuels, current["fuel"] == fuels["__fuel_code"], "left")
             .drop("__fuel_code")
             .withColumn("fuel_group", cube_fuel_group("fuel_label")))
@@ -165,5 +164,5 @@ def unlabeled_codes(cells: DataFrame, labels: DataFrame) -> DataFrame:
         F.struct(F.lit(d).alias("dimension"), F.col(d).alias("code")) for d in CODE_DIMENSIONS
     ])).alias("s")).select("s.*").filter(F.col("code").isNotNull())
     counted = stacked.groupBy("dimension", "code").agg(F.count(F.lit(1)).alias("rows"))
-    known = broadcast_if_small(labels.select("dimension", "code").distinct())
+    known = labels.select("dimension", "code").distinct()
     return counted.join(known, ["dimension", "code"], "left_anti").select("dimension", "code", "rows")

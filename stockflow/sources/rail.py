@@ -129,9 +129,9 @@ def pdf_links(link_pages: DataFrame) -> DataFrame:
 
 
 def workbook_files(blocks: DataFrame) -> DataFrame:
-    """Operator, year and month of each rail workbook path."""
+    """Operator, year and month of each rail workbook path; paths of another form are left out."""
     p = F.col("path")
-    return blocks.select(
+    return blocks.filter(p.rlike(WORKBOOK_PATH)).select(
         "path", F.regexp_extract(p, WORKBOOK_PATH, 1).alias("operator"),
         F.regexp_extract(p, WORKBOOK_PATH, 3).cast("int").alias("aar"),
         month_number_from_name(F.regexp_extract(p, WORKBOOK_PATH, 2)).alias("file_month"))

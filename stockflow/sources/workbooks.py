@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from stockflow.functions.dates import first_name_date, last_complete_quarter, parse_quarter_header, second_name_date
 from stockflow.functions.numbers import parse_int_text
 from stockflow.functions.text import file_name, first_match_or_keep, header_name, path_segment
-from stockflow.operators.combine import broadcast_if_small, spread
 from stockflow.operators.timeseries import latest_rows
 from stockflow.rules import FUEL_MATCH, bus_fuel_group, charger_class, truck_fuel_group, used_import_fuel_group
 
@@ -41,11 +40,6 @@ def under(rows: DataFrame, prefix: str) -> DataFrame:
     return rows.filter(F.col("path").startswith(prefix))
 
 
-def spread_rows(rows: DataFrame) -> DataFrame:
-    """Sheet rows spread over the cores when the scan is narrower than the cluster."""
-    return spread(rows, ["path", "sheet", "row_no"])
-
-
 def file_attributes(rows: DataFrame, default_class: str | None = None) -> DataFrame:
     """Per distinct path: file name, area, weight class and file-name dates.
 
@@ -64,13 +58,13 @@ def selected_files(rows: DataFrame, default_class: str | None = None, name_prefi
     files = file_attributes(rows, default_class)
     if name_prefix is not None:
         files = files.filter(F.col("file_name").startswith(name_prefix))
-    return broadcast_if_small(files)
+    return files
 
 
 def with_file_attributes(rows: DataFrame, default_class: str | None = None, name_prefix: str | None = None
                          ) -> DataFrame:
-    """Rows of the selected files (spread when narrow) with their file attributes."""
-    return spread_rows(rows).join(selected_files(rows, default_class, name_prefix), "path")
+    """Rows of the selected files with their file attributes."""
+    return rows.join(selected_files(rows, default_class, name_prefix), "path")
 
 
 def workbook_kind(path: Column) -> Column:
@@ -130,7 +124,7 @@ def header_rows(rows: DataFrame, row_no: int | None = None, first_filled_cell: i
 
 def with_header(data: DataFrame, headers: DataFrame) -> DataFrame:
     """Attaches each sheet's header to its rows after the header row."""
-    h = broadcast_if_small(headers.withColumnRenamed("path", "__hp").withColumnRenamed("sheet", "__hs"))
+    h = headers.withColumnRenamed("path", "__hp").withColumnRenamed("sheet", "__hs")
     joined = data.join(h, (data["path"] == h["__hp"]) & (data["sheet"] == h["__hs"]))
     return joined.filter(F.col("row_no") > F.col("header_row")).drop("__hp", "__hs")
 
@@ -150,8 +144,8 @@ def normalized_headers(rows: DataFrame) -> DataFrame:
 
 def _wide_to_long(df: DataFrame, first_col: int) -> DataFrame:
     """Explodes header and cells from ``first_col`` on into (col_name, cell_text) pairs."""
-    pairs = F.arrays_zip(F.slice("header", first_col, 1 << 16).alias("h"),
-                         F.slice("cells", first_col, 1 << 16).alias("v"))
+    pairs = F.arrays_zip(F.slice("header", F.lit(first_col), F.size("header")).alias("h"),
+                         F.slice("cells", F.lit(first_col), F.size("cells")).alias("v"))
     return df.withColumn("__p", F.explode(pairs)).withColumn("col_name", F.col("__p.h")).withColumn(
         "cell_text", F.col("__p.v")).drop("__p")
 
@@ -164,7 +158,7 @@ def truck_counts(rows: DataFrame, kind: str) -> DataFrame:
     """
     base = under(rows, TRUCKS)
     files = selected_files(base, "alle", kind)
-    trucks = spread_rows(base).join(files, "path")
+    trucks = base.join(files, "path")
     data = trucks.filter((F.col("row_no") > 10) & cell(2).isNotNull() & (cell(2) != TOTAL_ROW))
     headers = header_rows(base.join(files.select("path"), "path", "left_semi"), row_no=10).withColumn(
         "header", F.transform("header", header_name))
@@ -219,10 +213,10 @@ def bus_new(rows: DataFrame) -> DataFrame:
     buses = under(rows, BUSES)
     latest = latest_files_per_year(manifest(buses)).filter(F.col("kind") == "bus_new")
     newest = latest_rows(latest, "date_to", ["area"])
-    files = broadcast_if_small(newest.select(F.col("path").alias("__fp"), F.col("area").alias("__area"),
-                                             F.col("date_to").alias("__date_to")))
+    files = newest.select(F.col("path").alias("__fp"), F.col("area").alias("__area"),
+                          F.col("date_to").alias("__date_to"))
     picked = buses.join(files, buses["path"] == files["__fp"])
-    data = spread_rows(picked).filter(
+    data = picked.filter(
         (F.col("row_no") > 11) & cell(4).isNotNull() & (F.coalesce(cell(3), F.lit("")) != "Total"))
     long = _wide_to_long(with_header(data, header_rows(picked, row_no=11)), 1)
     long = long.withColumn("quarter", parse_quarter_header("col_name")).filter(

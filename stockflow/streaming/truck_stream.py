@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.text import file_name
-from stockflow.operators.combine import broadcast_if_small
 from stockflow.sources import workbooks
 from stockflow.streaming.store import read_batches, run_available, stream_reader, write_batch
 from stockflow.workspace import new_run_dir
@@ -33,7 +32,7 @@ def ingest_truck_stock(spark: SparkSession, source_dir: str, root: str, file_glo
     def apply(batch: DataFrame, batch_id: int) -> None:
         write_batch(_truck_stock_rows(batch), rows_root, batch_id)
         stored = read_batches(spark, rows_root, schema, upto=batch_id)
-        touched = broadcast_if_small(stored.filter(F.col("batch") == batch_id).select("path").distinct())
+        touched = stored.filter(F.col("batch") == batch_id).select("path").distinct()
         rows = stored.join(touched, "path", "left_semi").drop("batch").dropDuplicates(["path", "sheet", "row_no"])
         write_batch(workbooks.truck_stock_per_file(rows), counts_root, batch_id)
 

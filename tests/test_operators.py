@@ -79,12 +79,6 @@ def test_with_share_sums_to_hundred_unrounded(spark):
     assert abs(total - 100.0) < 1e-9
 
 
-def test_broadcast_if_small_checks_rows(spark):
-    small = spark.range(5)
-    assert combine.broadcast_if_small(small, 10) is not small
-    assert combine.broadcast_if_small(small, 3) is small
-
-
 def test_null_safe_join_matches_nulls(spark):
     a = spark.createDataFrame([(None, 1), ("x", 2)], "k string, a long")
     b = spark.createDataFrame([(None, 10), ("y", 20)], "k string, b long")
