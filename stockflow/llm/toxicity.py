@@ -155,10 +155,13 @@ SEGMENTS = pa.list_(pa.struct([("first_word", pa.int32()), ("last_word", pa.int3
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
-    """Learns from the documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1; conflicting marks count as toxic."""
+    """Learns from the documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1; conflicting marks count as toxic.
+
+    Labels grow with the documents, so they are joined by sorting at every size and never broadcast.
+    """
     ship_package(docs.sparkSession)
     marks = labels.filter("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    known = stored(docs.select("doc_id", plain()).join(marks, "doc_id").select("text", "toxic"), "labelled")
+    known = stored(docs.select("doc_id", plain()).join(marks.hint("merge"), "doc_id").select("text", "toxic"), "labelled")
     counts = known.mapInArrow(count_words, "word bigint, toxic bigint, clean bigint").groupBy("word").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     model = log_odds(stored(counts, "word_counts"))
