@@ -23,6 +23,8 @@ from stockflow.workspace import ship_package
 
 #: Words compiled into the lexicon.  Others are merged when they occur, with the same result.
 LEXICON_WORDS = 100_000
+#: Words that a worker keeps beside the lexicon, which holds the frequent ones.
+REMEMBERED = 150_000
 #: Longer pieces are merged one at a time, in time that grows little faster than their length.
 TABLE_BYTES = 64
 NEVER = np.iinfo(np.int64).max
@@ -139,7 +141,7 @@ def lexicon_encoder(model: str, lexicon_file: str) -> Memo:
         starts[unseen] = len(lexicon.ids) + np.cumsum(sizes[unseen]) - sizes[unseen]
         return sizes, np.concatenate([lexicon.ids, ids])[ragged(starts, sizes)]
 
-    return vocabulary.encoder(piece_ids)
+    return vocabulary.encoder(piece_ids, REMEMBERED)
 
 
 def compile_lexicon(docs: DataFrame, model: str, size: int = LEXICON_WORDS) -> str:

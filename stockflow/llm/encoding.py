@@ -107,9 +107,9 @@ class WordVocabulary:
         ends = np.array([i for i, p in enumerate(pieces) if p == "\n"])
         return np.diff(ends, prepend=-1) - 1, [p for p in pieces if p != "\n"]
 
-    def encoder(self, piece_ids: Callable[[list[str]], Runs]) -> Memo:
-        """Encodes words by way of their pieces, whose ids ``piece_ids`` gives."""
-        pieces = Memo(piece_ids)
+    def encoder(self, piece_ids: Callable[[list[str]], Runs], remembered: int = MEMO_WORDS) -> Memo:
+        """Encodes words by way of their pieces, whose ids ``piece_ids`` gives; ``remembered`` bounds its memory."""
+        pieces = Memo(piece_ids, remembered)
 
         def plain(words: list[str]) -> Runs:
             counts, parts = self.split(words)
@@ -130,7 +130,7 @@ class WordVocabulary:
             sizes[named] = 1
             return run_sums(sizes, np.array([len(p) for p in parts])), ids
 
-        return Memo(compute)
+        return Memo(compute, remembered)
 
 
 def encode_texts(encoder: Callable[[list[str]], Runs], texts: Iterable[str | None]) -> Runs:

@@ -20,7 +20,7 @@ from stockflow.llm.words import BASE, INVERSE, Words, mix, powers, slices, split
 from stockflow.workspace import ship_package
 
 #: About this many labelled documents of each language are used for fitting, at random.
-FIT_DOCUMENTS = 250
+FIT_DOCUMENTS = 150
 LANGUAGES = 100
 FEATURES = 1 << 17
 AFFIX_BYTES = 4
@@ -80,7 +80,7 @@ def marginals(scores: np.ndarray, there: np.ndarray, transitions: np.ndarray) ->
     ``scores`` is stretches x words x labels; words stand at the front of a stretch.
     """
     emit = np.exp(scores - scores.max(2, keepdims=True))
-    step = np.exp(transitions)
+    step = np.exp(transitions).astype(scores.dtype)
     forward, backward = np.ones_like(emit), np.ones_like(emit)
     forward[:, 0] = emit[:, 0]
     for t in range(1, STRETCH):
@@ -91,9 +91,11 @@ def marginals(scores: np.ndarray, there: np.ndarray, transitions: np.ndarray) ->
         backward[:, t] = np.where(there[:, t + 1, None], row / row.sum(1, keepdims=True), 1)
     both = forward * backward
     both /= both.sum(2, keepdims=True)
-    pairs = forward[:, :-1, :, None] * step * (emit * backward)[:, 1:, None, :]
-    pairs /= pairs.sum((2, 3), keepdims=True)
-    return both, (pairs * there[:, 1:, None, None]).sum((0, 1))
+    moves = np.zeros_like(step)
+    for t in range(1, STRETCH):
+        left, right = forward[:, t - 1], emit[:, t] * backward[:, t]
+        moves += step * ((left * (there[:, t] / ((left @ step) * right).sum(1))[:, None]).T @ right)
+    return both, moves
 
 
 def fit(texts: list[str], languages: list[str]) -> Model:
@@ -102,19 +104,20 @@ def fit(texts: list[str], languages: list[str]) -> Model:
     words = split_words(pa.array(texts, pa.string()))
     _, chosen, number = np.unique(words.hash, return_index=True, return_inverse=True)
     features, sizes = word_features(words, chosen)
+    features = features.astype(np.int32)
     owner = np.repeat(np.arange(len(chosen)), sizes)
     cell, there = stretches(words.first)
     label = np.repeat([names.index(x) for x in languages], np.diff(words.first))
     n = len(names)
     weights, transitions = np.zeros((FEATURES, n)), np.zeros((n, n))
-    gold = np.zeros((there.size, n))
+    gold = np.zeros((there.size, n), np.float32)
     gold[cell, label] = 1
     same = (there[:, 1:].sum(1) @ gold.reshape(*there.shape, n)[:, 0]) * np.eye(n)
     rates = [np.full_like(weights, 0.1), np.full_like(transitions, 0.1)]
     before = [np.zeros_like(weights), np.zeros_like(transitions)]
     for _ in range(STEPS):
         by_word = np.stack([np.bincount(owner, weights[features, k], len(chosen)) for k in range(n)], 1)
-        scores = np.zeros((there.size, n))
+        scores = np.zeros((there.size, n), np.float32)
         scores[cell] = by_word[number]
         likely, moves = marginals(scores.reshape(*there.shape, n), there, transitions)
         missing = (gold - likely.reshape(-1, n))[cell]

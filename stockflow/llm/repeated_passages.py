@@ -164,11 +164,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         F.concat(done["text"], F.substring(raw, (done["at"] + 1).cast("int"), F.greatest(p["start"] - done["at"], F.lit(0)).cast("int"))).alias("text"),
         F.greatest(done["at"], p["end"]).alias("at")),
         lambda done: F.concat(done["text"], F.substring(raw, (done["at"] + 1).cast("int"), F.octet_length(raw))))
-    text = F.when(F.col("passages").isNull(), F.col("text")).otherwise(cut.cast("string"))
-    columns = {"text": text} | ({"n_chars": F.when(F.col("passages").isNull(), F.col("n_chars")).otherwise(
-        F.length(text)).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    cleaned = marked.select(*[columns.get(c, docs[c]).alias(c) for c in docs.columns], F.col("passages").isNotNull().alias("was_cut"))
-    return cleaned.filter(~F.col("was_cut") | F.col("text").rlike(r"[^\x20\x09-\x0D]")).drop("was_cut")
+    was_cut = F.col("passages").isNotNull()
+    left = marked.withColumn("text", F.when(was_cut, cut.cast("string")).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        left = left.withColumn("n_chars", F.when(was_cut, length).otherwise(F.col("n_chars")))
+    return left.filter(~was_cut | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
 
 
 def document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

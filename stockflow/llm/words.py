@@ -100,3 +100,4 @@ def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBat
         stop = max(start + 1, int(np.searchsorted(sizes, done + SLICE_BYTES, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()
