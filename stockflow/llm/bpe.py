@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.encoding import Memo, Runs, WordVocabulary, byte_characters, encode_texts, ragged, read_model
 from stockflow.llm.lexicon import Lexicon, write_lexicon
-from stockflow.llm.tables import stored
+from stockflow.llm.tables import prepare_workers, stored
 from stockflow.llm.words import slices
-from stockflow.workspace import ship_package
 
 #: Words compiled into the lexicon.  Others are merged when they occur, with the same result.
 LEXICON_WORDS = 100_000
@@ -192,7 +191,7 @@ def encode(docs: DataFrame, model: str, decoded: bool = False) -> DataFrame:
     in the same pass.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     lexicon, shared = compile_lexicon(docs, model), spark.sparkContext.broadcast(model)
 
     def run(batches: Batches) -> Batches:
@@ -209,7 +208,7 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
     The vocabulary has no decoder of its own, so word-end marks and byte
     characters stay as they are.  Null ids give an empty text.
     """
-    ship_package(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(model)
     return encoded.select("doc_id", "ids").mapInArrow(
         lambda batches: decode_batches(batches, shared.value), "doc_id bigint, ids binary, decoded string")

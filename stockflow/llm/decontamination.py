@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm.near_duplicates import shingle_sets
-from stockflow.llm.tables import keyed, stored
+from stockflow.llm.tables import keyed, prepare_workers, stored
 from stockflow.llm.words import slices
-from stockflow.workspace import ship_package
 
 SKETCH = 16
 #: An item of which this share or more is found in a document counts as leaked.
@@ -64,7 +63,7 @@ def contained_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     nothing and are contained in nothing; repeated items or documents count once.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     texts = keyed(docs)
     items = stored(benchmark.select("item_id", "text").distinct().mapInArrow(item_sets, "item_id bigint, shingles array<bigint>")
                    .filter(F.size("shingles") > 0), "items")

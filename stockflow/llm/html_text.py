@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.llm.tables import prepare_workers
 from stockflow.llm.words import slices
-from stockflow.workspace import ship_package
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 RAW = {"script", "style", "textarea", "title", "noembed", "iframe", "noframes", "xmp"}
@@ -202,7 +202,7 @@ def visible_text(page: str | None) -> str:
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """Replaces ``html`` by ``text``, the page's visible text; other columns and repeated rows stay."""
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     rest = [c for c in pages.columns if c not in ("html", "text")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

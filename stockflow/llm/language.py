@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockflow.llm.tables import prepare_workers
 from stockflow.llm.words import BASE, INVERSE, Words, mix, powers, slices, split_words
-from stockflow.workspace import ship_package
 
 #: About this many labelled documents of each language are used for fitting, at random.
 FIT_DOCUMENTS = 150
@@ -154,7 +154,7 @@ def label(docs: DataFrame, model: Model) -> DataFrame:
     ``last_word`` (exclusive).  A text without a letter, and every text if the
     model knows no language, is ``und`` with score 0 and no runs.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rest = [c for c in docs.columns if c not in ("text", "lang_pred", "score", "runs")]
     lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))

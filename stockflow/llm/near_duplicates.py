@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm.components import components
-from stockflow.llm.tables import stored
+from stockflow.llm.tables import prepare_workers, stored
 from stockflow.llm.words import grams, mix, slices, split_words
-from stockflow.workspace import ship_package
 
 SHINGLE_WORDS = 5
 SKETCH = 32
@@ -46,7 +45,7 @@ def sketches(docs: DataFrame) -> DataFrame:
                 pa.array([s[:SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64())),
             ], ["doc_id", "n_shingles", "f1", "f2", "sketch"])
 
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         sketch, "doc_id bigint, n_shingles bigint, f1 bigint, f2 bigint, sketch array<bigint>")
 

@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm.tables import keyed, stored
+from stockflow.llm.tables import keyed, prepare_workers, stored
 from stockflow.llm.words import grams, slices, split_words
-from stockflow.workspace import ship_package
 
 PASSAGE = 50
 CORE = 24
@@ -132,7 +131,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     one document.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     texts = keyed(docs)
     kept = stored(texts.mapInArrow(suffixes, "id bigint, print bigint, n_words int, at int, core bigint"), "suffixes")
     first = (kept.groupBy("core").agg(F.count("*").alias("n"), F.min(F.struct("n_words", "id", "print", "at")).alias("s"))

@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.workspace import new_run_dir
+from stockflow.workspace import new_run_dir, ship_package
+
+#: Texts are handed to Python in batches of this size, so that a worker's memory does not follow their length.
+BATCH_BYTES = "16m"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Makes this package importable on executors and keeps the session's Arrow batches small."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

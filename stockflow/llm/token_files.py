@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stockflow.llm.encoding import Memo, WordVocabulary, byte_characters, encode_texts, read_model
+from stockflow.llm.tables import prepare_workers
 from stockflow.llm.words import slices
-from stockflow.workspace import new_run_dir, ship_package
+from stockflow.workspace import new_run_dir
 
 PART_SCHEMA = "part int, n_docs bigint, n_null_ids bigint, n_tokens bigint"
 READ_BYTES = 4 << 20
@@ -66,7 +67,7 @@ def write_tokens(docs: DataFrame, root: str, model: str, end_id: int) -> DataFra
     tokenizer's JSON text.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
     dtype = id_type(model, end_id)
     store, path = fs.FileSystem.from_uri(root)
@@ -109,7 +110,7 @@ def id_type(model: str, end_id: int) -> str:
 def read_tokens(spark: SparkSession, root: str, dtype: str) -> DataFrame:
     """Each document of a token dataset: ``doc_id``, ``start`` (ids of all documents before it) and ``ids``
     (little-endian unsigned 32-bit integers, end id included)."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for p in (p for b in batches for p in b.to_pylist() if p["n_docs"]):

@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm.tables import stored
+from stockflow.llm.tables import prepare_workers, stored
 from stockflow.llm.words import slices, split_words
-from stockflow.workspace import ship_package
 
 #: Weight of the prior, in words.
 PRIOR = 1000.0
@@ -123,7 +122,7 @@ def passages(docs: DataFrame, model: Model) -> DataFrame:
     expected to reach less than once, in words of the text without punctuation;
     ``surprise`` sums by how many powers of e they stay below that.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rest = [c for c in docs.columns if c != "text"]
 
@@ -159,7 +158,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
 
     Labels grow with the documents, so they are joined by sorting at every size and never broadcast.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     marks = labels.filter("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     known = stored(docs.select("doc_id", plain()).join(marks.hint("merge"), "doc_id").select("text", "toxic"), "labelled")
     counts = known.mapInArrow(count_words, "word bigint, toxic bigint, clean bigint").groupBy("word").agg(
