@@ -132,19 +132,39 @@ def fit(texts: list[str], languages: list[str]) -> Model:
     return Model(names, weights.astype(np.float32), transitions)
 
 
+def no_model() -> Model:
+    return Model([], np.zeros((FEATURES, 0), np.float32), np.zeros((0, 0)))
+
+
+def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fits one model on all rows; their order does not matter, so a task that runs again gives the same model."""
+    rows = sorted((r["text"], r["lang"]) for batch in batches for r in batch.to_pylist())
+    model = fit(*map(list, zip(*rows, strict=True))) if rows else no_model()
+    yield pa.RecordBatch.from_arrays(
+        [pa.array([model.languages], pa.list_(pa.string())), pa.array([model.weights.tobytes()]),
+         pa.array([model.transitions.tobytes()])], ["languages", "weights", "transitions"])
+
+
 def fit_sample(docs: DataFrame) -> Model:
     """Fits a model on about ``FIT_DOCUMENTS`` documents of each of the most frequent languages of ``docs``.
 
-    Needs ``text`` and ``lang``; rows without either are left out.
+    Needs ``text`` and ``lang``; rows without either are left out.  The sample is
+    bounded, so one task fits the model and the driver only receives it.
     """
+    prepare_workers(docs.sparkSession)
     known = docs.filter("lang IS NOT NULL AND text IS NOT NULL")
     counts = known.groupBy("lang").count().orderBy(F.desc("count")).limit(LANGUAGES).collect()
     if not counts:
-        return Model([], np.zeros((FEATURES, 0), np.float32), np.zeros((0, 0)))
+        return no_model()
     share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, FIT_DOCUMENTS / r["count"]))])[F.col("lang")]
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    rows = known.filter(chance < share).select("text", "lang").collect()
-    return fit([r["text"] for r in rows], [r["lang"] for r in rows])
+    found = known.filter(chance < share).select("text", "lang").repartition(1).mapInArrow(
+        fit_batches, "languages array<string>, weights binary, transitions binary").collect()
+    if not found:
+        return no_model()
+    names, n = found[0]["languages"], len(found[0]["languages"])
+    return Model(names, np.frombuffer(found[0]["weights"], np.float32).reshape(FEATURES, n),
+                 np.frombuffer(found[0]["transitions"]).reshape(n, n))
 
 
 def label(docs: DataFrame, model: Model) -> DataFrame:
