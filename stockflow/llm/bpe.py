@@ -11,12 +11,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
+from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm.encoding import Memo, Runs, WordVocabulary, byte_characters, encode_texts, ragged, read_model
-from stockflow.llm.lexicon import Lexicon, write_lexicon
+from stockflow.llm.lexicon import Lexicon, lexicon_file
 from stockflow.llm.tables import prepare_workers, stored
 from stockflow.llm.words import slices
 
@@ -125,9 +125,9 @@ def merged(merger: Merger, pieces: list[bytes]) -> Runs:
 
 
 @lru_cache(maxsize=1)
-def lexicon_encoder(model: str, lexicon_file: str) -> Memo:
+def lexicon_encoder(model: str, path: str) -> Memo:
     vocabulary = WordVocabulary(model)
-    merger, lexicon = Merger(vocabulary), Lexicon(lexicon_file)
+    merger, lexicon = Merger(vocabulary), Lexicon(path)
 
     def piece_ids(pieces: list[str]) -> Runs:
         words = [p.encode() for p in pieces]
@@ -143,25 +143,37 @@ def lexicon_encoder(model: str, lexicon_file: str) -> Memo:
     return vocabulary.encoder(piece_ids, REMEMBERED)
 
 
-def compile_lexicon(docs: DataFrame, model: str, size: int = LEXICON_WORDS) -> str:
-    """Compiles the most frequent words of all texts, ``size`` at most, and hands the file to every executor; returns its name."""
+Batches = Iterator[pa.RecordBatch]
+
+
+def compile_batches(batches: Batches, model: str) -> Batches:
+    """Compiles the pieces of all words into one lexicon; the order of the words does not matter."""
+    words = [w for batch in batches for w in batch.column("word").to_pylist()]
+    vocabulary = WordVocabulary(model)
+    pieces = sorted({p.encode() for p in vocabulary.split(words)[1]})
+    compiled = lexicon_file(pieces, *merged(Merger(vocabulary), pieces))
+    yield pa.RecordBatch.from_arrays([pa.array([compiled], pa.binary())], ["lexicon"])
+
+
+def compile_lexicon(docs: DataFrame, model: Broadcast[str], size: int = LEXICON_WORDS) -> str:
+    """Compiles the most frequent words of all texts, ``size`` at most, and hands the file to every executor; returns its name.
+
+    The number of words is bounded, so one task compiles them and the driver only passes the file on.
+    """
     words = docs.select(F.explode(F.split(F.translate("text", "\n\t\r", "   "), " ")).alias("word")).filter("word != ''")
     counts = stored(words.groupBy("word").agg(F.count("*").alias("n")).filter("n > 1"), "words")
     by_count = Window.orderBy(F.desc("n"))
     least = (counts.groupBy("n").agg(F.count("*").alias("words")).withColumn("words", F.sum("words").over(by_count))
              .filter(F.col("words") <= size).agg(F.min("n")).first()[0])
-    frequent = [r["word"] for r in counts.filter(F.col("n") >= F.lit(least)).select("word").collect()]
-    vocabulary = WordVocabulary(model)
-    pieces = sorted({p.encode() for p in vocabulary.split(frequent)[1]})
+    found = counts.filter(F.col("n") >= F.lit(least)).select("word").repartition(1).mapInArrow(
+        lambda batches: compile_batches(batches, model.value), "lexicon binary").collect()
+    nothing = np.zeros(0, np.int64)
     path = Path(tempfile.mkdtemp(prefix="lexicon-")) / f"lexicon-{uuid.uuid4().hex}"
-    write_lexicon(path, pieces, *merged(Merger(vocabulary), pieces))
+    path.write_bytes(found[0]["lexicon"] if found else lexicon_file([], nothing, nothing))
     docs.sparkSession.sparkContext.addFile(str(path))
     return path.name
 
 
-Batches = Iterator[pa.RecordBatch]
-
-
 def encode_batches(batches: Batches, model: str, lexicon: str) -> Batches:
     encoder = lexicon_encoder(model, SparkFiles.get(lexicon))
     for batch in (s for b in batches for s in slices(b)):
@@ -192,7 +204,8 @@ def encode(docs: DataFrame, model: str, decoded: bool = False) -> DataFrame:
     """
     spark = docs.sparkSession
     prepare_workers(spark)
-    lexicon, shared = compile_lexicon(docs, model), spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(model)
+    lexicon = compile_lexicon(docs, shared)
 
     def run(batches: Batches) -> Batches:
         encoded = encode_batches(batches, shared.value, lexicon)

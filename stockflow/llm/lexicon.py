@@ -6,8 +6,6 @@ up to the word's place in sorted order, which selects its run of ids.
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import numpy as np
 
 PARTS = (("edges", np.int64), ("targets", np.int64), ("numbers", np.int64), ("final", np.int64),
@@ -48,8 +46,8 @@ def minimal_states(words: list[bytes]) -> tuple[list[dict[int, int]], list[bool]
     return states, final, len(states) - 1
 
 
-def write_lexicon(path: Path, words: list[bytes], sizes: np.ndarray, ids: np.ndarray) -> None:
-    """Compiles distinct non-empty words with their ids (``sizes[i]`` ids for word i) into one file."""
+def lexicon_file(words: list[bytes], sizes: np.ndarray, ids: np.ndarray) -> bytes:
+    """Compiles distinct non-empty words with their ids (``sizes[i]`` ids for word i) into the content of one file."""
     order = sorted(range(len(words)), key=words.__getitem__)
     states, final, root = minimal_states([words[i] for i in order])
     accepted: list[int] = []
@@ -65,10 +63,8 @@ def write_lexicon(path: Path, words: list[bytes], sizes: np.ndarray, ids: np.nda
     runs = [ids[starts[i]:starts[i] + sizes[i]] for i in order]
     columns = {"edges": keys, "targets": targets, "numbers": numbers, "final": np.array(final),
                "starts": np.cumsum([0] + [len(r) for r in runs]), "ids": np.concatenate([ids[:0], *runs])}
-    with path.open("wb") as file:
-        file.write(np.array([root, max(map(len, words), default=0), *(len(columns[n]) for n, _ in PARTS)], np.int64).tobytes())
-        for name, kind in PARTS:
-            file.write(columns[name].astype(kind).tobytes())
+    head = np.array([root, max(map(len, words), default=0), *(len(columns[n]) for n, _ in PARTS)], np.int64)
+    return b"".join([head.tobytes(), *(columns[name].astype(kind).tobytes() for name, kind in PARTS)])
 
 
 class Lexicon:
