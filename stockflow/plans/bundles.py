@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.functions.dates import month_number_from_abbr
 from stockflow.plans import buses, cars, charging, climate, rail, trucks, used_imports, vans
 from stockflow.sinks.files import write_bundle, write_delimited
 from stockflow.sources import forecast, workbooks
@@ -50,6 +51,7 @@ def cars_datasets(land: Landing) -> dict[str, DataFrame]:
 def vans_datasets(land: Landing) -> dict[str, DataFrame]:
     flows = stage(vans.van_flows(land.cube_cells, land.cube_labels))
     stock = stage(vans.van_stock(land.cube_cells, land.cube_labels))
+    national = stage(vans.national_stock(land.cube_cells, land.cube_labels).withColumn("measure", F.lit("stock")))
     family = forecast.family_rows(land.forecast_rows)
     return {
         "van_sales_by_usage": vans.sales_by_usage(flows),
@@ -59,8 +61,8 @@ def vans_datasets(land: Landing) -> dict[str, DataFrame]:
         "light_truck_new_monthly": trucks.light_new_monthly(workbooks.truck_new(land.sheet_rows)),
         "van_forecast": climate.stock_sales_by_fuel(family).filter(F.col("type") == "Varebiler"),
         "van_stock_vs_forecast": climate.stock_vs_projection(
-            vans.national_stock(land.cube_cells, land.cube_labels).withColumn("measure", F.lit("stock")),
-            climate.stock_sales_by_fuel(family), "Varebiler"),
+            national, climate.stock_sales_by_fuel(family), "Varebiler"),
+        "van_stock_change_seasonal_profile": cars.seasonal_profile(national),
     }
 
 
@@ -73,7 +75,11 @@ def trucks_datasets(land: Landing) -> dict[str, DataFrame]:
     family = forecast.family_rows(land.forecast_rows)
     return {
         "truck_sales_year_plus_latest": trucks.sales_year_plus_latest(new),
+        "truck_sales_by_weight_class": trucks.sales_by_weight_class(new),
+        "truck_sales_by_body_type": trucks.sales_by_body_type(new),
         "truck_stock_yearly": trucks.yearly_stock(spliced),
+        "truck_stock_yearly_by_weight_class": trucks.stock_by_weight_class(stock),
+        "truck_stock_yearly_by_body_type": trucks.stock_by_body_type(spliced),
         "truck_stock_by_weight_class": by_class,
         "truck_ytd_change": trucks.ytd(spliced),
         "truck_change_since_previous": trucks.change_since_previous(spliced),
@@ -146,14 +152,19 @@ REPORT_DATASETS: dict[str, Callable[[Landing], dict[str, DataFrame]]] = {
 }
 
 
+def calendar_order() -> Column:
+    """Orders month abbreviations by the calendar, the year to date last."""
+    return F.coalesce(month_number_from_abbr("maaned"), F.lit(13))
+
+
 def build_bundle(spark: SparkSession, base_dir: str, report: str, root: str) -> DataFrame:
     """Builds one report's datasets from the tables under ``base_dir`` and writes them under ``root``."""
     index = write_bundle(spark, REPORT_DATASETS[report](Landing(spark, base_dir)), root)
     if report == "rail":
         write_delimited(spark.read.parquet(f"{root}/rail_punctuality"), f"{root}/punctuality_csv",
-                        ["operator", "tog_type", "series", "aar", "maaned"])
+                        ["operator", "tog_type", "series", "aar", calendar_order()])
         write_delimited(spark.read.parquet(f"{root}/rail_reliability"), f"{root}/reliability_csv",
-                        ["operator", "stock_type", "series", "aar", "maaned"])
+                        ["operator", "stock_type", "series", "aar", calendar_order()])
     return index
 
 

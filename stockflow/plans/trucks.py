@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +21,15 @@ CLASS_SPLIT_STOCK = "2024-10-31"
 # From this month new registrations come from separate light and heavy workbooks.
 CLASS_SPLIT_FLOW = "2024-10-01"
 
+WEIGHT_CLASSES = ["lette", "tunge"]
+# The body types that the report follows over the years.
+REPORTED_BODY_TYPES = ["RENOVATIONSAGGREGAT", "KOELEANLAEG", "LUKKET_KASSE", "LAESSEBAGSMAEK", "TANK", "LAESSEKRAN"]
+
 
 def spliced_stock(stock: DataFrame) -> DataFrame:
     """One national series: unclassed workbooks before the cut-over, light plus heavy from it."""
     unclassed = stock.filter(F.col("weight_class") == "alle")
-    classed = stock.filter(F.col("weight_class").isin("lette", "tunge"))
+    classed = stock.filter(F.col("weight_class").isin(WEIGHT_CLASSES))
     return splice_at_cutover(unclassed, classed, "snapshot", CLASS_SPLIT_STOCK, ["body_type", "fuel_group"], "count")
 
 
@@ -40,6 +46,24 @@ def yearly_stock(spliced: DataFrame) -> DataFrame:
     return metrics.with_share(kept, "stock", ["snapshot"], "share", None)
 
 
+def year_end_stock(rows: DataFrame, by: str) -> DataFrame:
+    """Stock per ``by`` and fuel group at each December and the newest snapshot, with shares within ``by``."""
+    newest = rows.select(F.max("snapshot")).scalar()
+    kept = rows.filter((F.month("snapshot") == 12) | (F.col("snapshot") == newest)).groupBy(
+        by, "snapshot", "fuel_group").agg(F.sum("count").alias("stock"))
+    kept = kept.select(by, "snapshot", period_end_label("snapshot").alias("label"), "fuel_group", "stock")
+    return metrics.with_share(kept, "stock", [by, "snapshot"])
+
+
+def stock_by_weight_class(stock: DataFrame) -> DataFrame:
+    return year_end_stock(_totals(stock).filter(F.col("weight_class").isin(WEIGHT_CLASSES)), "weight_class")
+
+
+def stock_by_body_type(spliced: DataFrame, body_types: Sequence[str] = REPORTED_BODY_TYPES) -> DataFrame:
+    rows = spliced.filter(F.col("body_type").isin(list(body_types)) & F.col("fuel_group").isNotNull())
+    return year_end_stock(rows, "body_type")
+
+
 def ytd(spliced: DataFrame) -> DataFrame:
     rows = _totals(spliced)
     monthly = rows.groupBy("fuel_group", F.trunc("snapshot", "month").alias("period")).agg(
@@ -79,12 +103,16 @@ def body_stock_latest(spliced: DataFrame) -> DataFrame:
         "body_type", display_label("body_type").alias("display"), "stock")
 
 
-def spliced_flows(new: DataFrame) -> DataFrame:
-    rows = new.filter((F.col("body_type") == "TOTAL") & F.col("fuel_group").isNotNull()).withColumn(
+def _monthly_flows(new: DataFrame, body_types: Sequence[str]) -> DataFrame:
+    return new.filter(F.col("body_type").isin(list(body_types)) & F.col("fuel_group").isNotNull()).withColumn(
         "period", F.trunc("date_from", "month"))
+
+
+def spliced_flows(new: DataFrame, body_types: Sequence[str] = ("TOTAL",)) -> DataFrame:
+    rows = _monthly_flows(new, body_types)
     unclassed = rows.filter(F.col("weight_class") == "alle")
-    classed = rows.filter(F.col("weight_class").isin("lette", "tunge"))
-    return splice_at_cutover(unclassed, classed, "period", CLASS_SPLIT_FLOW, ["fuel_group"], "count")
+    classed = rows.filter(F.col("weight_class").isin(WEIGHT_CLASSES))
+    return splice_at_cutover(unclassed, classed, "period", CLASS_SPLIT_FLOW, ["body_type", "fuel_group"], "count")
 
 
 def sales_year_plus_latest(new: DataFrame) -> DataFrame:
@@ -92,6 +120,17 @@ def sales_year_plus_latest(new: DataFrame) -> DataFrame:
         "kind", "year", "label", "fuel_group", "registrations", "share")
 
 
+def sales_by_weight_class(new: DataFrame) -> DataFrame:
+    """Yearly and newest-month new trucks per fuel group, light and heavy trucks apart."""
+    rows = _monthly_flows(new, ["TOTAL"]).filter(F.col("weight_class").isin(WEIGHT_CLASSES))
+    return metrics.year_plus_latest(rows, "period", "fuel_group", "count", by=["weight_class"])
+
+
+def sales_by_body_type(new: DataFrame, body_types: Sequence[str] = REPORTED_BODY_TYPES) -> DataFrame:
+    """Yearly and newest-month new trucks per body type and fuel group."""
+    return metrics.year_plus_latest(spliced_flows(new, body_types), "period", "fuel_group", "count", by=["body_type"])
+
+
 def light_new_monthly(new: DataFrame) -> DataFrame:
     rows = new.filter((F.col("weight_class") == "lette") & (F.col("body_type") == "TOTAL"))
     return rows.groupBy(F.trunc("date_from", "month").alias("period"), "fuel_group").agg(

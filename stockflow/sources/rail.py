@@ -24,52 +24,34 @@ def sheet_blocks(rows: DataFrame, sheets: list[str] | None = None) -> DataFrame:
 
     A sheet is cut at its footer sentinel; blank and remark rows are dropped; a
     'Tabel n' row opens block n, whose next remaining rows are the title and
-    the header, and the rest its data rows.  No step orders a whole sheet:
-    each block's row range is expanded from its marker and joined to the rows
-    by (path, sheet, row_no); the title and header rows are found with per-block
-    minimum aggregates.  Only the marker rows (one per table) are ordered, to
-    find where each block ends.  The per-sheet and per-block tables are joined
-    plainly: adaptive execution broadcasts them at run time when their measured
-    size is small and keeps a shuffle join otherwise.
+    the header, and the rest its data rows.  All of it happens in one pass over
+    each sheet in row order, after a single shuffle; a workbook format bounds a
+    sheet to about a million rows.
     """
     rail = rows.filter(F.col("path").startswith(RAIL))
     if sheets is not None:
         rail = rail.filter(F.col("sheet").isin(list(sheets)))
-    sheet_key = ["path", "sheet"]
-    bounds = rail.groupBy(*sheet_key).agg(
-        F.min(F.when(cell(1) == FOOTER, F.col("row_no"))).alias("__cut"), F.max("row_no").alias("__last"))
-    kept = rail.join(bounds, sheet_key).filter(F.col("__cut").isNull() | (F.col("row_no") < F.col("__cut")))
-    blank = F.forall("cells", lambda c: c.isNull())
-    kept = kept.filter(~blank & F.coalesce(cell(1) != REMARKS, F.lit(True))).drop("__cut")
-
-    marker = F.regexp_extract(F.coalesce(cell(1), F.lit("")), BLOCK_MARKER, 1)
-    markers = kept.filter(marker != "").select(*sheet_key, F.col("row_no").alias("__start"),
-                                               marker.cast("int").alias("table_no"), "__last")
-    following = Window.partitionBy(*sheet_key).orderBy("__start")
-    markers = markers.withColumn("__end", F.coalesce(F.lead("__start").over(following) - 1, F.col("__last")))
-    block_rows = markers.select(*sheet_key, "__start", "table_no",
-                                F.explode(F.sequence("__start", "__end")).alias("row_no"))
-    in_blocks = kept.drop("__last").join(block_rows, [*sheet_key, "row_no"])
-
-    block_key = [*sheet_key, "__start"]
-    titles = in_blocks.groupBy(*block_key).agg(
-        F.min(F.when(F.col("row_no") > F.col("__start"), F.col("row_no"))).alias("__title_row"))
-    with_title = in_blocks.join(titles, block_key)
-    headers = with_title.groupBy(*block_key).agg(
-        F.min(F.when(F.col("row_no") > F.col("__title_row"), F.col("row_no"))).alias("__header_row"))
-    framed = with_title.join(headers, block_key)
-    title_cells = framed.filter(F.col("row_no") == F.col("__title_row")).select(
-        *block_key, cell(1).alias("title"))
-    header_cells = framed.filter(F.col("row_no") == F.col("__header_row")).select(
-        *block_key, F.col("cells").alias("__header"))
-    data = (framed.filter(F.col("row_no") > F.col("__header_row"))
-            .join(title_cells, block_key)
-            .join(header_cells, block_key))
+    in_sheet = Window.partitionBy("path", "sheet").orderBy("row_no")
+    footers = F.count(F.when(cell(1) == FOOTER, F.lit(1))).over(in_sheet)
+    kept = rail.withColumn("__footers", footers).filter(
+        (F.col("__footers") == 0) & F.exists("cells", lambda c: c.isNotNull())
+        & F.coalesce(cell(1) != REMARKS, F.lit(True)))
+
+    number = F.regexp_extract(F.coalesce(cell(1), F.lit("")), BLOCK_MARKER, 1)
+    opened = F.when(number != "", F.struct(F.col("row_no").alias("start"), number.try_cast("int").alias("table_no")))
+    blocks = kept.withColumn("__block", F.last(opened, ignorenulls=True).over(in_sheet)).filter(
+        F.col("__block").isNotNull())
+    in_block = Window.partitionBy("path", "sheet", "__block").orderBy("row_no")
+    numbered = blocks.withColumn("__row", F.dense_rank().over(in_block))
+    title = F.first(F.when(F.col("__row") == 2, F.struct(cell(1).alias("text"))), ignorenulls=True).over(in_block)
+    header = F.first(F.when(F.col("__row") == 3, F.col("cells")), ignorenulls=True).over(in_block)
+    data = numbered.withColumn("__title", title).withColumn("__header", header).filter(F.col("__row") > 3)
     positions = F.sequence(F.lit(2), F.lit(LAST_DATA_COLUMN))
-    exploded = data.select("path", "sheet", "table_no", "title", cell(1).alias("row_label"), "cells", "__header",
+    exploded = data.select("path", "sheet", F.col("__block.table_no").alias("table_no"),
+                           F.col("__title.text").alias("title"), cell(1).alias("row_label"), "cells", "__header",
                            F.explode(positions).alias("__pos"))
     return exploded.select(
-        "path", "sheet", F.col("table_no").cast("int").alias("table_no"), "title", "row_label",
+        "path", "sheet", "table_no", "title", "row_label",
         F.try_element_at("__header", F.col("__pos")).alias("col"),
         F.try_element_at("cells", F.col("__pos")).alias("value"))
 
