@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockflow.workspace import new_run_dir, ship_package
 
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Texts are handed to Python in batches of this size, so that a worker's memory does not follow their length.
 BATCH_BYTES = "16m"
 
@@ -18,10 +19,19 @@ def prepare_workers(spark: SparkSession) -> None:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Writes a table to the job's shared folder and reads it back: lineage ends there, and lost executors cost nothing."""
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Writes a table to the job's shared folder and reads it back: lineage ends there, and lost executors cost nothing.
+
+    Nothing reads the shuffle files of that write again, so Spark removes them right after it.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    before = spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def keyed(docs: DataFrame) -> DataFrame:
