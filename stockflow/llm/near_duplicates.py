@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm.components import components
-from stockflow.llm.tables import prepare_workers, stored
+from stockflow.llm.tables import prepare_workers, scratch_folder, stored
 from stockflow.llm.words import grams, mix, slices, split_words
 
 SHINGLE_WORDS = 5
@@ -93,27 +93,28 @@ def likely(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").filter(both >= (least / 100 - MARGIN) * F.size(union)).select("a", "b")
 
 
-def similar_pairs(docs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
+def similar_pairs(docs: DataFrame, sets: DataFrame, least: int, folder: str) -> DataFrame:
     """Links (``a``, ``b``) that connect all sets with a similarity of ``least`` percent or more.
 
     All members of an inverted list are compared with one of them, the pivot.
     Two members that this leaves apart are compared only if they can be
     similar: shingles that no other set has, and shingles of the pivot that
     just one of the two lacks, are differences between them.  So a large group
-    of copies is linked through its pivot and not pair by pair.
+    of copies is linked through its pivot and not pair by pair.  The result
+    reads tables in ``folder``.
     """
-    lists = stored(postings(sets), "postings")
+    lists = stored(postings(sets), "postings", folder)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(lists.select("id").distinct(), "id", "left_semi")
-    full = stored(texts.mapInArrow(full_sets, "id bigint, shingles array<bigint>"), "shingles")
+    full = stored(texts.mapInArrow(full_sets, "id bigint, shingles array<bigint>"), "shingles", folder)
     single = (full.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
               .agg(F.count("*").alias("n"), F.min("id").alias("id")).filter("n = 1").groupBy("id").agg(F.count("*").alias("own")))
     spread = (100 - least) / (100 + least)
     member = full.join(single, "id", "left").select(
         "id", F.size("shingles").alias("n"), F.coalesce("own", F.lit(0)).alias("own"))
-    lists = stored(lists.join(member, "id"), "lists")
+    lists = stored(lists.join(member, "id"), "lists", folder)
     pivot = lists.groupBy("value").agg(F.min(F.struct((F.col("own") - spread * F.col("n")).alias("excess"), "id")).alias("p"))
     near = lists.join(pivot, "value").select(F.col("p.id").alias("a"), F.col("id").alias("b"), "own").distinct()
-    near = stored(against_pivot(near, full), "near")
+    near = stored(against_pivot(near, full), "near", folder)
     links = near.filter(similar(least)).select("a", "b")
     group = components(links)
     apart = near.join(group.toDF("b", "component"), "b", "left").select(
@@ -125,7 +126,7 @@ def similar_pairs(docs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
                        & (F.abs(n - m) <= room)
                        & (n + m - 2 * F.size(F.array_intersect("missed", "other_missed")) <= room))
             .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct())
-    rest = shared_shingles(likely(stored(rest, "apart"), sets, least), full)
+    rest = shared_shingles(likely(stored(rest, "apart", folder), sets, least), full)
     return links.union(rest.filter(similar(least)).select("a", "b"))
 
 
@@ -148,8 +149,9 @@ def near_duplicates(docs: DataFrame, least: int = 80) -> DataFrame:
     sketched = stored(sketches(docs), "sketches")
     some = sketched.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = stored(some.groupBy("f1", "f2").agg(F.min("doc_id").alias("id"), F.any_value("sketch").alias("sketch")), "sets")
-    group = components(similar_pairs(docs, sets, least).union(
-        some.join(sets, ["f1", "f2"]).filter("doc_id != id").select("id", "doc_id")))
+    copies = some.join(sets, ["f1", "f2"]).filter("doc_id != id").select("id", "doc_id")
+    with scratch_folder(docs.sparkSession) as folder:
+        group = components(similar_pairs(docs, sets, least, folder).union(copies))
     by_set = sets.join(group, "id", "left").select("f1", "f2", F.coalesce("component_id", "id").alias("component_id"))
     return (sketched.join(by_set, ["f1", "f2"], "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("found"))

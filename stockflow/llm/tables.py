@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +21,25 @@ def prepare_workers(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder for tables that nothing reads after the block; it is removed then."""
+    folder = new_run_dir(spark, "scratch")
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def stored(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """Writes a table to the job's shared folder and reads it back: lineage ends there, and lost executors cost nothing.
 
-    Nothing reads the shuffle files of that write again, so Spark removes them right after it.
+    A table in a scratch ``folder`` goes with it.  Nothing reads the shuffle
+    files of the write again, so Spark removes them right after it.
     """
     spark = df.sparkSession
-    path = new_run_dir(spark, name)
+    path = f"{folder}/{name}" if folder else new_run_dir(spark, name)
     before = spark.conf.get(CLEAN_UP)
     spark.conf.set(CLEAN_UP, "true")
     try:
