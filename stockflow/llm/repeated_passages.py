@@ -1,32 +1,32 @@
-"""Passages that stand in more than one place of a corpus, by a sparse suffix array.
-
-Only suffixes at minimiser positions are kept: those where the hash of the next
-``CORE`` words is the smallest around.  Equal texts have equal minimisers, so
-every repeated passage of ``PASSAGE`` words or more holds one in each copy.
-Sorting the suffixes brings equal cores together; each is compared with the
-first of its run and the match is extended word by word to the left and right.
+"""Passages that stand in more than one place of a corpus, found through minimisers.
+
+The minimiser of ``PASSAGE`` neighbouring words is their run of ``CORE`` words
+with the smallest hash.  Neighbouring windows with one minimiser form a segment,
+so a text is a sequence of overlapping segments, and equal windows lie in
+segments with equal cores.  Segments that are equal as a whole share all their
+windows; only where segments differ around a common core are their windows
+looked up one by one.  So every repeated window is found, whatever else the
+core stands in.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm.tables import keyed, prepare_workers, stored
-from stockflow.llm.words import grams, slices, split_words
+from stockflow.llm.tables import keyed, prepare_workers, scratch_folder, stored
+from stockflow.llm.words import BASE, INVERSE, grams, mix, powers, slices, split_words
 
 PASSAGE = 50
 CORE = 24
 
-Span = tuple[int, int, int, int]
-
 
-def sliding(values: np.ndarray, size: int, best: np.ufunc) -> np.ndarray:
-    """The least or greatest value of every ``size`` neighbours."""
+def sliding(values: np.ndarray, size: int, best: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The best of every ``size`` neighbours."""
     done = 1
     while done < size:
         step = min(done, size - done)
@@ -35,89 +35,102 @@ def sliding(values: np.ndarray, size: int, best: np.ufunc) -> np.ndarray:
     return values
 
 
-def minimisers(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the kept suffixes of a text and the hashes of their cores."""
-    around = PASSAGE - CORE + 1
-    cores = grams(hashes, CORE)
+def run_hashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A hash for each run of words from ``first`` to ``last`` (exclusive)."""
+    summed = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers(BASE, len(hashes)), out=summed[1:])
+    return mix((summed[last] - summed[first]) * powers(INVERSE, len(hashes) + 1)[first] + (last - first).astype(np.uint64))
+
+
+def segments(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First and last word (exclusive) of a text's segments, the hashes of their cores and of all their words."""
     if len(hashes) < PASSAGE:
-        return np.zeros(0, np.int64), cores[:0]
-    least = sliding(cores, around, np.minimum)
-    edge = np.zeros(around - 1, np.uint64)
-    kept = np.flatnonzero(sliding(np.concatenate([edge, least, edge]), around, np.maximum) == cores)
-    return kept, cores[kept]
+        none = np.zeros(0, np.int64)
+        return none, none, hashes[:0], hashes[:0]
+    cores = grams(hashes, CORE)
+    least = sliding(np.arange(len(cores)), PASSAGE - CORE + 1, lambda a, b: np.where(cores[b] < cores[a], b, a))
+    first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+    last = np.append(first[1:], len(least)) + PASSAGE - 1
+    return first, last, cores[least[first]], run_hashes(hashes, first, last)
 
 
-def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (s for b in batches for s in slices(b)):
         words = split_words(batch.column("text"))
-        found = [minimisers(words.hash[words.of(d)]) for d in range(batch.num_rows)]
-        rows = np.repeat(np.arange(batch.num_rows), [len(at) for at, _ in found])
+        found = [segments(words.hash[words.of(d)]) for d in range(batch.num_rows)]
+        rows = np.repeat(np.arange(batch.num_rows), [len(f[0]) for f in found])
+        first, last, core, segment = (np.concatenate(x) for x in zip(*found, strict=True))
         yield pa.RecordBatch.from_arrays([
             batch.column("id").take(pa.array(rows)), batch.column("print").take(pa.array(rows)),
-            pa.array(np.diff(words.first)[rows], pa.int32()),
-            pa.array(np.concatenate([np.zeros(0, np.int64), *(at for at, _ in found)]), pa.int32()),
-            pa.array(np.concatenate([np.zeros(0, np.uint64), *(c for _, c in found)]).view(np.int64)),
-        ], ["id", "print", "n_words", "at", "core"])
+            pa.array(np.diff(words.first)[rows], pa.int32()), pa.array(first, pa.int32()), pa.array(last, pa.int32()),
+            pa.array(core.view(np.int64)), pa.array(segment.view(np.int64)),
+        ], ["id", "print", "n_words", "first", "last", "core", "segment"])
 
 
-def same_words(left: np.ndarray, right: np.ndarray) -> int:
-    """Length of the common beginning of two word sequences."""
-    n, size, done = min(len(left), len(right)), 64, 0
-    while done < n:
-        stop = min(n, done + size)
-        differ = left[done:stop] != right[done:stop]
-        if differ.any():
-            return done + int(differ.argmax())
-        done, size = stop, size * 4
-    return n
-
+def text_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of the segments listed in ``parts``."""
+    for batch in (s for b in batches for s in slices(b)):
+        words = split_words(batch.column("text"))
+        parts = batch.column("parts")
+        counts = parts.value_lengths().to_numpy(zero_copy_only=False)
+        first, last = (parts.flatten().field(c).to_numpy() for c in ("first", "last"))
+        sizes = last - first - PASSAGE + 1
+        rows = np.repeat(np.repeat(np.arange(batch.num_rows), counts), sizes)
+        at = np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+        start = words.first[rows] + at
+        yield pa.RecordBatch.from_arrays([
+            batch.column("id").take(pa.array(rows)), batch.column("print").take(pa.array(rows)),
+            pa.array(np.diff(words.first)[rows], pa.int32()), pa.array(at, pa.int32()), pa.array(at + PASSAGE, pa.int32()),
+            pa.array(run_hashes(words.hash, start, start + PASSAGE).view(np.int64)),
+        ], ["id", "print", "n_words", "first", "last", "window"])
 
-def matches(text: np.ndarray, source: np.ndarray, seeds: list[tuple[int, int]]) -> list[Span]:
-    """Extends seeds (position in the text, position in the source) to matches of at least ``PASSAGE`` words.
 
-    Returns the match's start and end in the text, and its start and end in the source.
-    """
-    found: list[Span] = []
-    covered = 0
-    for at, there in sorted(seeds):
-        if at + CORE <= covered:
-            continue
-        left = same_words(text[:at][::-1], source[:there][::-1])
-        right = same_words(text[at:], source[there:])
-        if left + right >= PASSAGE:
-            found.append((at - left, at + right, there - left, there + right))
-            covered = at + right
-    return found
-
-
-def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Joins the ``parts`` of each text that continue one another in the same source, and adds where they lie in bytes."""
     for batch in (s for b in batches for s in slices(b)):
         words = split_words(batch.column("text"))
-        lists = batch.column("sources")
-        counts = np.array(lists.value_lengths().fill_null(0))
-        flat = lists.flatten()
-        others = split_words(flat.field("text"))
-        seeds, ids = flat.field("seeds").to_pylist(), flat.field("id").to_pylist()
-        found = []
-        ends = np.cumsum(counts)
-        for d in range(batch.num_rows):
-            own = words.hash[words.of(d)]
-            found.append([
-                {"source_id": ids[k], "first_word": a, "last_word": b, "source_first_word": c,
-                 "start": int(words.start[words.first[d] + a] - base), "end": int(words.end[words.first[d] + b - 1] - base)}
-                for base in (int(words.text_start[d]),) for k in range(ends[d] - counts[d], ends[d])
-                for a, b, c, _ in matches(own, others.hash[others.of(k)], [(s["at"], s["there"]) for s in seeds[k]])])
+        parts = batch.column("parts")
+        rows = np.repeat(np.arange(batch.num_rows), parts.value_lengths().to_numpy(zero_copy_only=False))
+        source, source_print, first, last, there = (
+            parts.flatten().field(c).to_numpy() for c in ("source_id", "source_print", "first", "last", "source_first"))
+        order = np.lexsort([first, first - there, source_print, source, rows])
+        rows, source, source_print, first, last, there = (x[order] for x in (rows, source, source_print, first, last, there))
+        new = np.append(True, first[1:] > last[:-1])
+        for x in (rows, source, source_print, first - there):
+            new[1:] |= x[1:] != x[:-1]
+        begin = np.flatnonzero(new)
+        last = np.maximum.reduceat(last, begin)
+        order = np.lexsort([first[begin], rows[begin]])
+        begin, last = begin[order], last[order]
+        rows, first = rows[begin], first[begin]
+        base, at = words.text_start[rows], words.first[rows]
+        found = pa.StructArray.from_arrays([
+            pa.array(source[begin]), pa.array(first, pa.int32()), pa.array(last, pa.int32()), pa.array(there[begin], pa.int32()),
+            pa.array(words.start[at + first] - base), pa.array(words.end[at + last - 1] - base),
+        ], ["source_id", "first_word", "last_word", "source_first_word", "start", "end"])
+        bounds = np.searchsorted(rows, np.arange(batch.num_rows + 1))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("print"), pa.array(found, PASSAGES)], ["id", "print", "passages"])
+            [batch.column("id"), batch.column("print"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), found)],
+            ["id", "print", "passages"])
 
 
-PASSAGES = pa.list_(pa.struct([
-    ("source_id", pa.int64()), ("first_word", pa.int32()), ("last_word", pa.int32()), ("source_first_word", pa.int32()),
-    ("start", pa.int64()), ("end", pa.int64())]))
 PASSAGES_SQL = ("array<struct<source_id: bigint, first_word: int, last_word: int, source_first_word: int,"
                 " start: bigint, end: bigint>>")
 
 
+def first_places(places: DataFrame, key: str) -> DataFrame:
+    """``s``, the first of the places with the same ``key``, and their number ``n``."""
+    return places.groupBy(key).agg(F.count("*").alias("n"), F.min(F.struct("n_words", "id", "print", "first", "last")).alias("s"))
+
+
+def later_places(places: DataFrame, first: DataFrame, key: str) -> DataFrame:
+    """The places that are not the first with their ``key``, each with that one as its source."""
+    return (places.join(first.filter("n > 1").select(key, "s"), key)
+            .filter("id != s.id OR print != s.print OR first != s.first")
+            .select("id", "print", F.struct(F.col("s.id").alias("source_id"), F.col("s.print").alias("source_print"),
+                                            "first", "last", F.col("s.first").alias("source_first")).alias("part")))
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages of 50 words or more that a document shares with an earlier one, or with an earlier place in itself.
 
@@ -126,27 +139,30 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     place.  Returns ``id``, ``print`` (a fingerprint of the text) and
     ``passages``: the words (``first_word`` to ``last_word``, exclusive) and
     UTF-8 bytes (``start`` to ``end``) of each, and where it stands in
-    ``source_id``.  Documents without such passages are left out, so null,
-    empty and short texts never appear.  Rows that repeat both id and text are
-    one document.
+    ``source_id``.  They may overlap where parts of a passage have different
+    sources.  Documents without such passages are left out, so null, empty and
+    short texts never appear.  Rows that repeat both id and text are one document.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
     texts = keyed(docs)
-    kept = stored(texts.mapInArrow(suffixes, "id bigint, print bigint, n_words int, at int, core bigint"), "suffixes")
-    first = (kept.groupBy("core").agg(F.count("*").alias("n"), F.min(F.struct("n_words", "id", "print", "at")).alias("s"))
-             .filter("n > 1").select("core", "s"))
-    seeds = (kept.join(first, "core").filter("id != s.id OR print != s.print OR at != s.at")
-             .groupBy("id", "print", F.col("s.id").alias("source_id"), F.col("s.print").alias("source_print"))
-             .agg(F.collect_set(F.struct("at", F.col("s.at").alias("there"))).alias("seeds")))
-    seeds = stored(seeds, "seeds")
-    needed = seeds.select("source_id", "source_print").distinct()
-    sources = (texts.toDF("source_id", "source_print", "source_text").join(needed, ["source_id", "source_print"])
-               .dropDuplicates(["source_id", "source_print"]))
-    beside = (seeds.join(sources, ["source_id", "source_print"]).groupBy("id", "print")
-              .agg(F.collect_list(F.struct(F.col("source_id").alias("id"), F.col("source_text").alias("text"), "seeds")).alias("sources")))
-    pairs = texts.join(beside, ["id", "print"]).select("id", "print", "text", "sources")
-    return pairs.mapInArrow(compare, f"id bigint, print bigint, passages {PASSAGES_SQL}").filter(F.size("passages") > 0)
+    with scratch_folder(spark) as folder:
+        every = stored(texts.mapInArrow(
+            text_segments, "id bigint, print bigint, n_words int, first int, last int, core bigint, segment bigint"), "segments", folder)
+        cores = stored(every.groupBy("core").agg(F.count("*").alias("n"), (F.min("segment") != F.max("segment")).alias("differ"))
+                       .filter("n > 1").drop("n"), "cores", folder)
+        shared = stored(every.join(cores, "core").drop("core"), "shared", folder)
+        first = stored(first_places(shared, "segment"), "first_segments", folder)
+        differ = shared.filter("differ").join(first.select("segment", "s"), "segment").filter(
+            "id = s.id AND print = s.print AND first = s.first")
+        parts = differ.groupBy("id", "print").agg(F.collect_set(F.struct("first", "last")).alias("parts"))
+        windows = stored(texts.join(parts, ["id", "print"]).select("id", "print", "text", "parts").mapInArrow(
+            text_windows, "id bigint, print bigint, n_words int, first int, last int, window bigint"), "windows", folder)
+        first_windows = stored(first_places(windows, "window").filter("n > 1"), "first_windows", folder)
+        found = later_places(shared, first, "segment").union(later_places(windows, first_windows, "window"))
+        found = stored(found.groupBy("id", "print").agg(F.collect_list("part").alias("parts")), "repeats")
+    return texts.join(found, ["id", "print"]).select("id", "print", "text", "parts").mapInArrow(
+        joined, f"id bigint, print bigint, passages {PASSAGES_SQL}")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

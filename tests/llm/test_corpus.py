@@ -85,6 +85,32 @@ def test_repeated_passages_are_cut_but_for_one_place(docs, texts):
         assert r.n_chars == len(r.text)
 
 
+def test_passages_quoted_in_part_by_shorter_documents(spark):
+    rows = []
+    for i in range(0, 90, 3):
+        passage = made_up(60, 1000 + i)
+        quote = " ".join(passage.split()[10:50])
+        rows += [(i, f"{made_up(15, i, 'ijkl')} {quote} {made_up(15, i + 1, 'ijkl')}"),
+                 (i + 1, f"{made_up(60, i, 'mnop')} {passage} {made_up(60, i + 1, 'mnop')}"),
+                 (i + 2, f"{made_up(80, i, 'qrst')} {passage} {made_up(60, i + 1, 'qrst')}")]
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.id: [(p.source_id, p.first_word, p.last_word, p.source_first_word) for p in r.passages] for r in found} == {
+        i + 2: [(i + 1, 80, 140, 60)] for i in range(0, 90, 3)}
+
+
+def test_repeated_words_equal_all_windows(docs, texts):
+    seen, expected = set(), {}
+    for i, words in sorted(((i, (t or "").lower().split()) for i, t in texts.items()), key=lambda x: (len(x[1]), x[0])):
+        for at in range(len(words) - 49):
+            window = tuple(words[at:at + 50])
+            if window in seen:
+                expected.setdefault(i, set()).update(range(at, at + 50))
+            seen.add(window)
+    found = {r.id: {w for p in r.passages for w in range(p.first_word, p.last_word)}
+             for r in repeated_passages.repeated_passages(docs).collect()}
+    assert found == expected
+
+
 def test_clean_and_textless_documents_have_no_repeats(spark):
     rows = [(1, made_up(300, 7)), (2, made_up(300, 8)), (3, None), (4, "")]
     assert repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).count() == 0
