@@ -28,6 +28,10 @@ GROUP_BYTES = 3
 #: The chain starts anew after this many words, so that many stretches are labelled together.
 STRETCH = 64
 STEPS = 40
+#: Labelled documents are held out in so many turns to see how familiar a known language looks.
+TURNS = 4
+#: A text is foreign if it falls this many times as far below their median as the least familiar of them, so all of them stay.
+FOREIGN = 1.25
 
 
 @dataclass
@@ -35,6 +39,10 @@ class Model:
     languages: list[str]
     weights: np.ndarray
     transitions: np.ndarray
+    #: Log frequency of each feature in each language, the least familiarity of its texts, and how much words differ.
+    usual: np.ndarray
+    levels: np.ndarray
+    spread: float
 
 
 def word_features(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,6 +106,50 @@ def marginals(scores: np.ndarray, there: np.ndarray, transitions: np.ndarray) ->
     return both, moves
 
 
+def usual_features(features: np.ndarray, sizes: np.ndarray, number: np.ndarray, label: np.ndarray, n: int) -> np.ndarray:
+    """Log frequency of each feature in the words of each language."""
+    words = np.bincount(number * n + label, minlength=len(sizes) * n).reshape(-1, n)
+    counts = np.stack([np.bincount(features, np.repeat(words[:, k], sizes), FEATURES) for k in range(n)], 1) + 0.5
+    return np.log(counts / counts.sum(0)).astype(np.float32)
+
+
+def familiar_words(usual: np.ndarray, features: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Mean log frequency of each word's features in each language."""
+    return np.add.reduceat(usual[features], np.cumsum(sizes) - sizes) / sizes[:, None]
+
+
+def familiarity(each: np.ndarray, first: np.ndarray, spread: float) -> np.ndarray:
+    """The mean over each text's words, with three standard errors in favour of the text."""
+    done = np.concatenate([np.zeros(1), np.cumsum(each, dtype=np.float64)])
+    counts = np.maximum(np.diff(first), 1)
+    return (done[first[1:]] - done[first[:-1]]) / counts + 3 * spread / np.sqrt(counts)
+
+
+def least_familiarity(features: np.ndarray, sizes: np.ndarray, number: np.ndarray, top: np.ndarray, label: np.ndarray,
+                      first: np.ndarray, n: int) -> tuple[np.ndarray, float]:
+    """The level of each language that its own texts reach when they are held out, and the words' standard deviation.
+
+    ``top`` is the likeliest language of each word, ``label`` that of its text.
+    """
+    turn = np.repeat(np.arange(len(first) - 1) % TURNS, np.diff(first))
+    each = np.zeros(len(number))
+    for k in range(TURNS):
+        out = turn == k
+        usual = usual_features(features, sizes, number[~out], top[~out], n)
+        each[out] = familiar_words(usual, features, sizes)[number[out], top[out]]
+    spread = float(each.std()) if len(each) else 0.0
+    some = np.diff(first) > 0
+    found, language = familiarity(each, first, spread)[some], label[first[:-1][some]]
+    levels = np.full(n, -np.inf)
+    for k in np.unique(language):
+        low, middle = np.percentile(found[language == k], [0, 50])
+        levels[k] = middle - FOREIGN * (middle - low)
+    known = np.isfinite(levels)
+    if known.any():  # the sample may lack a language's oddest texts, so none is held to more than most are
+        levels[known] = np.minimum(levels[known], np.median(levels[known]))
+    return levels, spread
+
+
 def fit(texts: list[str], languages: list[str]) -> Model:
     """Maximises the likelihood of the texts' languages as labels of their words, by resilient gradient steps."""
     names = sorted(set(languages))
@@ -129,11 +181,13 @@ def fit(texts: list[str], languages: list[str]) -> Model:
             np.clip(rate, 1e-4, 0.5, out=rate)
             value += np.sign(slope) * rate * (np.abs(slope) > 1e-3)
             old[:] = slope
-    return Model(names, weights.astype(np.float32), transitions)
+    top = likely.reshape(-1, n)[cell].argmax(1)
+    return Model(names, weights.astype(np.float32), transitions, usual_features(features, sizes, number, top, n),
+                 *least_familiarity(features, sizes, number, top, label, words.first, n))
 
 
 def no_model() -> Model:
-    return Model([], np.zeros((FEATURES, 0), np.float32), np.zeros((0, 0)))
+    return Model([], np.zeros((FEATURES, 0), np.float32), np.zeros((0, 0)), np.zeros((FEATURES, 0), np.float32), np.zeros(0), 0.0)
 
 
 def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +196,8 @@ def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     model = fit(*map(list, zip(*rows, strict=True))) if rows else no_model()
     yield pa.RecordBatch.from_arrays(
         [pa.array([model.languages], pa.list_(pa.string())), pa.array([model.weights.tobytes()]),
-         pa.array([model.transitions.tobytes()])], ["languages", "weights", "transitions"])
+         pa.array([model.transitions.tobytes()]), pa.array([model.usual.tobytes()]), pa.array([model.levels.tobytes()]),
+         pa.array([model.spread])], ["languages", "weights", "transitions", "usual", "levels", "spread"])
 
 
 def fit_sample(docs: DataFrame) -> Model:
@@ -159,24 +214,27 @@ def fit_sample(docs: DataFrame) -> Model:
     share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, FIT_DOCUMENTS / r["count"]))])[F.col("lang")]
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
     found = known.filter(chance < share).select("text", "lang").repartition(1).mapInArrow(
-        fit_batches, "languages array<string>, weights binary, transitions binary").collect()
+        fit_batches, "languages array<string>, weights binary, transitions binary, usual binary, levels binary, spread double").collect()
     if not found:
         return no_model()
     names, n = found[0]["languages"], len(found[0]["languages"])
     return Model(names, np.frombuffer(found[0]["weights"], np.float32).reshape(FEATURES, n),
-                 np.frombuffer(found[0]["transitions"]).reshape(n, n))
+                 np.frombuffer(found[0]["transitions"]).reshape(n, n), np.frombuffer(found[0]["usual"], np.float32).reshape(FEATURES, n),
+                 np.frombuffer(found[0]["levels"]), found[0]["spread"])
 
 
 def label(docs: DataFrame, model: Model) -> DataFrame:
-    """Replaces ``text`` by ``lang_pred``, ``score`` (the language's mean probability over the text's words) and ``runs``.
+    """Replaces ``text`` by ``lang_pred``, ``score`` (the language's mean probability over the text's words), ``runs`` and ``known``.
 
     ``runs`` gives each stretch of words in one language: ``lang``, ``first_word``,
     ``last_word`` (exclusive).  A text without a letter, and every text if the
-    model knows no language, is ``und`` with score 0 and no runs.
+    model knows no language, is ``und`` with score 0 and no runs.  ``known`` is
+    false for these and for texts whose words are too unusual in the languages
+    they are labelled with: ``lang_pred`` is only the nearest language then.
     """
     prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    rest = [c for c in docs.columns if c not in ("text", "lang_pred", "score", "runs")]
+    rest = [c for c in docs.columns if c not in ("text", "lang_pred", "score", "runs", "known")]
     lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +243,7 @@ def label(docs: DataFrame, model: Model) -> DataFrame:
         for batch in (s for b in batches for s in slices(b)):
             words = split_words(batch.column("text"))
             counts = np.diff(words.first)
-            best, score = np.full(len(counts), n), np.zeros(len(counts))
+            best, score, known = np.full(len(counts), n), np.zeros(len(counts)), np.zeros(len(counts), bool)
             marks, bounds = np.zeros(0, np.int64), np.zeros(len(counts) + 1, np.int64)
             top = marks
             if n and len(words.hash):
@@ -201,6 +259,8 @@ def label(docs: DataFrame, model: Model) -> DataFrame:
                 some = counts > 0
                 best[some], score[some] = share[some].argmax(1), np.clip(share[some].max(1), 0, 1)
                 top = likely.argmax(1)
+                each = familiar_words(model.usual, features, sizes)[number, top]
+                known[some] = familiarity(each, words.first, model.spread)[some] >= model.levels[best[some]]
                 new = np.append(True, top[1:] != top[:-1])
                 new[words.first[:-1][some]] = True
                 marks = np.flatnonzero(new)
@@ -212,10 +272,11 @@ def label(docs: DataFrame, model: Model) -> DataFrame:
                 pa.array(ends - words.first[text], pa.int32())], ["lang", "first_word", "last_word"])
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in rest), names.take(pa.array(best)), pa.array(score),
-                 pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), runs)], [*rest, "lang_pred", "score", "runs"])
+                 pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), runs), pa.array(known)],
+                [*rest, "lang_pred", "score", "runs", "known"])
 
     added = StructType.fromDDL(
-        "lang_pred string, score double, runs array<struct<lang: string, first_word: int, last_word: int>>")
+        "lang_pred string, score double, runs array<struct<lang: string, first_word: int, last_word: int>>, known boolean")
     schema = StructType(docs.select(*rest).schema.fields + added.fields)
     return docs.select(*rest, lettered.alias("text")).mapInArrow(run, schema)
 
@@ -223,10 +284,10 @@ def label(docs: DataFrame, model: Model) -> DataFrame:
 def in_known_language(docs: DataFrame) -> DataFrame:
     """The documents written in one of the corpus's own labelled languages, all columns kept.
 
-    Texts without a letter go, and all documents if none has a label.
+    Texts without a letter and texts in other languages go, and all documents if none has a label.
     """
     found = label(docs.select(F.struct("*").alias("doc"), "text"), fit_sample(docs))
-    return found.filter("lang_pred != 'und'").select("doc.*")
+    return found.filter("known").select("doc.*")
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

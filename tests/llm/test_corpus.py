@@ -212,6 +212,14 @@ def test_language_of_words_in_mixed_text(spark):
     assert [(found[i].lang_pred, found[i].score) for i in (3, 4, 5)] == [("und", 0.0)] * 3
 
 
+def test_documents_in_other_languages_go(spark):
+    letters = {"aa": "abcdefgh", "bb": "mnopqrst", None: "uvwxyzij"}
+    rows = [(i, made_up(80, i, letters[lang]), lang) for i in range(120) for lang in [("aa", "bb", "aa", "bb", None)[i % 5]]]
+    rows.append((200, f"{made_up(40, 910, letters['aa'])} {made_up(40, 911, letters['bb'])}", None))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert {r.doc_id for r in language.in_known_language(docs).collect()} == {200, *(i for i in range(120) if i % 5 < 4)}
+
+
 def test_toxic_passages(spark):
     rows = [(i, f"{made_up(80, i)} {'zork blarg! zork' if i % 4 == 0 else ''} {made_up(80, 500 + i)}", int(i % 4 == 0)) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
