@@ -10,7 +10,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -30,6 +32,34 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/stockflow/{name}/{uuid.uuid4().hex}"
 
 
+def job_dir(spark: SparkSession, name: str, *inputs: str) -> str:
+    """The folder in which a job over these input files keeps its progress.
+
+    The same files give the same folder, so a job that stopped goes on where it
+    was.  A file that was added, replaced or removed gives another one.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(inputs))
+    state = files.agg(F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))).first()[0]
+    return f"{checkpoint_root(spark)}/stockflow/{name}/input{state or 0}"
+
+
+def read_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before its first row was written."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Writes a result as a table in a new folder of the shared working folder, and reads it from there."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Materialise a small intermediate result reliably and cut its lineage.
 

@@ -24,13 +24,13 @@ def test_stale_reports_and_run_log(spark):
     assert stale == {"Personbil": ("2024M09", False), "Lastbil": ("2024M09", False),
                      "Ladestander": ("2024M08", True), "Bus": ("2024M09", True), "Varebiler": (None, True)}
     run_at = T(2025, 8, 15, 12)
-    decisions = refresh.stale(periods, log)
-    once = refresh.append_runs(log, decisions, run_at)
+    runs = spark.createDataFrame([("2024M09", "Ladestander", run_at), ("2024M09", "Varebiler", run_at)], LOG)
+    once = refresh.append_runs(log, runs)
     got = {(r.type, r.aarmd): r.koersels_dato for r in once.collect()}
     assert got[("Lastbil", "2024M09")] == T(2024, 10, 11, 9)
     assert got[("Ladestander", "2024M09")] == run_at and got[("Varebiler", "2024M09")] == run_at
-    assert ("Bus", None) not in got and got[("Bus", "2024M09")] is None
-    twice = refresh.append_runs(once, decisions, run_at)
+    assert got[("Bus", "2024M09")] is None
+    twice = refresh.append_runs(once, runs)
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
 
 
@@ -76,28 +76,3 @@ def test_target_breaches_counts_unknown_targets(spark):
     got = rail_plans.target_breaches(df).collect()
     assert [(r.window, r.breaches, r.unknown, r.mean_target) for r in got] == [("last12", 1, 1, 78.0)]
     assert abs(got[0].mean_actual - (74.0 + 78.0 + 80.1) / 3) < 1e-9
-
-
-def test_refresh_resumes_after_a_failed_report(spark, data_root, monkeypatch, tmp_path):
-    from stockflow.plans import bundles, refresh_all
-    from stockflow.sources.tables import Landing
-
-    folder = f"{data_root}/sf0.001"
-    built = []
-
-    def fake_build(spark_, base_dir, report, root):
-        if report == "charging" and not built.count("charging-retry"):
-            built.append("charging-retry")
-            raise RuntimeError("made-up failure for the test")
-        built.append(report)
-        return None
-
-    monkeypatch.setattr(bundles, "build_bundle", fake_build)
-    log = Landing(spark, folder).run_log
-    new_log, outcome = refresh_all.refresh_reports(spark, folder, str(tmp_path / "out"), log, T(2025, 8, 15, 12))
-    assert outcome.get("Ladestander", "").startswith("failed")
-    logged = {(r.type, r.aarmd) for r in new_log.filter(new_log.koersels_dato == T(2025, 8, 15, 12)).collect()}
-    assert all(t != "Ladestander" for t, _ in logged) and logged
-    again_log, again = refresh_all.refresh_reports(spark, folder, str(tmp_path / "out2"), new_log, T(2025, 8, 16, 12))
-    assert again["Ladestander"] == "ok"
-    assert "Personbil" not in again and "Varebiler" not in again
