@@ -26,11 +26,15 @@ CURVE_FIRST_YEAR, CURVE_LAST_YEAR = 2022, 2026
 CURVE_TRACK_FROM = 2023
 
 
-def national_car_slice() -> Column:
-    """Whole-country car stock over all usages, and new cars over all owners."""
+def car_slice() -> Column:
+    """Car stock over all usages, and new cars over all owners."""
     stock = (F.col("cube") == "BST10") & (F.col("vehicle_type") == "4110") & (F.col("usage") == "1000")
     new = (F.col("cube") == "NYR11") & (F.col("owner") == "1000")
-    return (F.col("area") == "000") & (stock | new)
+    return stock | new
+
+
+def national_car_slice() -> Column:
+    return (F.col("area") == "000") & car_slice()
 
 
 def fuel_monthly(cells: DataFrame, labels: DataFrame) -> DataFrame:

@@ -51,12 +51,10 @@ def valid_rows(cells: DataFrame, labels: DataFrame) -> DataFrame:
 
 def rejected_rows(cells: DataFrame, labels: DataFrame) -> DataFrame:
     """Every invalid row, repeats kept, with its reason ('bad_tid' is checked first)."""
-    areas = codes_of(labels, "area")
-    bad_tid = cells.filter(~is_month_code("tid")).withColumn("reason", F.lit(BAD_TID))
-    bad_area = (cells.filter(is_month_code("tid"))
-                .join(areas, cells["area"] == areas["code"], "left_anti")
-                .withColumn("reason", F.lit(UNKNOWN_AREA)))
-    return bad_tid.unionByName(bad_area).select(*cells.columns, "reason")
+    areas = codes_of(labels, "area").withColumnRenamed("code", "__code")
+    reason = F.when(~is_month_code("tid"), F.lit(BAD_TID)).when(F.col("__code").isNull(), F.lit(UNKNOWN_AREA))
+    return (cells.join(areas, cells["area"] == areas["__code"], "left").withColumn("reason", reason)
+            .filter("reason IS NOT NULL").select(*cells.columns, "reason"))
 
 
 # Restatement order packed into one DECIMAL(38,0): loaded_at in microseconds since 1970
@@ -112,6 +110,45 @@ def current_cells(cells: DataFrame, labels: DataFrame, where: Column | None = No
     return newest_per_cell(valid_rows(cells, labels))
 
 
+def histories(rows: DataFrame) -> DataFrame:
+    """One row per cell with its whole ``history``: every restatement once, oldest first.
+
+    Repeated rows collapse before the shuffle.  A history has at most one entry
+    per download, however many rows the cube has.
+    """
+    entry = F.struct("loaded_at", "extract_id", "value")
+    return rows.groupBy(*CELL_KEY).agg(F.sort_array(F.collect_set(entry)).alias("history"))
+
+
+def newest_of(folded: DataFrame) -> DataFrame:
+    """The current table from cells with histories."""
+    last = F.element_at("history", -1)
+    return folded.select(*CELL_KEY, month_code_to_date("tid").alias("period"), last["value"].alias("value"),
+                         last["extract_id"].alias("extract_id"), last["loaded_at"].alias("loaded_at"))
+
+
+def restatement_counts(folded: DataFrame) -> DataFrame:
+    """Per download: the cells it delivered, restated, revised, and those that no later download restated."""
+    older = F.get("history", F.col("at") - 1)
+    entries = folded.select("history", F.posexplode("history").alias("at", "entry"))
+    again = F.col("at") > 0
+    return entries.groupBy(F.col("entry.extract_id").alias("extract_id")).agg(
+        F.count("*").alias("cells"), F.count_if(again).alias("restated"),
+        F.count_if(again & ~F.col("entry.value").eqNullSafe(older["value"])).alias("revised"),
+        F.count_if(F.col("at") == F.size("history") - 1).alias("in_snapshot"))
+
+
+def versions(folded: DataFrame) -> DataFrame:
+    """Every value a cell has had, with the time from which and to which it held."""
+    at_once = F.filter("history", lambda x, i: ~x["loaded_at"].eqNullSafe(F.get("history", i + 1)["loaded_at"]))
+    kept = folded.withColumn("history", at_once)
+    changes = F.filter("history", lambda x, i: (i == 0) | ~x["value"].eqNullSafe(F.get("history", i - 1)["value"]))
+    kept = kept.withColumn("history", changes).select(*CELL_KEY, "history", F.posexplode("history").alias("at", "entry"))
+    return kept.select(*CELL_KEY, (F.col("at") + 1).alias("version"), month_code_to_date("tid").alias("period"),
+                       F.col("entry.value").alias("value"), F.col("entry.loaded_at").alias("valid_from"),
+                       F.get("history", F.col("at") + 1)["loaded_at"].alias("valid_to"))
+
+
 def slice_where(cube: str | Sequence[str] | None = None, area: str | None = None, vehicle_type: str | None = None,
                 usage: str | None = None, owner: str | None = None) -> Column:
     """Predicate selecting a cube slice by codes."""

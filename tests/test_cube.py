@@ -124,3 +124,69 @@ def test_upsert_current_cube_is_idempotent(spark):
     quarantined = spark.read.parquet(f"{root}/quarantine")
     newest = quarantined.agg({"version": "max"}).first()[0]
     assert quarantined.filter(quarantined.version == newest).count() == 2
+
+
+def test_upsert_rewrites_only_changed_months(spark, tmp_path):
+    from stockflow.plans import cube_quality
+
+    def update(rows):
+        return cube_quality.upsert_current_cube(spark, rows, labels(spark), f"{tmp_path}/current", f"{tmp_path}/quarantine")
+
+    def files():
+        return {str(f) for f in (tmp_path / "current" / "cells").rglob("*.parquet")}
+
+    assert update(cells(spark)) == ["2024M01", "2024M03"]
+    before = files()
+    assert update(cells(spark)) == [] and files() == before
+    late = spark.createDataFrame([  # made up: a newer restatement, and one that is older than the current value
+        (9, "BST10", "000", "4110", "1000", None, "20150", "2024M03", 5, T(2025, 9, 1)),
+        (0, "BST10", "000", "4110", "1000", None, "20150", "2024M01", 5, T(2024, 1, 1))], CELLS)
+    assert update(late) == ["2024M03"]
+    assert all("tid=2024M03" in f for f in files() - before)
+    got = cube_quality.read_current_cube(spark, f"{tmp_path}/current")
+    want = cube.current_cells(cells(spark).unionByName(late), labels(spark)).select(*cube.CURRENT_COLUMNS)
+    assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def plain_histories(rows) -> dict:
+    """Valid restatements per cell, each once, oldest first."""
+    found: dict = {}
+    for r in {tuple(r) for r in rows}:
+        row = dict(zip(["extract_id", *cube.CELL_KEY, "value", "loaded_at"], r, strict=True))
+        if row["area"] in ("000", "00001") and row["tid"][4:5] == "M" and len(row["tid"]) == 7:
+            found.setdefault(tuple(row[c] for c in cube.CELL_KEY), []).append((row["loaded_at"], row["extract_id"], row["value"]))
+    return {cell: sorted(h, key=lambda x: x[:2]) for cell, h in found.items()}
+
+
+def random_cells(spark):
+    """Made-up downloads that restate a few cells often, with repeated rows and suppressed values."""
+    import random
+
+    pick = random.Random(5)
+    rows = {(e, a, f"2024M0{m}"): (e, "BST10", a, "4110", "1000", None, "20150", f"2024M0{m}", pick.choice([1, 2, None]),
+                                   T(2025, 1 + e // 3, 1)) for e in range(20) for a in ("000", "00001", "7") for m in (1, 2, 3)
+            if pick.random() < 0.6}
+    return spark.createDataFrame([*rows.values(), *list(rows.values())[:15]], CELLS)
+
+
+def test_restatement_counts_and_versions_equal_plain_histories(spark):
+    rows = random_cells(spark)
+    folded = cube.histories(cube.valid_rows(rows, labels(spark)))
+    counts: dict = {}
+    versions = set()
+    for cell, history in plain_histories(rows.select("extract_id", *cube.CELL_KEY, "value", "loaded_at").collect()).items():
+        for i, (_, extract, value) in enumerate(history):
+            c = counts.setdefault(extract, [0, 0, 0, 0])
+            c[0] += 1
+            c[1] += i > 0
+            c[2] += i > 0 and history[i - 1][2] != value
+            c[3] += i == len(history) - 1
+        held = [h for i, h in enumerate(history) if i + 1 == len(history) or history[i + 1][0] != h[0]]
+        held = [h for i, h in enumerate(held) if not i or held[i - 1][2] != h[2]]
+        for i, (at, _, value) in enumerate(held):
+            versions.add((*cell, i + 1, value, at, held[i + 1][0] if i + 1 < len(held) else None))
+    assert {r[0]: list(r[1:]) for r in cube.restatement_counts(folded).collect()} == counts
+    got = cube.versions(folded).drop("period").collect()
+    assert {tuple(r) for r in got} == versions and len(got) == len(versions)
+    want = cube.current_cells(rows, labels(spark)).select(*cube.CURRENT_COLUMNS)
+    assert rows_of(cube.newest_of(folded).select(*cube.CURRENT_COLUMNS).collect()) == rows_of(want.collect())

@@ -42,6 +42,11 @@ def test_cube_stream_restart_equals_batch(spark, data_root):
     want = cube.current_cells(src, labels).select(*cube.CURRENT_COLUMNS)
     assert rows_of(got.collect()) == rows_of(want.collect())
     assert table.rejected().count() == cube.rejected_rows(src, labels).count()
+    snapshot, counts = table.compact()
+    counts = counts.collect()
+    assert rows_of(counts) == rows_of(cube.restatement_counts(cube.histories(cube.valid_rows(src, labels))).collect())
+    assert sum(r.in_snapshot for r in counts) == sum(r.cells - r.restated for r in counts) == want.count()
+    assert rows_of(spark.read.parquet(snapshot).select(*want.columns).collect()) == rows_of(want.collect())
 
 
 def test_refresh_on_arrival_equals_batch(spark, data_root):
@@ -49,9 +54,11 @@ def test_refresh_on_arrival_equals_batch(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.001/cube_labels.parquet")
     landing = tempfile.mkdtemp(prefix="stockflow-land-")
     move_in(parts, landing)
-    got = cube_stream.car_sales_on_arrival(spark, landing, labels, tempfile.mkdtemp(prefix="stockflow-state-"),
-                                           "*.parquet", max_files_per_trigger=1)
+    state = tempfile.mkdtemp(prefix="stockflow-state-")
+    got = cube_stream.car_sales_on_arrival(spark, landing, labels, state, "*.parquet", max_files_per_trigger=1)
     want = cars.sales_year_plus_latest(cars.fuel_monthly(src, labels))
+    again = cube_stream.car_sales_on_arrival(spark, landing, labels, state, "*.parquet")
+    assert rows_of(again.collect()) == rows_of(got.collect())
     assert rows_of(got.select(*want.columns).collect()) == rows_of(want.collect())
 
 
