@@ -9,10 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.functions.dates import month_number_from_abbr
 from stockflow.plans import buses, cars, charging, climate, rail, trucks, used_imports, vans
 from stockflow.sinks.files import write_bundle, write_delimited
 from stockflow.sources import forecast, workbooks
@@ -152,19 +151,12 @@ REPORT_DATASETS: dict[str, Callable[[Landing], dict[str, DataFrame]]] = {
 }
 
 
-def calendar_order() -> Column:
-    """Orders month abbreviations by the calendar, the year to date last."""
-    return F.coalesce(month_number_from_abbr("maaned"), F.lit(13))
-
-
 def build_bundle(spark: SparkSession, base_dir: str, report: str, root: str) -> DataFrame:
     """Builds one report's datasets from the tables under ``base_dir`` and writes them under ``root``."""
     index = write_bundle(spark, REPORT_DATASETS[report](Landing(spark, base_dir)), root)
     if report == "rail":
-        write_delimited(spark.read.parquet(f"{root}/rail_punctuality"), f"{root}/punctuality_csv",
-                        ["operator", "tog_type", "series", "aar", calendar_order()])
-        write_delimited(spark.read.parquet(f"{root}/rail_reliability"), f"{root}/reliability_csv",
-                        ["operator", "stock_type", "series", "aar", calendar_order()])
+        write_delimited(spark.read.parquet(f"{root}/rail_punctuality"), f"{root}/punctuality_csv", rail.published_order("tog_type"))
+        write_delimited(spark.read.parquet(f"{root}/rail_reliability"), f"{root}/reliability_csv", rail.published_order("stock_type"))
     return index
 
 

@@ -10,15 +10,15 @@ from stockflow.operators import metrics
 from stockflow.rules import BUS_NEW_EXCLUDED_USAGES, BUS_SHOWN_USAGES, BUS_SPECIAL_USAGE, bus_fuel_group
 from stockflow.sources import workbooks
 from stockflow.sources.tables import Landing
-from stockflow.workspace import stage
+from stockflow.workspace import saved, stage
 
 
-def _not_special(df: DataFrame) -> DataFrame:
+def not_special(df: DataFrame) -> DataFrame:
     return df.filter(F.coalesce(F.col("usage") != BUS_SPECIAL_USAGE, F.lit(True)))
 
 
 def stock_yearly(stock: DataFrame) -> DataFrame:
-    national = _not_special(stock).groupBy("snapshot", "fuel_group").agg(F.sum("stock").alias("stock"))
+    national = not_special(stock).groupBy("snapshot", "fuel_group").agg(F.sum("stock").alias("stock"))
     snap = metrics.period_end_snapshot(national, "snapshot")
     snap = snap.select("snapshot", period_end_label("snapshot").alias("label"), "fuel_group", "stock")
     return metrics.with_share(snap, "stock", ["snapshot"], "share", None)
@@ -32,8 +32,16 @@ def stock_by_usage(stock: DataFrame) -> DataFrame:
     return metrics.with_share(snap, "stock", ["usage", "snapshot"], "share", None)
 
 
+def stock_by_area(stock: DataFrame) -> DataFrame:
+    """Stock per area and fuel group at the last snapshot that the area has in each year."""
+    rows = not_special(stock).groupBy("area", "snapshot", "fuel_group").agg(F.sum("stock").alias("stock"))
+    snap = metrics.period_end_snapshot(rows, "snapshot", ["area"])
+    snap = snap.select("area", "snapshot", period_end_label("snapshot").alias("label"), "fuel_group", "stock")
+    return metrics.with_share(snap, "stock", ["area", "snapshot"], "share", None)
+
+
 def sales_year_plus_latest(new: DataFrame) -> DataFrame:
-    rows = _not_special(new).withColumn("fuel_group", bus_fuel_group("fuel_raw")).groupBy(
+    rows = not_special(new).withColumn("fuel_group", bus_fuel_group("fuel_raw")).groupBy(
         "quarter", "fuel_group").agg(F.sum("count").alias("count"))
     return metrics.year_plus_latest(rows, "quarter", "fuel_group", "count", latest_label=quarter_label,
                                     year_end=lambda d: F.quarter(d) == 4, drop_zero=True).select(
@@ -59,8 +67,8 @@ def _new(spark: SparkSession, base_dir: str, staged: bool = True) -> DataFrame:
 
 
 def bus_stock_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All bus stock workbooks as buses per area, snapshot, usage and fuel group."""
-    return _stock(spark, base_dir)
+    """All bus stock workbooks as buses per area, snapshot, usage and fuel group, written as a table."""
+    return saved(_stock(spark, base_dir), "bus_stock")
 
 
 def bus_stock_yearly(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,6 +81,11 @@ def bus_stock_by_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     return stock_by_usage(_stock(spark, base_dir))
 
 
+def bus_stock_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bus stock per area and fuel group at each year's last snapshot, special-purpose buses excluded."""
+    return stock_by_area(_stock(spark, base_dir))
+
+
 def bus_new_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each area's newest bus registration workbook as counts per complete quarter, usage and fuel."""
     return _new(spark, base_dir, staged=False)

@@ -13,7 +13,7 @@ from stockflow.operators.reshape import level_rank
 from stockflow.rules import ALL_FUELS, CAR_FUEL_ORDER, OTHER_FUELS, fuel_class
 from stockflow.sources import cube
 from stockflow.sources.tables import Landing
-from stockflow.workspace import stage
+from stockflow.workspace import saved, stage
 
 STOCK, NEW = "stock", "new"
 
@@ -241,8 +241,8 @@ def car_fuel_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def car_sales_year_plus_latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Yearly new cars per fuel group plus the newest month, with fuel shares."""
-    return sales_year_plus_latest(_monthly(spark, base_dir))
+    """Yearly new cars per fuel group plus the newest month, with fuel shares, written into a car report bundle."""
+    return saved(sales_year_plus_latest(_monthly(spark, base_dir)), "cars_report_bundle", "car_sales_year_plus_latest")
 
 
 def car_stock_period_end(spark: SparkSession, base_dir: str) -> DataFrame:

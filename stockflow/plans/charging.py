@@ -10,7 +10,7 @@ from stockflow.operators import metrics, timeseries
 from stockflow.rules import CHARGER_CLASS_COLUMNS
 from stockflow.sources import cube, workbooks
 from stockflow.sources.tables import Landing
-from stockflow.workspace import stage
+from stockflow.workspace import saved, stage
 
 
 def outlets_monthly(rows: DataFrame) -> DataFrame:
@@ -95,8 +95,12 @@ def _monthly(spark: SparkSession, base_dir: str, staged: bool = True) -> DataFra
 
 
 def charger_outlets_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Spliced charge-point extracts as outlets per month and charging class from 2020."""
-    return _monthly(spark, base_dir, staged=False)
+    """Spliced charge-point extracts as outlets per month and charging class from 2020, written as a table.
+
+    Outlet cells that are no number count 0 there and go to a quarantine table.
+    """
+    saved(charger_bad_values(spark, base_dir), "charger_quarantine")
+    return saved(_monthly(spark, base_dir, staged=False), "charger_outlets_monthly")
 
 
 def charger_bad_values(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.operators.combine import null_safe_join
 from stockflow.plans import cars, trucks, vans
-from stockflow.rules import OTHER_FUELS
+from stockflow.rules import ALL_FUELS, OTHER_FUELS
 from stockflow.sources import forecast, workbooks
 from stockflow.sources.tables import Landing
+from stockflow.workspace import stage
 
 UNDEFINED_MODE = r"defineret|definieret"
 
@@ -33,15 +34,49 @@ def emissions_sector_totals(family: DataFrame) -> DataFrame:
     return rows.groupBy("sektor", "aar").agg(F.sum("vaerdi").alias("tonnes"))
 
 
+def display_divisor(peak: str) -> Column:
+    """1, 1,000 or 1,000,000 and so on, by the number of digits of the largest value."""
+    digits = F.length(F.floor(F.abs(F.col(peak))).cast("bigint").cast("string"))
+    return F.pow(F.lit(10), F.floor((digits - 1) / 3) * 3).cast("bigint")
+
+
+def display_unit(divisor: str) -> Column:
+    return F.when(F.col(divisor) == 1000, F.lit("tus.")).when(F.col(divisor) == 1000000, F.lit("mio."))
+
+
+#: Years that the chart of new cars shows.
+SALES_CHART_YEARS = 6
+
+
+def stacked_columns(sales: DataFrame, by_fuel: DataFrame, emissions: DataFrame) -> DataFrame:
+    """The stacked columns of all charts: ``chart``, ``panel``, ``aar`` and the column's ``total``."""
+    newest = sales.select(F.max("year")).scalar()
+    shown = sales.filter((F.col("kind") == "latest") | (F.col("year") > newest - SALES_CHART_YEARS))
+
+    def total(value: str) -> Column:
+        return F.sum(F.coalesce(F.col(value).cast("double"), F.lit(0.0))).alias("total")
+
+    cars_sold = shown.groupBy("kind", F.col("year").alias("aar")).agg(total("registrations")).select(
+        F.lit("nysalg").alias("chart"), F.lit("Personbil").alias("panel"), "aar", "total")
+    vehicles = by_fuel.filter(F.col("drivmiddel") != ALL_FUELS).groupBy(
+        F.col("dataset").alias("chart"), F.col("type").alias("panel"), "aar").agg(total("vaerdi"))
+    modes = emissions.groupBy(F.lit("udledninger").alias("chart"), F.col("sektor").alias("panel"), "aar").agg(total("tonnes"))
+    return cars_sold.unionByName(vehicles).unionByName(modes)
+
+
+def stack_peaks(columns: DataFrame) -> DataFrame:
+    """The highest column of every panel, with the unit in which its axis is written; the earliest year on ties."""
+    top = columns.groupBy("chart", "panel").agg(F.max(F.struct("total", (-F.col("aar")).alias("minus_year"))).alias("top"))
+    top = top.select("chart", "panel", F.col("top.total").alias("peak"), (-F.col("top.minus_year")).alias("peak_year"))
+    return top.withColumn("divisor", display_divisor("peak")).withColumn("unit", display_unit("divisor"))
+
+
 def magnitude_scale(by_fuel: DataFrame) -> DataFrame:
     """Per dataset and type a display divisor of 1, 1,000 or 1,000,000 chosen from the largest value."""
     peaks = by_fuel.groupBy("dataset", "type").agg(F.max("vaerdi").alias("__m"))
-    digits = F.length(F.floor(F.abs(F.col("__m"))).cast("bigint").cast("string"))
-    divisor = F.pow(F.lit(10), F.floor((digits - 1) / 3) * 3).cast("bigint")
-    peaks = peaks.select("dataset", "type", divisor.alias("divisor"))
+    peaks = peaks.select("dataset", "type", display_divisor("__m").alias("divisor"))
     out = by_fuel.join(peaks, ["dataset", "type"])
-    unit = F.when(F.col("divisor") == 1000, F.lit("tus.")).when(F.col("divisor") == 1000000, F.lit("mio."))
-    return out.select("dataset", "type", "drivmiddel", "aar", "divisor", unit.alias("unit"),
+    return out.select("dataset", "type", "drivmiddel", "aar", "divisor", display_unit("divisor").alias("unit"),
                       (F.col("vaerdi") / F.col("divisor")).alias("scaled"))
 
 
@@ -98,6 +133,13 @@ def _family(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast.family_rows(Landing(spark, base_dir).forecast_rows)
 
 
+def chart_stack_peaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The largest stacked total of every car-sales and projection chart, so that charts can share an axis."""
+    land, family = Landing(spark, base_dir), _family(spark, base_dir)
+    sales = cars.sales_year_plus_latest(stage(cars.fuel_monthly(land.cube_cells, land.cube_labels)))
+    return stack_peaks(stacked_columns(sales, stock_sales_by_fuel(family), emissions_by_mode(family)))
+
+
 def forecast_family_read(spark: SparkSession, base_dir: str) -> DataFrame:
     """The projection file family tagged with dataset and vintage, fuel names harmonised."""
     return _family(spark, base_dir)

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.dates import DANISH_MONTH_ABBR, month_number_from_abbr
 from stockflow.functions.numbers import parse_decimal_text
+from stockflow.operators.numbering import numbered
 from stockflow.operators.timeseries import latest_rows
+from stockflow.sinks.files import write_delimited
 from stockflow.sources import rail
 from stockflow.sources.tables import Landing
-from stockflow.workspace import stage
+from stockflow.workspace import new_run_dir, stage
 
 PUNCTUALITY_SHEETS = ["Kundepunktlighed", "Kunderettidighed"]
 RELIABILITY_SHEET = "MDBF"
@@ -72,7 +74,7 @@ def reliability_series(rows: DataFrame, pages: DataFrame) -> DataFrame:
     label = F.col("row_label")
     series = F.when(label == "MDBF", F.lit("actual")).when(label.startswith("Kontraktkrav"), F.lit("target"))
     km = F.bround(parse_decimal_text("value"), 0).cast("bigint")
-    book = picked.select("operator", F.regexp_replace("title", "^Materiel ", "").alias("stock_type"),
+    book = picked.select("operator", rail.stock_type(F.regexp_replace("title", "^Materiel ", "")).alias("stock_type"),
                          series.alias("series"), "aar", _maaned(F.col("col")).alias("maaned"), km.alias("km"))
     book = book.filter(F.col("series").isNotNull() & (F.col("km").isNotNull() | (F.col("aar") < BLANKS_DROPPED_FROM)))
     reports = _later_reports(rail.reliability_lines(pages), newest).select(
@@ -86,18 +88,24 @@ def _monthly(df: DataFrame) -> DataFrame:
     return df.filter(m.isNotNull()).withColumn("month", m).withColumn("period", F.make_date("aar", "month", F.lit(1)))
 
 
-def target_breaches(punct: DataFrame) -> DataFrame:
-    rows = _monthly(punct)
-    per_month = rows.groupBy("operator", "tog_type", "period").agg(
-        F.max(F.when(F.col("series") == "actual", F.col("pct"))).alias("actual"),
-        F.max(F.when(F.col("series") == "target", F.col("pct"))).alias("target"))
+def published_order(kind: str) -> list[str | Column]:
+    """The order of a published series: months by the calendar, the year to date last."""
+    return ["operator", kind, "series", "aar", F.coalesce(month_number_from_abbr("maaned"), F.lit(13))]
+
+
+def target_breaches(series: DataFrame, kind: str = "tog_type", value: str = "pct") -> DataFrame:
+    """Means and months below target over an operator's last twelve months and the twelve before, per ``kind``."""
+    rows = _monthly(series)
+    per_month = rows.groupBy("operator", kind, "period").agg(
+        F.max(F.when(F.col("series") == "actual", F.col(value))).alias("actual"),
+        F.max(F.when(F.col("series") == "target", F.col(value))).alias("target"))
     periods = rows.select("operator", "period").distinct()
     ranked = periods.withColumn("__rank", F.dense_rank().over(
         Window.partitionBy("operator").orderBy(F.col("period").desc())))
     ranked = ranked.filter(F.col("__rank") <= 24).withColumn(
         "window", F.when(F.col("__rank") <= 12, F.lit("last12")).otherwise(F.lit("prior12")))
     joined = per_month.join(ranked, ["operator", "period"])
-    out = joined.groupBy("operator", "tog_type", "window").agg(
+    out = joined.groupBy("operator", kind, "window").agg(
         F.avg("actual").alias("mean_actual"), F.avg("target").alias("mean_target"),
         F.count_if(F.col("actual") < F.col("target")).cast("int").alias("breaches"),
         F.count_if(F.col("actual").isNotNull() & F.col("target").isNull()).cast("int").alias("unknown"),
@@ -173,13 +181,36 @@ def pdf_link_extract(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rail_punctuality_etl(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Tidy punctuality series per operator: year-end workbooks plus the newest report months."""
-    return _punct(spark, base_dir, staged=False)
+    """Tidy punctuality series per operator: year-end workbooks plus the newest report months, written as a semicolon file."""
+    series = _punct(spark, base_dir)
+    write_delimited(series, new_run_dir(spark, "Kundepunktlighed"), published_order("tog_type"))
+    return series
 
 
 def rail_reliability_etl(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Tidy kilometres between incidents per rolling-stock type: workbooks plus newest report months."""
-    return _rel(spark, base_dir, staged=False)
+    """Tidy kilometres between incidents per rolling-stock type: workbooks plus newest report months, written as a semicolon file."""
+    series = _rel(spark, base_dir)
+    write_delimited(series, new_run_dir(spark, "MDBF"), published_order("stock_type"))
+    return series
+
+
+def rail_published_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The lines of both published series with their line numbers; each series is also written as a semicolon file."""
+    columns = ["file", "operator", "type", "series", "aar", "maaned", "value"]
+    both = [series.withColumnsRenamed({kind: "type", value: "value"}).withColumn("file", F.lit(file)).withColumn(
+        "value", F.col("value").cast("double")).select(*columns)
+        for file, series, kind, value in (("Kundepunktlighed", _punct(spark, base_dir), "tog_type", "pct"),
+                                          ("MDBF", _rel(spark, base_dir), "stock_type", "km"))]
+    lines = numbered(both[0].unionByName(both[1]), published_order("type"), "line_no", by="file")
+    root = new_run_dir(spark, "rail_published_series")
+    for file in ("Kundepunktlighed", "MDBF"):
+        write_delimited(lines.filter(F.col("file") == file).select("line_no", *columns[1:]), f"{root}/{file}", ["line_no"])
+    return lines.select("file", "line_no", *columns[1:])
+
+
+def rail_reliability_breaches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean kilometres between incidents, mean target and months below it, last twelve months and the twelve before."""
+    return target_breaches(_rel(spark, base_dir), "stock_type", "km")
 
 
 def rail_target_breaches(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.dates import period_end_label
 from stockflow.functions.text import display_label
 from stockflow.rules import ALL_FUELS
 from stockflow.operators import metrics
-from stockflow.operators.reshape import splice_at_cutover
 from stockflow.sources import workbooks
 from stockflow.sources.tables import Landing
-from stockflow.workspace import stage
+from stockflow.workspace import saved, stage
 
 # From this date the stock comes from separate light and heavy workbooks.
 CLASS_SPLIT_STOCK = "2024-10-31"
@@ -26,11 +25,15 @@ WEIGHT_CLASSES = ["lette", "tunge"]
 REPORTED_BODY_TYPES = ["RENOVATIONSAGGREGAT", "KOELEANLAEG", "LUKKET_KASSE", "LAESSEBAGSMAEK", "TANK", "LAESSEKRAN"]
 
 
+def kept_at_cutover(rows: DataFrame, period: str = "snapshot", cutover: str = CLASS_SPLIT_STOCK) -> DataFrame:
+    """Rows of unclassed workbooks before the cut-over, of light and heavy ones from it."""
+    classed = F.col(period) >= F.lit(cutover).cast("date")
+    return rows.filter(F.when(classed, F.col("weight_class").isin(WEIGHT_CLASSES)).otherwise(F.col("weight_class") == "alle"))
+
+
 def spliced_stock(stock: DataFrame) -> DataFrame:
     """One national series: unclassed workbooks before the cut-over, light plus heavy from it."""
-    unclassed = stock.filter(F.col("weight_class") == "alle")
-    classed = stock.filter(F.col("weight_class").isin(WEIGHT_CLASSES))
-    return splice_at_cutover(unclassed, classed, "snapshot", CLASS_SPLIT_STOCK, ["body_type", "fuel_group"], "count")
+    return kept_at_cutover(stock).groupBy("snapshot", "body_type", "fuel_group").agg(F.sum("count").alias("count"))
 
 
 def _totals(spliced: DataFrame) -> DataFrame:
@@ -46,17 +49,19 @@ def yearly_stock(spliced: DataFrame) -> DataFrame:
     return metrics.with_share(kept, "stock", ["snapshot"], "share", None)
 
 
-def year_end_stock(rows: DataFrame, by: str) -> DataFrame:
-    """Stock per ``by`` and fuel group at each December and the newest snapshot, with shares within ``by``."""
+def year_end_stock(rows: DataFrame, by: str, digits: int | None = 1) -> DataFrame:
+    """Stock per ``by`` and fuel group at each December's last and the newest snapshot, with shares within ``by``."""
     newest = rows.select(F.max("snapshot")).scalar()
-    kept = rows.filter((F.month("snapshot") == 12) | (F.col("snapshot") == newest)).groupBy(
+    counts = rows.filter((F.month("snapshot") == 12) | (F.col("snapshot") == newest)).groupBy(
         by, "snapshot", "fuel_group").agg(F.sum("count").alias("stock"))
-    kept = kept.select(by, "snapshot", period_end_label("snapshot").alias("label"), "fuel_group", "stock")
-    return metrics.with_share(kept, "stock", [by, "snapshot"])
+    last = F.max("snapshot").over(Window.partitionBy(F.trunc("snapshot", "month")))
+    kept = counts.withColumn("last", last).filter("snapshot = last").select(
+        by, "snapshot", period_end_label("snapshot").alias("label"), "fuel_group", "stock")
+    return metrics.with_share(kept, "stock", [by, "snapshot"], "share", digits)
 
 
-def stock_by_weight_class(stock: DataFrame) -> DataFrame:
-    return year_end_stock(_totals(stock).filter(F.col("weight_class").isin(WEIGHT_CLASSES)), "weight_class")
+def stock_by_weight_class(stock: DataFrame, digits: int | None = 1) -> DataFrame:
+    return year_end_stock(_totals(stock).filter(F.col("weight_class").isin(WEIGHT_CLASSES)), "weight_class", digits)
 
 
 def stock_by_body_type(spliced: DataFrame, body_types: Sequence[str] = REPORTED_BODY_TYPES) -> DataFrame:
@@ -109,10 +114,8 @@ def _monthly_flows(new: DataFrame, body_types: Sequence[str]) -> DataFrame:
 
 
 def spliced_flows(new: DataFrame, body_types: Sequence[str] = ("TOTAL",)) -> DataFrame:
-    rows = _monthly_flows(new, body_types)
-    unclassed = rows.filter(F.col("weight_class") == "alle")
-    classed = rows.filter(F.col("weight_class").isin(WEIGHT_CLASSES))
-    return splice_at_cutover(unclassed, classed, "period", CLASS_SPLIT_FLOW, ["body_type", "fuel_group"], "count")
+    rows = kept_at_cutover(_monthly_flows(new, body_types), "period", CLASS_SPLIT_FLOW)
+    return rows.groupBy("period", "body_type", "fuel_group").agg(F.sum("count").alias("count"))
 
 
 def sales_year_plus_latest(new: DataFrame) -> DataFrame:
@@ -131,6 +134,14 @@ def sales_by_body_type(new: DataFrame, body_types: Sequence[str] = REPORTED_BODY
     return metrics.year_plus_latest(spliced_flows(new, body_types), "period", "fuel_group", "count", by=["body_type"])
 
 
+def flows_and_levels(flows: DataFrame, levels: DataFrame, by: str) -> DataFrame:
+    """Registrations ('new') and stock of the same breakdown as one table."""
+    new = flows.select(F.lit("new").alias("measure"), by, "year", "label", "fuel_group",
+                       F.col("registrations").alias("count"), "share")
+    return new.unionByName(levels.select(F.lit("stock").alias("measure"), by, F.year("snapshot").alias("year"), "label",
+                                         "fuel_group", F.col("stock").alias("count"), "share"))
+
+
 def light_new_monthly(new: DataFrame) -> DataFrame:
     rows = new.filter((F.col("weight_class") == "lette") & (F.col("body_type") == "TOTAL"))
     return rows.groupBy(F.trunc("date_from", "month").alias("period"), "fuel_group").agg(
@@ -150,13 +161,13 @@ def _new(spark: SparkSession, base_dir: str, staged: bool = True) -> DataFrame:
 
 
 def truck_stock_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All truck stock workbooks as counts per area, snapshot, weight class, body type and fuel group."""
-    return _stock(spark, base_dir, staged=False)
+    """All truck stock workbooks as counts per area, snapshot, weight class, body type and fuel group, written as a table."""
+    return saved(_stock(spark, base_dir, staged=False), "truck_stock")
 
 
 def truck_new_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All truck registration workbooks as counts per area, month, weight class, body type and fuel group."""
-    return _new(spark, base_dir, staged=False)
+    """All truck registration workbooks as counts per area, month, weight class, body type and fuel group, written as a table."""
+    return saved(_new(spark, base_dir, staged=False), "truck_new")
 
 
 def truck_stock_spliced(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -189,6 +200,24 @@ def truck_sales_year_plus_latest(spark: SparkSession, base_dir: str) -> DataFram
     return sales_year_plus_latest(_new(spark, base_dir))
 
 
+def truck_weight_class_yearly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly and newest registrations and stock of light and heavy trucks per fuel group, with shares."""
+    return flows_and_levels(sales_by_weight_class(_new(spark, base_dir)), stock_by_weight_class(_stock(spark, base_dir), None),
+                            "weight_class")
+
+
+def truck_body_type_yearly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly and newest registrations and stock of every truck body type per fuel group, with shares within the type."""
+    apart = F.col("body_type") != "TOTAL"
+    new, stock = _new(spark, base_dir).filter(apart), spliced_stock(_stock(spark, base_dir)).filter(apart)
+    new = kept_at_cutover(new.filter("fuel_group IS NOT NULL").withColumn("period", F.trunc("date_from", "month")), "period",
+                          CLASS_SPLIT_FLOW)
+    both = flows_and_levels(metrics.year_plus_latest(new, "period", "fuel_group", "count", by=["body_type"]),
+                            year_end_stock(stock.filter("fuel_group IS NOT NULL"), "body_type"), "body_type")
+    return both.select("measure", "body_type", F.col("body_type").isin(REPORTED_BODY_TYPES).alias("selected"), "year", "label",
+                       "fuel_group", "count", "share")
+
+
 def light_truck_new_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly new light trucks (4,250 kg or less) per fuel group."""
     return light_new_monthly(_new(spark, base_dir, staged=False))

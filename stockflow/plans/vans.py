@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.dates import month_label
 from stockflow.functions.numbers import share_pct
 from stockflow.operators import metrics
+from stockflow.plans import cars
 from stockflow.rules import ALL_FUELS, OTHER_FUELS, fuel_class
 from stockflow.sources import cube
 from stockflow.sources.tables import Landing
@@ -46,10 +47,13 @@ def sales_by_usage(flows: DataFrame) -> DataFrame:
         "usage", "kind", "year", "label", "fuel_group", "registrations", "share")
 
 
+def stock_levels(stock: DataFrame) -> DataFrame:
+    """Stock per usage and fuel group at each year's last month, all fuels included."""
+    return metrics.period_end_levels(stock.filter(F.year("period") >= 2019), "period", "fuel_group", "value", by=["usage"])
+
+
 def stock_by_usage(stock: DataFrame) -> DataFrame:
-    rows = stock.filter(F.year("period") >= 2019)
-    levels = metrics.period_end_levels(rows, "period", "fuel_group", "value", by=["usage"])
-    return levels.filter(F.col("fuel_group") != OTHER_FUELS).select(
+    return stock_levels(stock).filter(F.col("fuel_group") != OTHER_FUELS).select(
         "usage", "year", "snapshot", "label", "fuel_group", "stock", "share")
 
 
@@ -90,6 +94,13 @@ def van_stock_ytd_change(spark: SparkSession, base_dir: str) -> DataFrame:
     return stock_ytd(land.cube_cells, land.cube_labels)
 
 
+def van_stock_seasonal_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net change of van stock per calendar month: this year, last year and the five-year average."""
+    land = Landing(spark, base_dir)
+    national = national_stock(land.cube_cells, land.cube_labels).withColumn("measure", F.lit(cars.STOCK))
+    return cars.seasonal_profile(stage(national))
+
+
 def van_el_share_peak(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per van usage, the month or months with the highest electric share of new vans."""
     land = Landing(spark, base_dir)

@@ -192,6 +192,23 @@ def month_gaps(current: DataFrame) -> DataFrame:
         "first_period", "last_period")
 
 
+ALL_FUELS_CODE = "20000"
+
+
+def total_mismatches(current: DataFrame) -> DataFrame:
+    """Groups of cells whose stored fuel total is missing or is not the sum of its fuels.
+
+    A group with a suppressed value can't be checked and is left out.
+    """
+    is_total = F.col("fuel") == ALL_FUELS_CODE
+    groups = current.groupBy("cube", "area", "vehicle_type", "usage", "owner", "period").agg(
+        F.max(F.when(is_total, F.col("value"))).alias("total"),
+        F.coalesce(F.sum(F.when(~is_total, F.col("value"))), F.lit(0)).alias("detail_sum"),
+        F.count_if(F.col("value").isNull()).alias("suppressed"))
+    wrong = F.col("total").isNull() | (F.col("total") != F.col("detail_sum"))
+    return groups.filter((F.col("suppressed") == 0) & wrong).drop("suppressed").withColumn("gap", F.col("total") - F.col("detail_sum"))
+
+
 def unlabeled_codes(cells: DataFrame, labels: DataFrame) -> DataFrame:
     """Dimension codes of landed rows missing from the code lists, with row counts.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.dates import month_number_from_name
@@ -87,11 +87,16 @@ def punctuality_lines(pages: DataFrame) -> DataFrame:
         _decimal_comma(tok(7)).alias("target_pct"))
 
 
+def stock_type(name) -> Column:
+    """The one name of a rolling-stock type, whichever source it comes from."""
+    return recode(name, mapping=RAIL_STOCK_TYPES)
+
+
 def reliability_lines(pages: DataFrame) -> DataFrame:
     lines = report_lines(pages, 8, False)
     lines = lines.filter((F.col("line_pos") >= 4) & (F.col("line_pos") <= 11) & (F.size("tokens") >= 3))
     first = F.element_at("tokens", 1)
-    return lines.select("operator", "aar", "month", recode(first, mapping=RAIL_STOCK_TYPES).alias("stock_type"),
+    return lines.select("operator", "aar", "month", stock_type(first).alias("stock_type"),
                         parse_int_text(F.element_at("tokens", 3)).alias("km"))
 
 

@@ -53,9 +53,9 @@ def read_written(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, table: str = "table") -> DataFrame:
     """Writes a result as a table in a new folder of the shared working folder, and reads it from there."""
-    path = new_run_dir(df.sparkSession, name)
+    path = f"{new_run_dir(df.sparkSession, name)}/{table}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
