@@ -63,6 +63,13 @@ def text_bytes(column: pa.Array) -> tuple[bytes, np.ndarray]:
     return (bytes(memoryview(data)[bounds[0]:bounds[-1]]) if data else b""), bounds - bounds[0]
 
 
+def range_hashes(data: bytes, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each byte range of ``data`` that depends on its bytes alone."""
+    summed = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)) * powers(BASE, len(data)), out=summed[1:])
+    return mix((summed[end] - summed[start]) * powers(INVERSE, len(data) + 1)[start])
+
+
 def split_words(column: pa.Array) -> Words:
     data, bounds = text_bytes(column)
     data = data.translate(LOWER)
@@ -74,10 +81,7 @@ def split_words(column: pa.Array) -> Words:
     begins[inner] = solid[inner]
     ends[inner - 1] = solid[inner - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    summed = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)) * powers(BASE, len(data)), out=summed[1:])
-    hashes = mix((summed[end] - summed[start]) * powers(INVERSE, len(data) + 1)[start])
-    return Words(hashes, start, end, np.searchsorted(start, bounds), bounds, data)
+    return Words(range_hashes(data, start, end), start, end, np.searchsorted(start, bounds), bounds, data)
 
 
 def grams(hashes: np.ndarray, size: int) -> np.ndarray:

@@ -230,6 +230,20 @@ def test_toxic_passages(spark):
     assert toxicity.score(spark.createDataFrame([(1, None), (2, "")], "doc_id bigint, text string"), model).filter("score < 0.5").count() == 2
 
 
+def test_toxic_words_are_found_in_all_their_endings(spark):
+    """Texts of one class hold an invented stem often, each time with another ending, the others seldom."""
+    rows = []
+    for i in range(500):
+        words = made_up(150, i).split()
+        for at in random.Random(i).sample(range(150), 5 if i % 4 == 0 else i % 2):
+            words[at] = "zörkblä" + made_up(1, 1000 * i + at)
+        rows.append((i, " ".join(words), int(i % 4 == 0), "a", 1.5))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int, surprise string, best double")
+    model = toxicity.fit(docs.filter("doc_id < 400"), docs.select("doc_id", "toxic"))
+    got = toxicity.score(docs.filter("doc_id >= 400"), model).collect()
+    assert sum((r.score >= 0.5) != bool(r.toxic) for r in got) <= 2 and {(r.surprise, r.best) for r in got} == {("a", 1.5)}
+
+
 def test_segments_equal_their_definition():
     pick = random.Random(5)
     for _ in range(200):
