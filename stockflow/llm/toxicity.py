@@ -119,6 +119,7 @@ def toxic_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def count_features(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Occurrences of the ``known`` features in either class, and their squares per document; word 0 stands for all words."""
+    total = np.zeros((len(COUNTS), len(known) + 1))
     for batch in (s for b in batches for s in slices(b)):
         words = split_words(batch.column("text"))
         sizes = np.diff(words.first)
@@ -131,11 +132,12 @@ def count_features(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iter
         key, n = np.unique(np.concatenate(keys), return_counts=True)
         toxic = batch.column("toxic").to_numpy()
         marked, place = toxic[key // len(known)], key % len(known)
-        sums = [np.bincount(place, w, len(known)) for w in (n * marked, n * (1 - marked), n * n * marked, n * n * (1 - marked))]
-        whole = [(sizes * toxic).sum(), (sizes * (1 - toxic)).sum(), 0, 0]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(known, np.uint64(0)).view(np.int64)), *(pa.array(np.append(s, w)) for s, w in zip(sums, whole, strict=True))],
-            ["word", *COUNTS])
+        for row, weight in zip(total, (n * marked, n * (1 - marked), n * n * marked, n * n * (1 - marked)), strict=True):
+            row[:-1] += np.bincount(place, weight, len(known))
+        total[:2, -1] += (sizes * toxic).sum(), (sizes * (1 - toxic)).sum()
+    seen = np.flatnonzero(total.any(0))
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(np.append(known, np.uint64(0))[seen].view(np.int64)), *(pa.array(row[seen]) for row in total)], ["word", *COUNTS])
 
 
 def log_odds(words: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> Model:
