@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm.near_duplicates import shingle_sets
-from stockflow.llm.tables import keyed, prepare_workers, stored
+from stockflow.llm.tables import keyed, packed, prepare_workers, stored
 from stockflow.llm.words import slices
 
 SKETCH = 16
@@ -110,8 +110,7 @@ def contained_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item, with all their columns; rows without a text stay."""
     leaked = contained_items(docs, benchmark).select("id", "print").distinct()
-    same = (F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)) == F.col("id")) & (F.xxhash64("text") == F.col("print"))
-    return docs.join(leaked, same, "left_anti")
+    return packed(docs).join(leaked, ["id", "print"], "left_anti").select("doc.*")
 
 
 def leaked_items(spark: SparkSession, sf_dir: str) -> DataFrame:

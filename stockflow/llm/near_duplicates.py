@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm.components import components
-from stockflow.llm.tables import prepare_workers, scratch_folder, stored
+from stockflow.llm.tables import packed, prepare_workers, scratch_folder, stored
 from stockflow.llm.words import grams, mix, slices, split_words
 
 SHINGLE_WORDS = 5
@@ -162,11 +162,12 @@ def near_duplicates(docs: DataFrame, least: int = 80) -> DataFrame:
 def one_of_each_group(docs: DataFrame, least: int = 80) -> DataFrame:
     """The documents without near duplicates of one with a smaller id; all columns and their names stay.
 
-    Of rows that repeat an id, one stays.  Rows with a null id all stay.
+    Of rows that repeat both id and text, one stays.  Rows with a null id all stay.
     """
-    dropped = near_duplicates(docs, least).filter(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")).distinct()
-    left = docs.join(dropped, F.col("doc_id").cast("long") == F.col("dropped_id"), "left_anti")
-    return left.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(left.filter("doc_id IS NULL"))
+    dropped = near_duplicates(docs, least).filter(~F.col("kept")).select(F.col("doc_id").alias("id")).distinct()
+    left = packed(docs).join(dropped, "id", "left_anti")
+    once = left.filter("doc.doc_id IS NOT NULL").dropDuplicates(["id", "print"])
+    return once.unionByName(left.filter("doc.doc_id IS NULL")).select("doc.*")
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

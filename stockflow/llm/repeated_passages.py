@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm.tables import keyed, prepare_workers, scratch_folder, stored
+from stockflow.llm.tables import keyed, packed, prepare_workers, scratch_folder, stored
 from stockflow.llm.words import BASE, INVERSE, grams, mix, powers, slices, split_words
 
 PASSAGE = 50
@@ -171,20 +171,21 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Other columns stay as they are, but for ``n_chars``, which follows the text.
     """
     found = repeated_passages(docs).dropDuplicates(["id", "print"])
-    keys = [F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)) == F.col("id"), F.xxhash64("text") == F.col("print")]
-    marked = docs.join(found, keys, "left")
-    raw = F.col("text").cast("binary")
+    marked = packed(docs).join(found, ["id", "print"], "left")
+    raw = F.col("doc.text").cast("binary")
     spans = F.array_sort(F.transform("passages", lambda p: F.struct(p["start"].alias("start"), p["end"].alias("end"))))
     cut = F.aggregate(spans, F.struct(F.lit(b"").alias("text"), F.lit(0).cast("long").alias("at")), lambda done, p: F.struct(
         F.concat(done["text"], F.substring(raw, (done["at"] + 1).cast("int"), F.greatest(p["start"] - done["at"], F.lit(0)).cast("int"))).alias("text"),
         F.greatest(done["at"], p["end"]).alias("at")),
         lambda done: F.concat(done["text"], F.substring(raw, (done["at"] + 1).cast("int"), F.octet_length(raw))))
     was_cut = F.col("passages").isNotNull()
-    left = marked.withColumn("text", F.when(was_cut, cut.cast("string")).otherwise(F.col("text")))
+    left = marked.select("doc", was_cut.alias("was_cut"), F.when(was_cut, cut.cast("string")).otherwise(F.col("doc.text")).alias("text"))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        left = left.withColumn("n_chars", F.when(was_cut, length).otherwise(F.col("n_chars")))
-    return left.filter(~was_cut | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
+        new["n_chars"] = F.when(F.col("was_cut"), length).otherwise(F.col("doc.n_chars"))
+    return left.filter(~F.col("was_cut") | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(
+        *(new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))
 
 
 def document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

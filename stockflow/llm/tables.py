@@ -49,6 +49,12 @@ def stored(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """All columns as one struct ``doc``, beside which other columns may have any name, and the row's key as in :func:`keyed`."""
+    doc = docs.select(F.struct("*").alias("doc"))
+    return doc.select("doc", F.coalesce(F.col("doc.doc_id").cast("long"), F.lit(-1)).alias("id"), F.xxhash64("doc.text").alias("print"))
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """``id`` (-1 for null), ``print`` (a fingerprint of the text) and ``text`` of every row with a text.
 

@@ -290,3 +290,20 @@ def test_empty_tables(spark, tmp_path):
     assert toxicity.score(empty, toxicity.fit(empty, spark.createDataFrame([], "doc_id bigint, toxic int"))).count() == 0
     token_files.write_tokens(empty, str(tmp_path), model, 2)
     assert token_files.read_tokens(spark, str(tmp_path), "<u2").count() == 0
+
+
+def test_stages_keep_columns_of_any_name_and_texts_that_share_an_id(spark):
+    """Made-up documents with columns named like those that the stages use themselves."""
+    passage = made_up(60, 7)
+    rows = [(i, f"{made_up(40, i)} {passage if i in (2, 3) else ''} {made_up(40, 90 + i)}", i, "p", [i], i, "s", "r", 1) for i in range(6)]
+    rows += [(5, made_up(50, 77), 5, "p", [5], 5, "s", "r", 1), (6, made_up(20, 50), 6, "p", [6], 6, "s", "r", 1)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, id int, print string, passages array<int>, dropped_id int, "
+                                       "surprise string, doc string, was_cut int")
+    benchmark = spark.createDataFrame([(1, made_up(20, 50))], "item_id bigint, text string")
+    kept = near_duplicates.one_of_each_group(docs)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 4, 5, 5, 6]
+    cut = repeated_passages.without_repeats(kept)
+    assert cut.columns == docs.columns and sum(passage in r.text for r in cut.collect()) == 1
+    clean = decontamination.without_leaks(cut, benchmark)
+    assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [0, 1, 2, 3, 4, 5, 5]
+    assert {(r.id, r.passages[0], r.dropped_id) for r in clean.collect()} == {(i, i, i) for i in range(6)}
