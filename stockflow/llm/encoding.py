@@ -10,18 +10,18 @@ from __future__ import annotations
 import json
 import os
 import re
-import unicodedata
 from collections import defaultdict
 from collections.abc import Callable, Iterable
-from itertools import islice
+from itertools import batched, islice
 
 import numpy as np
-import regex
+from tokenizers import Tokenizer
 
 #: Unicode white space.  ``str.split`` also splits at four control characters that are not white space.
 SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
 CONTROLS = "\x1c\x1d\x1e\x1f"
 MEMO_WORDS = 400_000
+SPLIT_WORDS = 10_000
 
 Runs = tuple[np.ndarray, np.ndarray]
 
@@ -90,10 +90,15 @@ class WordVocabulary:
     def __init__(self, model: str):
         spec = json.loads(model)
         split = spec["pre_tokenizer"]["pretokenizers"][0]
-        kinds = [n["type"] for n in spec["normalizer"]["normalizers"]]
+        steps = spec["normalizer"]["normalizers"]
+        kinds = [n["type"] for n in steps]
         if spec["model"].get("end_of_word_suffix") != "</w>" or kinds != ["NFC", "Replace", "Lowercase"] or not split["invert"]:
             raise ValueError("not a lower-casing word-end vocabulary")
-        self.pieces = regex.compile(split["pattern"]["Regex"] + r"|\n")
+        split = split | {"pattern": {"Regex": split["pattern"]["Regex"] + "|\\n"}}
+        #: The tokenizers library without its merges: Python knows other versions of Unicode than the library does.
+        self.splitter = Tokenizer.from_str(json.dumps({
+            "version": spec["version"], "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []},
+            "normalizer": {"type": "Sequence", "normalizers": [n for n in steps if n["type"] != "Replace"]}, "pre_tokenizer": split}))
         self.ids: dict[str, int] = spec["model"]["vocab"]
         self.merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in spec["model"]["merges"]]
         self.specials: dict[str, int] = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -101,11 +106,13 @@ class WordVocabulary:
 
     def split(self, words: list[str]) -> tuple[np.ndarray, list[str]]:
         """The number of pieces of each word, and all pieces in a row."""
-        text = "\n".join(words) + "\n"
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        pieces = self.pieces.findall(text)
-        ends = np.array([i for i, p in enumerate(pieces) if p == "\n"])
-        return np.diff(ends, prepend=-1) - 1, [p for p in pieces if p != "\n"]
+        normal, cut = self.splitter.normalizer.normalize_str, self.splitter.pre_tokenizer.pre_tokenize_str
+        counts, pieces = [np.zeros(0, np.int64)], []
+        for block in batched(words, SPLIT_WORDS):
+            found = [p for p, _ in cut(normal("\n".join(block) + "\n"))]
+            counts.append(np.diff([i for i, p in enumerate(found) if p == "\n"], prepend=-1) - 1)
+            pieces += [p for p in found if p != "\n"]
+        return np.concatenate(counts), pieces
 
     def encoder(self, piece_ids: Callable[[list[str]], Runs], remembered: int = MEMO_WORDS) -> Memo:
         """Encodes words by way of their pieces, whose ids ``piece_ids`` gives; ``remembered`` bounds its memory."""

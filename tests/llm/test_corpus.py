@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -148,6 +149,16 @@ def test_encoding_equals_the_library(spark, odd_texts):
         assert rows[i].decoded == again[i] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_every_character_is_encoded_as_by_the_library():
+    model = encoding.read_model()
+    characters = [chr(c) for c in range(0x32000) if not 0xD800 <= c < 0xE000]
+    texts = [f"a{c}b {c}" for c in characters]
+    sizes, ids = encoding.encode_texts(token_files.library_encoder(model), texts)
+    found = np.split(ids, np.cumsum(sizes)[:-1])
+    expected = Tokenizer.from_str(model).encode_batch(texts, add_special_tokens=False)
+    assert [hex(ord(c)) for c, f, e in zip(characters, found, expected, strict=True) if f.tolist() != e.ids] == []
+
+
 def test_token_files_read_back(spark, odd_texts, tmp_path):
     model = encoding.read_model()
     library = Tokenizer.from_str(model)
@@ -270,6 +281,34 @@ def test_visible_text():
     assert html_text.visible_text("<div>" * 5000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<table>loose<tr><td>a<td>b</table>", "loose\na  b"),
+    ("<table><tr><td rowspan=2>name<td>x<td>1<tr><td>y<td>2<tr><td colspan=2>both<td>3</table>", "name  x  1\n      y  2\nboth     3"),
+    ("<table><tr><td>frame<td><table><tr><td>a<td>b<tr><td>cc<td>d</table></table>", "frame\n\na   b\ncc  d"),
+    ("<svg><title>no</title><text>yes</text><path/><text>two</text></svg>after", "yes\ntwo\nafter"),
+    ("<select><option>one<option>two</select>", "one\ntwo"),
+    ("<style>@media print {.a {display: none}} .b, #c {display: none}</style><p class=a>seen<p class=b>no<p id=c>no", "seen"),
+    ("<style>p {visibility: hidden}</style><p>no <b style='visibility: visible'>yes</b>", "yes"),
+    ("<ul><li><p>one</p></li><li></li><li>two</ul>", "- one\n\n- two"),
+    ("<ol start=3><li>x<li><ul><li>y</ul></ol>", "3. x\n\n4. - y"),
+    ("<head><title>no</title>text<p>more", "text\n\nmore"),
+    ("1 < 2 &amp; <a title='x>y'>z</a> <i title=\"open>k</i>", "1 < 2 & z k"),
+])
+def test_visible_text_of_odd_pages(page, text):
+    assert html_text.visible_text(page) == text
+
+
+@pytest.mark.parametrize("part", ["<table><tr><td>a<td>", "<a ", "<a \"", "<style>", "<style>.a{", "<b><div></i>", "<!--", "</style ", "<b>x</b> ",
+                                  "<table><tr><td rowspan=99 colspan=99>a<td>b</table>"])
+def test_time_follows_the_length_of_a_page(part):
+    def seconds(n: int) -> float:
+        start = time.process_time()
+        html_text.visible_text("<td>" + part * n)
+        return time.process_time() - start
+
+    assert min(seconds(8_000) for _ in range(3)) < 3 * min(seconds(4_000) for _ in range(3)) + 0.1
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, docs, tmp_path):
     spark.createDataFrame([(1, made_up(40, 77))], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     for _, stage in corpus_pipeline.STAGES[:-1]:
