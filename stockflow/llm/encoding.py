@@ -10,11 +10,13 @@ from __future__ import annotations
 import json
 import os
 import re
+import unicodedata
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from itertools import batched, islice
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
 
 #: Unicode white space.  ``str.split`` also splits at four control characters that are not white space.
@@ -22,6 +24,8 @@ SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u20
 CONTROLS = "\x1c\x1d\x1e\x1f"
 MEMO_WORDS = 400_000
 SPLIT_WORDS = 10_000
+#: Characters whose case, kind and composition no version of Unicode changes.
+LATIN = re.compile("[\\x00-\\u024f]*")
 
 Runs = tuple[np.ndarray, np.ndarray]
 
@@ -45,6 +49,11 @@ def run_sums(sizes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return done[ends] - done[ends - counts]
 
 
+def counted(pieces: list[str]) -> tuple[np.ndarray, list[str]]:
+    """The number of pieces before each line end, and the pieces without line ends."""
+    return np.diff([i for i, p in enumerate(pieces) if p == "\n"], prepend=-1) - 1, [p for p in pieces if p != "\n"]
+
+
 class Memo:
     """Ids of words, computed once per word: a function from words to (ids per word, all ids in a row).
 
@@ -95,7 +104,8 @@ class WordVocabulary:
         if spec["model"].get("end_of_word_suffix") != "</w>" or kinds != ["NFC", "Replace", "Lowercase"] or not split["invert"]:
             raise ValueError("not a lower-casing word-end vocabulary")
         split = split | {"pattern": {"Regex": split["pattern"]["Regex"] + "|\\n"}}
-        #: The tokenizers library without its merges: Python knows other versions of Unicode than the library does.
+        self.pieces = regex.compile(split["pattern"]["Regex"])
+        #: The tokenizers library without its merges, for words beyond Latin letters: Python knows other versions of Unicode.
         self.splitter = Tokenizer.from_str(json.dumps({
             "version": spec["version"], "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []},
             "normalizer": {"type": "Sequence", "normalizers": [n for n in steps if n["type"] != "Replace"]}, "pre_tokenizer": split}))
@@ -106,13 +116,20 @@ class WordVocabulary:
 
     def split(self, words: list[str]) -> tuple[np.ndarray, list[str]]:
         """The number of pieces of each word, and all pieces in a row."""
-        normal, cut = self.splitter.normalizer.normalize_str, self.splitter.pre_tokenizer.pre_tokenize_str
-        counts, pieces = [np.zeros(0, np.int64)], []
-        for block in batched(words, SPLIT_WORDS):
-            found = [p for p, _ in cut(normal("\n".join(block) + "\n"))]
-            counts.append(np.diff([i for i, p in enumerate(found) if p == "\n"], prepend=-1) - 1)
-            pieces += [p for p in found if p != "\n"]
-        return np.concatenate(counts), pieces
+        others = [i for i, w in enumerate(words) if not LATIN.fullmatch(w)]
+        latin = list(words)
+        for i in others:
+            latin[i] = ""
+        found = self.pieces.findall(unicodedata.normalize("NFC", "\n".join(latin) + "\n").lower())
+        counts, pieces = counted(found)
+        if others:
+            starts = (np.cumsum(counts) - counts)[others]
+            normal, cut = self.splitter.normalizer.normalize_str, self.splitter.pre_tokenizer.pre_tokenize_str
+            split = [counted([p for p, _ in cut(normal("\n".join(words[i] for i in block) + "\n"))])
+                     for block in batched(others, SPLIT_WORDS)]
+            counts[others] = np.concatenate([c for c, _ in split])
+            pieces = np.insert(np.array(pieces, object), np.repeat(starts, counts[others]), [p for _, ps in split for p in ps]).tolist()
+        return counts, pieces
 
     def encoder(self, piece_ids: Callable[[list[str]], Runs], remembered: int = MEMO_WORDS) -> Memo:
         """Encodes words by way of their pieces, whose ids ``piece_ids`` gives; ``remembered`` bounds its memory."""
