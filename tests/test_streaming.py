@@ -88,3 +88,17 @@ def test_cube_stream_compaction_keeps_state(spark, data_root):
     got = table.current(table.last_batch()).select(*cube.CURRENT_COLUMNS)
     want = cube.current_cells(src, labels).select(*cube.CURRENT_COLUMNS)
     assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def folder_tables(spark, data_root, base, *tables):
+    """A data folder whose tables are folders of several files."""
+    for table in tables:
+        spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet").repartition(3).write.parquet(f"{base}/{table}.parquet")
+    return str(base)
+
+
+def test_compaction_reads_a_table_of_several_files(spark, data_root, tmp_path):
+    base = folder_tables(spark, data_root, tmp_path, "cube_cells", "cube_labels")
+    got = cube_stream.cube_current_compaction(spark, base)
+    src, labels = (spark.read.parquet(f"{base}/{table}.parquet") for table in ("cube_cells", "cube_labels"))
+    assert rows_of(got.collect()) == rows_of(cube.restatement_counts(cube.histories(cube.valid_rows(src, labels))).collect())
