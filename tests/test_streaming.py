@@ -102,3 +102,10 @@ def test_compaction_reads_a_table_of_several_files(spark, data_root, tmp_path):
     got = cube_stream.cube_current_compaction(spark, base)
     src, labels = (spark.read.parquet(f"{base}/{table}.parquet") for table in ("cube_cells", "cube_labels"))
     assert rows_of(got.collect()) == rows_of(cube.restatement_counts(cube.histories(cube.valid_rows(src, labels))).collect())
+
+
+def test_cube_stream_reads_a_table_of_several_files(spark, data_root, tmp_path):
+    base = folder_tables(spark, data_root, tmp_path, "cube_cells", "cube_labels")
+    got = cube_stream.cube_current_stream(spark, base)
+    want = cube.current_cells(*(spark.read.parquet(f"{base}/{table}.parquet") for table in ("cube_cells", "cube_labels")))
+    assert rows_of(got.collect()) == rows_of(want.select(*got.columns).collect())
