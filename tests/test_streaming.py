@@ -109,3 +109,10 @@ def test_cube_stream_reads_a_table_of_several_files(spark, data_root, tmp_path):
     got = cube_stream.cube_current_stream(spark, base)
     want = cube.current_cells(*(spark.read.parquet(f"{base}/{table}.parquet") for table in ("cube_cells", "cube_labels")))
     assert rows_of(got.collect()) == rows_of(want.select(*got.columns).collect())
+
+
+def test_refresh_on_arrival_reads_a_table_of_several_files(spark, data_root, tmp_path):
+    base = folder_tables(spark, data_root, tmp_path, "cube_cells", "cube_labels")
+    got = cube_stream.refresh_on_arrival(spark, base)
+    want = cars.car_sales_year_plus_latest(spark, base)
+    assert rows_of(got.select(*want.columns).collect()) == rows_of(want.collect())
