@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from stockflow.functions.text import file_name
 from stockflow.sources import workbooks
 from stockflow.sources.tables import Landing
-from stockflow.streaming.store import read_batches, run_available, stream_reader, write_batch
+from stockflow.streaming.store import read_batches, run_available, stream_reader, table_source, write_batch
 from stockflow.workspace import job_dir
 
 #: Folders over which the stored rows are spread by path; a batch reads only those that it touches.
@@ -28,7 +28,7 @@ def _truck_stock_rows(rows: DataFrame) -> DataFrame:
     return rows.filter(F.col("path").startswith(workbooks.TRUCKS) & file_name(F.col("path")).startswith("Bestand"))
 
 
-def ingest_truck_stock(spark: SparkSession, source_dir: str, root: str, file_glob: str = "sheet_rows.parquet",
+def ingest_truck_stock(spark: SparkSession, source_dir: str, root: str, file_glob: str = "*",
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Folds all workbook rows available under ``source_dir`` into the tidy truck stock table, which it returns."""
     root = root.rstrip("/")
@@ -55,5 +55,5 @@ def ingest_truck_stock(spark: SparkSession, source_dir: str, root: str, file_glo
 
 def truck_stock_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The tidy truck stock table built by streaming the landed workbook rows."""
-    root = job_dir(spark, "truck_stock_ingest_stream", Landing(spark, base_dir).path("sheet_rows"))
-    return ingest_truck_stock(spark, base_dir, root)
+    landed = Landing(spark, base_dir).path("sheet_rows")
+    return ingest_truck_stock(spark, table_source(landed), job_dir(spark, "truck_stock_ingest_stream", landed))

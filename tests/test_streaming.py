@@ -116,3 +116,10 @@ def test_refresh_on_arrival_reads_a_table_of_several_files(spark, data_root, tmp
     got = cube_stream.refresh_on_arrival(spark, base)
     want = cars.car_sales_year_plus_latest(spark, base)
     assert rows_of(got.select(*want.columns).collect()) == rows_of(want.collect())
+
+
+def test_truck_stream_reads_a_table_of_several_files(spark, data_root, tmp_path):
+    base = folder_tables(spark, data_root, tmp_path, "sheet_rows")
+    got = truck_stream.truck_stock_ingest_stream(spark, base)
+    want = trucks.workbooks.truck_stock(spark.read.parquet(f"{base}/sheet_rows.parquet"))
+    assert rows_of(got.select(*want.columns).collect()) == rows_of(want.collect())
