@@ -24,7 +24,7 @@ def figures_revised(log: DataFrame, cells: DataFrame, labels: DataFrame) -> Data
     """
     rows = cube.valid_rows(cells.filter(car_slice()), labels).join(first_runs(log, "Personbil"), F.col("tid") == F.col("aarmd"))
     order, landed = cube.restatement_order(), F.col("loaded_at") <= F.col("koersels_dato")
-    per_cell = rows.groupBy(*cube.CELL_KEY, "aarmd", "koersels_dato").agg(
+    per_cell = rows.repartition(*cube.CELL_KEY).groupBy(*cube.CELL_KEY, "aarmd", "koersels_dato").agg(
         F.max_by("value", order).alias("latest"), F.max_by("value", F.when(landed, order)).alias("published"),
         F.max(landed).alias("landed"))
     measure = F.when(F.col("cube") == "BST10", STOCK).otherwise(NEW).alias("measure")

@@ -190,3 +190,9 @@ def test_restatement_counts_and_versions_equal_plain_histories(spark):
     assert {tuple(r) for r in got} == versions and len(got) == len(versions)
     want = cube.current_cells(rows, labels(spark)).select(*cube.CURRENT_COLUMNS)
     assert rows_of(cube.newest_of(folded).select(*cube.CURRENT_COLUMNS).collect()) == rows_of(want.collect())
+
+
+def test_no_cells_are_gathered_before_they_are_dealt_out(spark, capsys):
+    cube.current_cells(random_cells(spark), labels(spark)).explain()
+    plan = capsys.readouterr().out
+    assert "cell_hash" in plan and "partial_max" not in plan
