@@ -196,3 +196,8 @@ def test_no_cells_are_gathered_before_they_are_dealt_out(spark, capsys):
     cube.current_cells(random_cells(spark), labels(spark)).explain()
     plan = capsys.readouterr().out
     assert "cell_hash" in plan and "partial_max" not in plan
+
+
+def test_total_mismatches_gather_no_cells_before_they_are_dealt_out(spark, capsys):
+    cube.total_mismatches(cube.current_cells(random_cells(spark), labels(spark))).explain()
+    assert "partial_max_by" not in capsys.readouterr().out
