@@ -201,3 +201,9 @@ def test_no_cells_are_gathered_before_they_are_dealt_out(spark, capsys):
 def test_total_mismatches_gather_no_cells_before_they_are_dealt_out(spark, capsys):
     cube.total_mismatches(cube.current_cells(random_cells(spark), labels(spark))).explain()
     assert "partial_max_by" not in capsys.readouterr().out
+
+
+def test_histories_are_read_in_order_instead_of_gathered(spark, capsys):
+    cube.versions(cube.histories(cube.valid_rows(random_cells(spark), labels(spark)))).explain()
+    plan = capsys.readouterr().out
+    assert "collect_set" not in plan and plan.count("hashpartitioning(cell_hash") == 1
