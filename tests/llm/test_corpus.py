@@ -76,6 +76,20 @@ def test_components_of_a_chain(spark):
         **{i: 0 for i in range(41)}, 100: 100, 101: 100}
 
 
+def test_components_are_joined_without_broadcasts(spark, capsys):
+    links = spark.range(40).selectExpr("id + 1 AS a", "id AS b")
+    for step in (components.larger_to_smallest, components.smaller_to_smallest):
+        step(links).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 2 and "Broadcast" not in plans
+
+
+def test_components_that_are_stars_need_no_round(spark, monkeypatch):
+    monkeypatch.setattr(components, "larger_to_smallest", None)
+    links = spark.createDataFrame([(0, 1), (2, 0), (5, 6), (0, 1)], "a bigint, b bigint")
+    assert {r.id: r.component_id for r in components.components(links).collect()} == {0: 0, 1: 0, 2: 0, 5: 5, 6: 5}
+
+
 def test_repeated_passages_are_cut_but_for_one_place(docs, texts):
     inserted = {i: t for i, t in texts.items() if 50 <= i < 60}
     passage = made_up(70, 2)
