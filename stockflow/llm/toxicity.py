@@ -29,6 +29,8 @@ SIGNIFICANT = 3.0
 LEAST_DOCUMENTS = 5
 #: Labelled documents to learn from; of more, a fixed sample of about so many is taken.
 LABELLED = 200_000
+#: Tasks that count words in labelled texts.  Each returns a row per word, so their number does not follow the texts'.
+COUNTERS = 12
 #: Characters of the beginnings that count beside whole words.
 BEGINNINGS = (5, 6, 7, 8)
 #: What each further word costs a passage, so that it must be dense in telling words.
@@ -140,6 +142,13 @@ def count_features(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iter
         [pa.array(np.append(known, np.uint64(0))[seen].view(np.int64)), *(pa.array(row[seen]) for row in total)], ["word", *COUNTS])
 
 
+def partial_counts(known: DataFrame, words: np.ndarray) -> DataFrame:
+    """What :func:`count_features` finds in the labelled texts, from ``COUNTERS`` tasks at most."""
+    candidates = known.sparkSession.sparkContext.broadcast(words)
+    schema = "word bigint, " + ", ".join(f"{c} double" for c in COUNTS)
+    return known.coalesce(COUNTERS).mapInArrow(lambda b: count_features(b, candidates.value), schema)
+
+
 def log_odds(words: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> Model:
     """The features that speak for toxicity.
 
@@ -235,10 +244,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     words = np.sort(often.column("word").to_numpy().astype(np.int64).view(np.uint64))
     if not len(words):
         return Model(weights=(1.0, 0.0, -3.0))
-    candidates = spark.sparkContext.broadcast(words)
-    schema = "word bigint, " + ", ".join(f"{c} double" for c in COUNTS)
-    counts = known.mapInArrow(lambda b: count_features(b, candidates.value), schema).groupBy("word").agg(
-        *(F.sum(c).alias(c) for c in COUNTS)).toArrow()
+    counts = partial_counts(known, words).groupBy("word").agg(*(F.sum(c).alias(c) for c in COUNTS)).toArrow()
     found = counts.column("word").to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(found)
     table = np.stack([counts.column(c).to_numpy()[order] for c in COUNTS])

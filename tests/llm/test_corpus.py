@@ -11,6 +11,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,6 +21,7 @@ from stockflow.llm import (
     bpe, components, decontamination, encoding, html_text, language, near_duplicates, quality, repeated_passages, sharding,
     token_files, toxicity,
 )
+from stockflow.llm.words import split_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -255,6 +257,15 @@ def test_toxic_passages(spark):
     assert toxicity.score(spark.createDataFrame([(1, None), (2, "")], "doc_id bigint, text string"), model).filter("score < 0.5").count() == 2
 
 
+def test_rows_of_word_counts_do_not_follow_the_number_of_partitions(spark):
+    known = spark.range(400).selectExpr("'the same words stand here' AS text", "CAST(id % 2 AS int) AS toxic").repartition(40)
+    words = np.sort(split_words(pa.array(["the same words stand here"])).hash)
+    counts = toxicity.partial_counts(known, words)
+    assert counts.count() <= toxicity.COUNTERS * (len(words) + 1)
+    assert {(r.toxic, r.clean) for r in counts.filter("word != 0").groupBy("word").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).collect()} == {(200, 200)}
+
+
 def test_toxic_words_are_found_in_all_their_endings(spark):
     """Texts of one class hold an invented stem often, each time with another ending, the others seldom."""
     rows = []
